@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgscope.functions import topics_from_text, topics_text
@@ -47,20 +47,23 @@ def catalog_duplicate_rows(repos: DataFrame) -> DataFrame:
     )
 
 
-QUALITY_RULES = [
-    ("null_name", F.col("name").isNull()),
-    ("null_fork", F.col("fork").isNull()),
-    ("updated_before_created", F.col("updated_at") < F.col("created_at")),
-    ("pushed_before_created", F.col("pushed_at") < F.col("created_at")),
-    ("negative_count", F.greatest(*[F.col(c) < 0 for c in COUNTER_COLUMNS])),
-    ("empty_homepage", F.col("homepage") == ""),
-]
+def quality_rules() -> list[tuple[str, Column]]:
+    """The catalog's data rules, as (name, condition met by a breaking row)."""
+    return [
+        ("null_name", F.col("name").isNull()),
+        ("null_fork", F.col("fork").isNull()),
+        ("updated_before_created", F.col("updated_at") < F.col("created_at")),
+        ("pushed_before_created", F.col("pushed_at") < F.col("created_at")),
+        ("negative_count", F.greatest(*[F.col(c) < 0 for c in COUNTER_COLUMNS])),
+        ("empty_homepage", F.col("homepage") == ""),
+    ]
 
 
 def catalog_quality_checks(repos: DataFrame) -> DataFrame:
     """Rows breaking each data rule; all six rules always present, in one scan."""
-    counts = repos.agg(*[F.count(F.when(cond, True)).alias(rule) for rule, cond in QUALITY_RULES])
-    pairs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("rows")) for rule, _ in QUALITY_RULES])
+    rules = quality_rules()
+    counts = repos.agg(*[F.count(F.when(cond, True)).alias(rule) for rule, cond in rules])
+    pairs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("rows")) for rule, _ in rules])
     return counts.select(F.explode(pairs).alias("r")).select("r.rule", "r.rows")
 
 
