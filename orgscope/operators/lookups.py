@@ -53,22 +53,26 @@ def latest_lookups(lookups: DataFrame) -> DataFrame:
     )
 
 
-def account_outcomes(lookups: DataFrame) -> DataFrame:
-    """Per looked-up handle: latest org and user status, resolved kind and last lookup time.
+def outcome_aggregates() -> list[Column]:
+    """Per-handle aggregates from which the latest org and user outcomes follow.
 
-    One aggregation keyed by handle replaces a latest-per-(handle, kind) step
-    followed by a pivot, so lookups are shuffled once.
+    All are max/min over structs, so they merge partially, in batch and in a
+    streaming aggregation's state alike.
     """
     is_org = F.col("kind") == "org"
     is_user = F.col("kind") == "user"
-    agg = lookups.groupBy("handle").agg(
+    return [
         _hi(is_org).alias("org_hi"),
         _lo(is_org).alias("org_lo"),
         _hi(is_user).alias("user_hi"),
         _lo(is_user).alias("user_lo"),
         F.max("looked_up_at").alias("resolved_at"),
-    )
-    out = agg.select(
+    ]
+
+
+def outcomes_of(aggregated: DataFrame) -> DataFrame:
+    """Latest org and user status, resolved kind and last lookup time from ``outcome_aggregates``."""
+    out = aggregated.select(
         "handle",
         _latest_status(F.col("org_hi"), F.col("org_lo")).alias("org_status"),
         _latest_status(F.col("user_hi"), F.col("user_lo")).alias("user_status"),
@@ -77,6 +81,15 @@ def account_outcomes(lookups: DataFrame) -> DataFrame:
     return out.withColumn("kind", resolve_kind(F.col("org_status"), F.col("user_status")))
 
 
+def account_outcomes(lookups: DataFrame) -> DataFrame:
+    """Per looked-up handle: latest org and user status, resolved kind and last lookup time.
+
+    One aggregation keyed by handle replaces a latest-per-(handle, kind) step
+    followed by a pivot, so lookups are shuffled once.
+    """
+    return outcomes_of(lookups.groupBy("handle").agg(*outcome_aggregates()))
+
+
 def resolve_kind(org_status: Column, user_status: Column) -> Column:
     """'org' on an org 200; 'user' on org 404 then user 200; 'unknown' on two 404s; else 'error'.
 

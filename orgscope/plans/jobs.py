@@ -24,6 +24,15 @@ from orgscope.plans.prefix import prefix_report as prefix_report_of
 from orgscope.sources import files
 from orgscope.sources.tables import read_table
 from orgscope.session import new_run_dir, use_utc
+from orgscope.streaming.listings import (
+    failed_listing_alerts,
+    ingested_repos,
+    listing_page_stream,
+    run_listing_stream,
+)
+from orgscope.streaming.listings import new_repos_by_month as stream_months
+from orgscope.streaming.listings import org_report as stream_orgs
+from orgscope.streaming.lookups import current_resolutions, lookup_stream, run_lookup_resolution
 
 # Parameters of the scheduled reports.
 PREFIX_ACCOUNT = "quillworks"
@@ -495,3 +504,38 @@ def approx_top_name_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_repos_per_org(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct repositories per account."""
     return rp.approx_distinct_repos_per_org(_catalog(spark, tables_dir))
+
+
+# --- streams -------------------------------------------------------------------------------
+
+def _listing_state(spark: SparkSession, tables_dir: str):
+    use_utc(spark)
+    stream = listing_page_stream(spark, tables_dir, glob="listing_pages.parquet")
+    return run_listing_stream(spark, stream, new_run_dir(spark, "listing-stream"))
+
+
+def stream_listing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed listing pages ingested as a stream into typed repository rows."""
+    return ingested_repos(_listing_state(spark, tables_dir))
+
+
+def stream_new_repos_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of repositories per creation month from the listing stream."""
+    return stream_months(_listing_state(spark, tables_dir))
+
+
+def stream_org_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-fork account report maintained from the listing stream."""
+    return stream_orgs(_listing_state(spark, tables_dir))
+
+
+def stream_failed_listing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for listings cut short by a failed page, as pages land."""
+    return failed_listing_alerts(_listing_state(spark, tables_dir))
+
+
+def stream_lookup_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each looked-up account's resolution, kept current as lookups arrive."""
+    use_utc(spark)
+    stream = lookup_stream(spark, tables_dir, glob="account_lookups.parquet")
+    return current_resolutions(run_lookup_resolution(spark, stream, new_run_dir(spark, "lookup-stream")))

@@ -516,6 +516,39 @@ WHERE c.fork = false AND c.stargazers_count IS NOT NULL GROUP BY 1"""
 WRITE_PREFIX_REPORT_CSV_SQL = PREFIX_REPORT_SQL
 
 
+STREAM_LISTING_INGEST_SQL = _with(_PAGES, _RECORDS) + f"""
+SELECT kind, page, position, handle AS org, name, full_name, homepage, description, language,
+       {_parse('created_at')} AS created_at, {_parse('updated_at')} AS updated_at, {_parse('pushed_at')} AS pushed_at,
+       fork, stargazers_count, watchers_count, forks_count, open_issues_count, license_name AS license, topics
+FROM recs"""
+
+STREAM_NEW_REPOS_BY_MONTH_SQL = _with(_PAGES, _RECORDS, f"d AS (SELECT handle, id, {_parse('created_at')} AS c FROM recs)") + """
+SELECT strftime(c, '%Y-%m') AS month, count(DISTINCT (handle, id)) FILTER (WHERE id IS NOT NULL) AS repos
+FROM d WHERE c IS NOT NULL GROUP BY 1"""
+
+STREAM_ORG_REPORT_SQL = _with(
+    _PAGES,
+    _RECORDS,
+    f"""r AS (
+  SELECT recs.handle, recs.id, recs.name, recs.fork, recs.stargazers_count, {_parse('recs.updated_at')} AS updated_at,
+         row_number() OVER (PARTITION BY recs.handle, recs.id
+                            ORDER BY k.fetched_at DESC, recs.stargazers_count DESC NULLS LAST, recs.name DESC NULLS LAST,
+                                     recs.fork DESC NULLS LAST, {_parse('recs.updated_at')} DESC NULLS LAST) AS rn
+  FROM recs JOIN kept k ON k.handle = recs.handle AND k.kind = recs.kind AND k.page = recs.page)""",
+) + """
+SELECT handle AS org, count(name) AS repo_count, coalesce(sum(stargazers_count), 0)::BIGINT AS stargazers_count,
+       max(updated_at) AS latest_update
+FROM r WHERE rn = 1 AND fork = false GROUP BY handle"""
+
+STREAM_FAILED_LISTING_ALERTS_SQL = FAILED_LISTINGS_SQL
+
+STREAM_LOOKUP_RESOLUTION_SQL = _with(
+    _LATEST,
+    "h AS (SELECT handle, max(looked_up_at) AS resolved_at FROM account_lookups GROUP BY handle)",
+    _RESOLVE_OF.format(src="h"),
+) + f"SELECT r.handle, r.kind, {_utc('h.resolved_at')} AS resolved_at FROM resolved r JOIN h ON h.handle = r.handle"
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")

@@ -1,0 +1,59 @@
+"""Exactly-once tables written from ``foreachBatch``, without deleting anything.
+
+A micro-batch may run again after a failure. Each run of batch ``b`` writes its
+parts under a fresh attempt id, then writes a commit marker naming that attempt.
+Readers keep, for every batch, the parts of one committed attempt (the smallest
+id), so a batch that ran twice counts once and a half-written attempt without a
+marker is never read. Nothing is overwritten or removed.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedStore:
+    """Parts written per micro-batch under ``root``; see the module docstring."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _part(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def write(self, batch_id: int, parts: dict[str, tuple[DataFrame, list[str]]]) -> None:
+        """Write each named part of batch ``batch_id`` (DataFrame, partition columns), then commit."""
+        attempt = uuid.uuid4().hex
+        for name, (df, partition_by) in parts.items():
+            out = df.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+            writer = out.write.mode("append")
+            writer.partitionBy("batch", "attempt", *partition_by).parquet(self._part(name))
+        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+        marker.write.mode("append").parquet(self._part("_commits"))
+
+    def committed(self) -> DataFrame:
+        """One committed attempt per batch: ``(batch, attempt)``."""
+        commits = self.spark.read.schema("batch long, attempt string").parquet(self._part("_commits"))
+        return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """All committed rows of part ``name``, with their ``batch`` column."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.option("basePath", self._part(name)).parquet(self._part(name))
+        return df.join(self.committed(), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_versions(touched: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the last batch that recomputed it: ``(*keys, batch)``."""
+    return touched.groupBy(*keys).agg(F.max("batch").alias("batch"))
+
+
+def current_rows(rows: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each key as written by the last batch that recomputed it."""
+    return rows.join(latest_versions(touched, keys), [*keys, "batch"], "left_semi").drop("batch")
