@@ -33,26 +33,38 @@ EMPTY = "empty"
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
-    """One row per (handle, kind, page) with its latest attempt and a verdict.
-
-    Columns: handle, kind, page, status, fetched_at, body, records (array length
-    or null), reason (null when usable; 'status', 'not_json', 'tie' or 'empty').
-
-    The latest attempt is the max of ``(fetched_at, status, body)``. The min of
-    ``(-fetched_at, status, body)`` is the smallest attempt at that same time, so
-    the two differ exactly when tied latest attempts disagree. Rows landed twice
-    are identical and change neither. When attempts tie, the reported attempt is
-    the one with the highest status, so a failure among them is the reason given.
+    """One row per (handle, kind, page): its latest attempt and a verdict, without the body.
+
+    Columns: handle, kind, page, status, fetched_at, records (array length or null),
+    reason (null when usable; 'status', 'not_json', 'tie' or 'empty').
+
+    Each attempt is reduced where it is read to its status, time, array length and
+    a body signature (length and 64-bit hash), so bodies never enter this shuffle.
+    The latest attempt is the max of ``(fetched_at, signature)``; the min of
+    ``(-fetched_at, signature)`` is the smallest attempt at that same time, so the
+    two differ exactly when tied latest attempts disagree. Rows landed twice are
+    identical and change neither. When attempts tie, the reported attempt is the
+    one with the highest status, so a failure among them is the reason given.
     """
+    body = F.col("body")
+    narrow = pages.select(
+        *PAGE_KEY,
+        "fetched_at",
+        F.struct(
+            F.col("status").alias("status"),
+            F.length(body).alias("len"),
+            F.xxhash64(body).alias("hash"),
+            F.when(is_json_array(body), F.json_array_length(body)).alias("records"),
+        ).alias("sig"),
+    )
     neg_t = (-F.unix_micros("fetched_at")).alias("t")
-    latest = pages.groupBy(*PAGE_KEY).agg(
-        F.max(F.struct("fetched_at", "status", "body")).alias("hi"),
-        F.min(F.struct(neg_t, "status", "body")).alias("lo"),
-    )
-    hi, lo = F.col("hi"), F.col("lo")
-    tie = (hi["status"] != lo["status"]) | ~hi["body"].eqNullSafe(lo["body"])
-    body = hi["body"]
-    records = F.when(is_json_array(body), F.json_array_length(body))
+    latest = narrow.groupBy(*PAGE_KEY).agg(
+        F.max(F.struct("fetched_at", "sig")).alias("hi"),
+        F.min(F.struct(neg_t, "sig")).alias("lo"),
+    )
+    hi = F.col("hi.sig")
+    tie = hi != F.col("lo.sig")
+    records = hi["records"]
     reason = (
         F.when(hi["status"] != 200, BAD_STATUS)
         .when(records.isNull(), BAD_JSON)
@@ -62,8 +74,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     return latest.select(
         *PAGE_KEY,
         hi["status"].alias("status"),
-        hi["fetched_at"].alias("fetched_at"),
-        body.alias("body"),
+        F.col("hi.fetched_at").alias("fetched_at"),
         records.alias("records"),
         reason.alias("reason"),
     )
@@ -112,21 +123,36 @@ def listing_stops(judged: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(judged: DataFrame) -> DataFrame:
-    """The judged pages numbered below their listing's stop, with bodies."""
+def kept_page_keys(judged: DataFrame) -> DataFrame:
+    """Judged pages numbered below their listing's stop: page key, status and fetched_at."""
     stops = listing_stops(judged).select(*LISTING, "stop")
-    keep_keys = (
-        judged.select(*PAGE_KEY)
+    return (
+        judged.select(*PAGE_KEY, "status", "fetched_at")
         .join(stops, LISTING, "left")
         .where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
-        .select(*PAGE_KEY)
+        .drop("stop")
+    )
+
+
+def kept_pages(pages: DataFrame, judged: DataFrame) -> DataFrame:
+    """The kept pages with their bodies, one row per page, columns as landed.
+
+    Bodies are joined back on the page key, the one shuffle that carries them;
+    the de-duplication of pages landed twice reuses that partitioning.
+    """
+    keys = kept_page_keys(judged).select(
+        *PAGE_KEY, F.col("fetched_at").alias("kept_at"), F.col("status").alias("kept_status")
+    )
+    chosen = pages.join(keys, PAGE_KEY).where(
+        (F.col("fetched_at") == F.col("kept_at")) & (F.col("status") == F.col("kept_status"))
     )
-    return judged.join(keep_keys, PAGE_KEY, "left_semi")
+    one = chosen.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "status", "body")).alias("p"))
+    return one.select(*PAGE_KEY, "p.status", "p.fetched_at", "p.body")
 
 
 def truncate_pages(pages: DataFrame) -> DataFrame:
     """Landed pages kept for reading, one row per page, columns as landed."""
-    return kept_pages(judge_pages(pages)).select(*PAGE_COLUMNS)
+    return kept_pages(pages, judge_pages(pages)).select(*PAGE_COLUMNS)
 
 
 def flatten_pages(kept: DataFrame) -> DataFrame:

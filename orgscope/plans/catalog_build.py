@@ -114,13 +114,13 @@ def fresh_rows(pages: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame
     """Typed rows of the kept pages of each found account's resolved kind, and failed listings.
 
     ``found`` holds ``(handle, kind)``. Pages of other accounts and of the other
-    kind are dropped before pages are judged. The judged pages are checkpointed
-    to the shared folder, so the failure check and the store write read the same
-    pages and bodies are shuffled once.
+    kind are dropped before pages are judged. The verdicts (no bodies) are
+    checkpointed to the shared folder, so the failure check and the store write
+    use the same verdicts; bodies are shuffled once, when kept pages are read.
     """
     wanted = pages.join(found.select(*LISTING), LISTING, "left_semi")
     judged = judge_pages(wanted).checkpoint()
-    records = flatten_pages(kept_pages(judged))
+    records = flatten_pages(kept_pages(wanted, judged))
     failed = failed_listings(judged)
     missing = found.select(*LISTING).join(judged.select(*LISTING).distinct(), LISTING, "left_anti")
     problems = failed.select(*LISTING, "failed_page", "status").unionByName(

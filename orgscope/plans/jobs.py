@@ -168,7 +168,7 @@ def truncate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per repository record of the kept pages, raw field text kept."""
-    return pg.flatten_pages(pg.kept_pages(_judged(spark, tables_dir)))
+    return pg.flatten_pages(pg.truncate_pages(_t(spark, tables_dir, "listing_pages")))
 
 
 def normalize_repos(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgscope.operators.catalog import filter_name_prefix
-from orgscope.operators.pages import flatten_pages, kept_pages, judge_pages
+from orgscope.operators.pages import flatten_pages, truncate_pages
 
 
 def prefix_report(pages: DataFrame, account: str, prefix: str, kind: str = "user") -> DataFrame:
@@ -17,5 +17,5 @@ def prefix_report(pages: DataFrame, account: str, prefix: str, kind: str = "user
     sent them, in listing order (page, then position); nothing is parsed.
     """
     listing = pages.where((F.col("handle") == account) & (F.col("kind") == kind))
-    records = flatten_pages(kept_pages(judge_pages(listing)))
+    records = flatten_pages(truncate_pages(listing))
     return filter_name_prefix(records, prefix).orderBy("page", "position").select("name", "created_at")

@@ -85,7 +85,7 @@ class ListingState:
         log = self.attempts().where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
         pages = log.join(touched.select(*LISTING), LISTING, "left_semi").select(*PAGE_COLUMNS)
         judged = judge_pages(pages)
-        records = flatten_pages(kept_pages(judged))
+        records = flatten_pages(kept_pages(pages, judged))
         page_times = judged.select(*LISTING, "page", "fetched_at")
         rows = records.join(page_times, [*LISTING, "page"]).select(
             "handle", "kind", "page", "position", "id", "fetched_at", *normalize_columns(records)

@@ -186,7 +186,7 @@ def test_failed_listing_reports_gaps_and_status(spark):
 def test_flatten_keeps_text_and_positions(spark):
     recs = [record(1, "a"), dict(record(2, "b"), homepage="", license={"key": "mit", "name": "MIT License"},
                                   pushed_at=None, topics=["maps", "open-data"])]
-    flat = pg.flatten_pages(pg.kept_pages(pg.judge_pages(pages_of(spark, [page("h", 1, recs)]))))
+    flat = pg.flatten_pages(pg.truncate_pages(pages_of(spark, [page("h", 1, recs)])))
     rows = sorted(flat.collect(), key=lambda r: r["position"])
     assert [(r["position"], r["name"], r["homepage"], r["license_name"], r["topics"]) for r in rows] == [
         (1, "a", None, None, []), (2, "b", "", "MIT License", ["maps", "open-data"])
