@@ -8,9 +8,11 @@ is not a complete JSON array, tied latest attempts that differ, an empty array
 (the normal end of a listing) or a missing page number. A short page does not end
 a listing, and a listing that simply stops without an empty page is complete.
 
-Bodies are shuffled once, keyed by (handle, kind, page), which spreads even the
-largest listing over many tasks. Listing-level decisions use a narrow projection
-with no bodies and are joined back on the same page key.
+Verdicts are computed from a body-free signature of each attempt; listing-level
+decisions read the verdicts several times, so callers that run them on large
+inputs write the verdicts once (``orgscope.session.materialize``). Bodies are
+shuffled once, joined back on (handle, kind, page), which spreads even the largest
+listing over many tasks.
 """
 
 from __future__ import annotations
@@ -89,26 +91,22 @@ def listing_stops(judged: DataFrame) -> DataFrame:
     page's status, null for a missing page.
 
     Works on a projection without bodies. A page p with no page p+1 while a later
-    page exists marks a gap at p+1; that is found by an anti join on the page key,
-    which stays evenly spread even for the largest listing.
+    page exists marks a gap at p+1; whether p+1 exists comes from a join on the
+    page key, which stays evenly spread even for the largest listing, and one
+    aggregation per listing then finds the first bad page and the first gap.
     """
     marks = judged.select(*PAGE_KEY, "reason", "status")
-    present = marks.select(*PAGE_KEY)
-    has_next = marks.select(*LISTING, (F.col("page") - 1).alias("page"))
-    no_next = present.join(has_next, PAGE_KEY, "left_anti")
+    successors = marks.select(*LISTING, (F.col("page") - 1).alias("page"), F.lit(True).alias("has_next"))
+    flagged = marks.join(successors, PAGE_KEY, "left")
 
     bad = F.col("reason").isNotNull() | (F.col("page") < 1)
-    per_listing = marks.groupBy(*LISTING).agg(
+    lacks_next = F.col("has_next").isNull() & (F.col("page") >= 1)
+    joined = flagged.groupBy(*LISTING).agg(
         F.min("page").alias("min_page"),
         F.max("page").alias("max_page"),
         F.min(F.when(bad, F.struct("page", "reason", "status"))).alias("first_bad"),
+        F.min(F.when(lacks_next, F.col("page"))).alias("last_before_gap"),
     )
-    gaps = (
-        no_next.where(F.col("page") >= 1)
-        .groupBy(*LISTING)
-        .agg(F.min("page").alias("last_before_gap"))
-    )
-    joined = per_listing.join(gaps, LISTING, "left")
     gap_page = (
         F.when(F.col("min_page") > 1, F.lit(1))
         .when(F.col("last_before_gap") < F.col("max_page"), F.col("last_before_gap") + 1)

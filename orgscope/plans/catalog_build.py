@@ -35,7 +35,7 @@ from orgscope.operators.pages import (
 from orgscope.operators.registry import registry_handles, require_valid_registry
 from orgscope.operators.snapshot import parse_snapshot, plan_refresh, snapshot_text
 from orgscope.schemas import CATALOG_COLUMNS, SNAPSHOT_MANIFEST, SNAPSHOT_ROWS
-from orgscope.session import shared_dir
+from orgscope.session import materialize, shared_dir
 
 
 # Times in the JSON store keep their microseconds.
@@ -115,11 +115,11 @@ def fresh_rows(pages: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame
 
     ``found`` holds ``(handle, kind)``. Pages of other accounts and of the other
     kind are dropped before pages are judged. The verdicts (no bodies) are
-    checkpointed to the shared folder, so the failure check and the store write
+    written once to the shared folder, so the failure check and the store write
     use the same verdicts; bodies are shuffled once, when kept pages are read.
     """
     wanted = pages.join(found.select(*LISTING), LISTING, "left_semi")
-    judged = judge_pages(wanted).checkpoint()
+    judged = materialize(judge_pages(wanted), "page-verdicts")
     records = flatten_pages(kept_pages(wanted, judged))
     failed = failed_listings(judged)
     missing = found.select(*LISTING).join(judged.select(*LISTING).distinct(), LISTING, "left_anti")
@@ -149,12 +149,11 @@ def build_catalog(
     require_valid_registry(inputs.registry)
     handles = registry_handles(inputs.registry)
     to_fetch = plan_refresh(handles, inputs.manifest, force=force)
-    resolved = resolve_accounts(to_fetch, inputs.lookups)
+    resolved = materialize(resolve_accounts(to_fetch, inputs.lookups), "resolved-accounts")
     _check(resolved.where(F.col("kind") == "error"), "accounts whose lookups failed")
     found = resolved.where(F.col("kind").isin(*FOUND_KINDS))
     if limit_fetch is not None:
         found = found.join(limit_fetch.select("handle"), "handle", "left_semi")
-    found = found.checkpoint()
     fresh, problems = fresh_rows(inputs.pages, found)
     _check(problems, "listings missing or cut short by a failed page")
 

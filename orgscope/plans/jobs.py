@@ -23,7 +23,7 @@ from orgscope.plans.catalog_build import build_catalog as run_build
 from orgscope.plans.prefix import prefix_report as prefix_report_of
 from orgscope.sources import files
 from orgscope.sources.tables import read_table
-from orgscope.session import new_run_dir, use_utc
+from orgscope.session import materialize, new_run_dir, use_utc
 from orgscope.streaming.listings import (
     failed_listing_alerts,
     ingested_repos,
@@ -72,8 +72,17 @@ def _types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.registry_types(_t(spark, tables_dir, "account_registry"))
 
 
+def _verdicts(pages: DataFrame) -> DataFrame:
+    """Page verdicts written once: listing decisions read them several times, bodies never."""
+    return materialize(pg.judge_pages(pages), "page-verdicts")
+
+
 def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.judge_pages(_t(spark, tables_dir, "listing_pages"))
+    return _verdicts(_t(spark, tables_dir, "listing_pages"))
+
+
+def _kept(pages: DataFrame) -> DataFrame:
+    return pg.kept_pages(pages, _verdicts(pages))
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,12 +172,12 @@ def plan_refresh_forced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truncate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed listing pages kept for reading."""
-    return pg.truncate_pages(_t(spark, tables_dir, "listing_pages"))
+    return _kept(_t(spark, tables_dir, "listing_pages")).select(*pg.PAGE_COLUMNS)
 
 
 def flatten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per repository record of the kept pages, raw field text kept."""
-    return pg.flatten_pages(pg.truncate_pages(_t(spark, tables_dir, "listing_pages")))
+    return pg.flatten_pages(_kept(_t(spark, tables_dir, "listing_pages")))
 
 
 def normalize_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,11 +236,15 @@ def scope_to_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _found_fresh(spark: SparkSession, tables_dir: str, handles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolved found accounts among ``handles`` and the typed rows of their kept pages."""
+    """Resolved found accounts among ``handles`` and the typed rows of their kept pages.
+
+    Pages of other accounts, and of the kind an account did not resolve to, are
+    dropped before any page is judged.
+    """
     resolved = lk.resolve_accounts(handles, _t(spark, tables_dir, "account_lookups"))
     found = resolved.where(F.col("kind").isin(*lk.FOUND_KINDS))
-    records = normalize_repos(spark, tables_dir)
-    fresh = records.join(found.select(F.col("handle").alias("org"), "kind"), ["org", "kind"], "left_semi")
+    pages = _t(spark, tables_dir, "listing_pages").join(found.select(*pg.LISTING), pg.LISTING, "left_semi")
+    fresh = pg.normalize_repos(pg.flatten_pages(_kept(pages)))
     return found, fresh.drop("kind")
 
 
@@ -361,9 +374,9 @@ def publish_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def org_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account report, also written as CSV with the key column first."""
-    report = rp.org_report(_catalog(spark, tables_dir)).checkpoint()
-    files.write_report_csv(report, new_run_dir(spark, "org-report"))
-    return report
+    report = materialize(rp.org_report(_catalog(spark, tables_dir)), "org-report-table")
+    files.write_report_csv(report.orderBy("org"), new_run_dir(spark, "org-report"))
+    return report.orderBy("org")
 
 
 def publish_org_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,9 +388,9 @@ def publish_org_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_repos_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New repositories per month with empty months as zero, also written as CSV."""
-    series = rp.new_repos_by_month(_catalog(spark, tables_dir)).checkpoint()
-    files.write_report_csv(series, new_run_dir(spark, "new-repos-by-month"))
-    return series
+    series = materialize(rp.new_repos_by_month(_catalog(spark, tables_dir)), "new-repos-table")
+    files.write_report_csv(series.orderBy("created_at"), new_run_dir(spark, "new-repos-by-month"))
+    return series.orderBy("created_at")
 
 
 def summarize_orgs(spark: SparkSession, tables_dir: str) -> DataFrame:

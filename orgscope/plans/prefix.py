@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgscope.operators.catalog import filter_name_prefix
-from orgscope.operators.pages import flatten_pages, truncate_pages
+from orgscope.operators.pages import flatten_pages, judge_pages, kept_pages
+from orgscope.session import materialize
 
 
 def prefix_report(pages: DataFrame, account: str, prefix: str, kind: str = "user") -> DataFrame:
@@ -17,5 +18,6 @@ def prefix_report(pages: DataFrame, account: str, prefix: str, kind: str = "user
     sent them, in listing order (page, then position); nothing is parsed.
     """
     listing = pages.where((F.col("handle") == account) & (F.col("kind") == kind))
-    records = flatten_pages(truncate_pages(listing))
+    verdicts = materialize(judge_pages(listing), "page-verdicts")
+    records = flatten_pages(kept_pages(listing, verdicts))
     return filter_name_prefix(records, prefix).orderBy("page", "position").select("name", "created_at")

@@ -32,6 +32,7 @@ from orgscope.operators.pages import (
 )
 from orgscope.operators.reports import summarize_orgs
 from orgscope.schemas import LISTING_PAGES
+from orgscope.session import materialize
 from orgscope.streaming.versioned import VersionedStore, current_rows
 
 BUCKETS = 64
@@ -84,7 +85,7 @@ class ListingState:
             return
         log = self.attempts().where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
         pages = log.join(touched.select(*LISTING), LISTING, "left_semi").select(*PAGE_COLUMNS)
-        judged = judge_pages(pages)
+        judged = materialize(judge_pages(pages), "page-verdicts")
         records = flatten_pages(kept_pages(pages, judged))
         page_times = judged.select(*LISTING, "page", "fetched_at")
         rows = records.join(page_times, [*LISTING, "page"]).select(
