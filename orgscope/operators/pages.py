@@ -275,3 +275,41 @@ def pages_landing_summary(pages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("retried"), True)).alias("retried"),
         F.sum("records").cast("long").alias("records"),
     )
+
+
+def listing_coverage(resolved: DataFrame, judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per account: resolved kind, stored snapshot, pages and records kept, and how its listing ended.
+
+    ``resolved`` holds ``(handle, kind)``, ``stored`` the manifest handles. Only the
+    listing of the resolved kind counts. ``listing_end`` is 'complete' (an empty
+    page or no bad page), 'failed' (cut short by a failure or gap), 'missing' (a
+    found account with no landed page) or null for accounts not found.
+    """
+    kept = kept_page_keys(judged).join(judged.select(*PAGE_KEY, "records"), PAGE_KEY)
+    per_listing = kept.groupBy(*LISTING).agg(
+        F.count(F.lit(1)).alias("pages_kept"), F.sum("records").cast("long").alias("records")
+    )
+    failed = failed_listings(judged).select(*LISTING, F.lit(True).alias("failed"))
+    landed = judged.select(*LISTING).distinct().withColumn("landed", F.lit(True))
+    found = F.col("kind").isin("org", "user")
+    end = (
+        F.when(~found, F.lit(None).cast("string"))
+        .when(F.col("landed").isNull(), "missing")
+        .when(F.col("failed"), "failed")
+        .otherwise("complete")
+    )
+    return (
+        resolved.select("handle", "kind")
+        .join(stored.select("handle").distinct().withColumn("stored", F.lit(True)), "handle", "left")
+        .join(per_listing, LISTING, "left")
+        .join(failed, LISTING, "left")
+        .join(landed, LISTING, "left")
+        .select(
+            "handle",
+            "kind",
+            F.coalesce(F.col("stored"), F.lit(False)).alias("stored"),
+            F.when(found, F.coalesce(F.col("pages_kept"), F.lit(0))).cast("long").alias("pages_kept"),
+            F.when(found, F.coalesce(F.col("records"), F.lit(0))).cast("long").alias("records"),
+            end.alias("listing_end"),
+        )
+    )

@@ -203,6 +203,12 @@ def failed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.failed_listings(_judged(spark, tables_dir))
 
 
+def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registry account: resolution, stored snapshot, and how much of its listing landed."""
+    resolved = lk.resolve_accounts(_handles(spark, tables_dir), _t(spark, tables_dir, "account_lookups"))
+    return pg.listing_coverage(resolved, _judged(spark, tables_dir), _t(spark, tables_dir, "snapshot_manifest"))
+
+
 def pages_landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily page landing statistics."""
     return pg.pages_landing_summary(_t(spark, tables_dir, "listing_pages"))

@@ -549,6 +549,23 @@ STREAM_LOOKUP_RESOLUTION_SQL = _with(
 ) + f"SELECT r.handle, r.kind, {_utc('h.resolved_at')} AS resolved_at FROM resolved r JOIN h ON h.handle = r.handle"
 
 
+LISTING_COVERAGE_SQL = _with(
+    _REG_HANDLES, _LATEST, _RESOLVE_OF.format(src="reg"), _PAGES,
+    "fb AS (SELECT *, row_number() OVER (PARTITION BY handle, kind ORDER BY page) AS rn FROM pb WHERE bad)",
+    "failed AS (SELECT handle, kind FROM fb WHERE rn = 1 AND (gap OR reason <> 'empty'))",
+    "kc AS (SELECT k.handle, k.kind, count(*) AS pages_kept, sum(json_array_length(k.body))::BIGINT AS records "
+    "FROM kept k GROUP BY ALL)",
+) + """
+SELECT r.handle, r.kind, r.handle IN (SELECT handle FROM snapshot_manifest) AS stored,
+       CASE WHEN r.kind IN ('org', 'user') THEN coalesce(kc.pages_kept, 0) END::BIGINT AS pages_kept,
+       CASE WHEN r.kind IN ('org', 'user') THEN coalesce(kc.records, 0) END::BIGINT AS records,
+       CASE WHEN r.kind NOT IN ('org', 'user') THEN NULL
+            WHEN NOT EXISTS (SELECT 1 FROM pd WHERE pd.handle = r.handle AND pd.kind = r.kind) THEN 'missing'
+            WHEN EXISTS (SELECT 1 FROM failed f WHERE f.handle = r.handle AND f.kind = r.kind) THEN 'failed'
+            ELSE 'complete' END AS listing_end
+FROM resolved r LEFT JOIN kc ON kc.handle = r.handle AND kc.kind = r.kind"""
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")
