@@ -386,3 +386,17 @@ def approx_star_quantiles_by_type(repos: DataFrame, types: DataFrame, accuracy:
     q = F.percentile_approx("stargazers_count", [0.5, 0.9], accuracy)
     agg = typed.groupBy("org_type").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return agg.select("org_type", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def new_repo_feed(repos: DataFrame, days: int = 30) -> DataFrame:
+    """Non-fork repositories created in the ``days`` days up to the newest creation in the catalog.
+
+    The newest creation time is a scalar subquery, run once and then used as a
+    filter, so no row is paired with anything. Newest first, then org and name.
+    """
+    newest = repos.agg(F.max("created_at")).scalar()
+    since = newest - F.make_interval(days=F.lit(days))
+    recent = exclude_forks(repos).where(F.col("created_at") > since)
+    return recent.select("org", "name", "full_name", "description", "language", "created_at").orderBy(
+        F.col("created_at").desc(), "org", "name"
+    )

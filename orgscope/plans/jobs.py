@@ -505,6 +505,11 @@ def language_by_org_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.language_by_org_type(_catalog(spark, tables_dir), _types(spark, tables_dir))
 
 
+def new_repo_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-fork repositories created in the last 30 days of the catalog, newest first."""
+    return rp.new_repo_feed(_catalog(spark, tables_dir), 30)
+
+
 def approx_active_accounts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated accounts creating repositories per month."""
     return rp.approx_active_accounts_by_month(_catalog(spark, tables_dir))

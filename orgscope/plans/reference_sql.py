@@ -566,6 +566,12 @@ SELECT r.handle, r.kind, r.handle IN (SELECT handle FROM snapshot_manifest) AS s
 FROM resolved r LEFT JOIN kc ON kc.handle = r.handle AND kc.kind = r.kind"""
 
 
+NEW_REPO_FEED_SQL = f"""
+SELECT org, name, full_name, description, language, {_utc('created_at')} AS created_at FROM repo_catalog
+WHERE fork = false AND created_at > (SELECT max(created_at) FROM repo_catalog) - INTERVAL 30 DAY
+ORDER BY created_at DESC, org, name"""
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")
