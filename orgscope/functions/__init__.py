@@ -6,6 +6,7 @@ from orgscope.functions.columns import (
     format_timestamp,
     homepage_host,
     is_json_array,
+    license_name,
     month_label,
     month_start,
     name_family,
@@ -22,6 +23,7 @@ __all__ = [
     "format_timestamp",
     "homepage_host",
     "is_json_array",
+    "license_name",
     "month_label",
     "month_start",
     "name_family",

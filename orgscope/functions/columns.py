@@ -29,6 +29,11 @@ def derive_handle(url: Column | str) -> Column:
     return F.regexp_replace(F.lower(last), HANDLE_STRIP, "")
 
 
+def license_name(license_obj: Column | str) -> Column:
+    """The name inside an optional licence object; null when there is no licence."""
+    return _col(license_obj).getField("name")
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """The instant named by stored or API time text, or null.
 

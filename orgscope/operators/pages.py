@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgscope.functions import is_json_array, parse_timestamp
+from orgscope.functions import is_json_array, license_name, parse_timestamp
 from orgscope.schemas import RAW_PAGE
 
 LISTING = ["handle", "kind"]
@@ -181,11 +181,16 @@ def flatten_pages(kept: DataFrame) -> DataFrame:
         r["watchers_count"].alias("watchers_count"),
         r["forks_count"].alias("forks_count"),
         r["open_issues_count"].alias("open_issues_count"),
-        r["license"]["name"].alias("license_name"),
+        license_name(r["license"]).alias("license_name"),
         r["topics"].alias("topics"),
     )
 
 
+def select_name_created(records: DataFrame) -> DataFrame:
+    """The name and the unparsed creation text of each record."""
+    return records.select("name", "created_at")
+
+
 def normalize_columns(records: DataFrame) -> list[Column]:
     """The 16 typed catalog columns of flattened records; ``org`` is the page's handle."""
     return [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgscope.operators.catalog import filter_name_prefix
-from orgscope.operators.pages import flatten_pages, judge_pages, kept_pages
+from orgscope.operators.pages import flatten_pages, judge_pages, kept_pages, select_name_created
 from orgscope.session import materialize
 
 
@@ -20,4 +20,4 @@ def prefix_report(pages: DataFrame, account: str, prefix: str, kind: str = "user
     listing = pages.where((F.col("handle") == account) & (F.col("kind") == kind))
     verdicts = materialize(judge_pages(listing), "page-verdicts")
     records = flatten_pages(kept_pages(listing, verdicts))
-    return filter_name_prefix(records, prefix).orderBy("page", "position").select("name", "created_at")
+    return select_name_created(filter_name_prefix(records, prefix).orderBy("page", "position"))
