@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from orgscope.plans import jobs
@@ -19,7 +21,7 @@ JOBS_WITH_SQL = sorted(
 VALIDATING = {"build_catalog", "build_catalog_forced", "refresh_snapshot"}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", os.environ.get("ORGSCOPE_TEST_FOLDERS", "sf0.01,odd").split(","))
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_job_matches_reference_sql(spark, name, folder):
     tables = data_dir(folder)
