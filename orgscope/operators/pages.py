@@ -34,36 +34,44 @@ BAD_TIE = "tie"
 EMPTY = "empty"
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """One row per (handle, kind, page): its latest attempt and a verdict, without the body.
+def attempt_signature(body: str = "body", status: str = "status") -> Column:
+    """A body-free summary of one attempt: status, body length, 64-bit body hash, array length.
 
-    Columns: handle, kind, page, status, fetched_at, records (array length or null),
-    reason (null when usable; 'status', 'not_json', 'tie' or 'empty').
-
-    Each attempt is reduced where it is read to its status, time, array length and
-    a body signature (length and 64-bit hash), so bodies never enter this shuffle.
-    The latest attempt is the max of ``(fetched_at, signature)``; the min of
-    ``(-fetched_at, signature)`` is the smallest attempt at that same time, so the
-    two differ exactly when tied latest attempts disagree. Rows landed twice are
-    identical and change neither. When attempts tie, the reported attempt is the
-    one with the highest status, so a failure among them is the reason given.
+    Identical attempts have identical signatures; differing ones collide with
+    probability about 2^-64. The array length is null unless the body is a
+    complete JSON array.
     """
-    body = F.col("body")
-    narrow = pages.select(
-        *PAGE_KEY,
-        "fetched_at",
-        F.struct(
-            F.col("status").alias("status"),
-            F.length(body).alias("len"),
-            F.xxhash64(body).alias("hash"),
-            F.when(is_json_array(body), F.json_array_length(body)).alias("records"),
-        ).alias("sig"),
+    b = F.col(body)
+    return F.struct(
+        F.col(status).alias("status"),
+        F.length(b).alias("len"),
+        F.xxhash64(b).alias("hash"),
+        F.when(is_json_array(b), F.json_array_length(b)).alias("records"),
     )
+
+
+def latest_marks() -> list[Column]:
+    """Aggregates per page over attempts with ``fetched_at`` and ``sig``: ``hi`` and ``lo``.
+
+    ``hi`` is the max of ``(fetched_at, sig)``: the latest attempt, the highest
+    status among ties. ``lo`` is the min of ``(-fetched_at, sig)``: the smallest
+    attempt at that same time. Both merge across partial results and batches.
+    """
     neg_t = (-F.unix_micros("fetched_at")).alias("t")
-    latest = narrow.groupBy(*PAGE_KEY).agg(
+    return [
         F.max(F.struct("fetched_at", "sig")).alias("hi"),
         F.min(F.struct(neg_t, "sig")).alias("lo"),
-    )
+    ]
+
+
+def page_signatures(pages: DataFrame) -> DataFrame:
+    """Per (handle, kind, page): ``hi`` and ``lo`` marks of its attempts, computed without bodies."""
+    narrow = pages.select(*PAGE_KEY, "fetched_at", attempt_signature().alias("sig"))
+    return narrow.groupBy(*PAGE_KEY).agg(*latest_marks())
+
+
+def verdicts(signatures: DataFrame) -> DataFrame:
+    """Verdict columns from ``hi``/``lo`` marks: status, fetched_at, records and reason."""
     hi = F.col("hi.sig")
     tie = hi != F.col("lo.sig")
     records = hi["records"]
@@ -73,7 +81,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
         .when(tie, BAD_TIE)
         .when(records == 0, EMPTY)
     )
-    return latest.select(
+    return signatures.select(
         *PAGE_KEY,
         hi["status"].alias("status"),
         F.col("hi.fetched_at").alias("fetched_at"),
@@ -82,6 +90,21 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """One row per (handle, kind, page): its latest attempt and a verdict, without the body.
+
+    Columns: handle, kind, page, status, fetched_at, records (array length or null),
+    reason (null when usable; 'status', 'not_json', 'tie' or 'empty').
+
+    Each attempt is reduced where it is read to its signature, so bodies never
+    enter this shuffle. Latest and tied attempts follow from ``latest_marks``:
+    rows landed twice change nothing, and when tied latest attempts differ the
+    reported attempt is the one with the highest status, so a failure among them
+    is the reason given.
+    """
+    return verdicts(page_signatures(pages))
+
+
 def listing_stops(judged: DataFrame) -> DataFrame:
     """Per listing, the first page that ends it: ``(handle, kind, stop, stop_reason, stop_status)``.
 

@@ -1,16 +1,24 @@
 """Listing pages as a stream: typed repository rows, failure alerts and running reports.
 
 Pages arrive in landing order; a retry replaces an earlier attempt of the same
-page, and a page that later turns bad withdraws the pages after it. So each
-micro-batch (1) appends its attempts to an attempt log, bucketed by listing, and
-(2) re-judges only the listings it touched, from their whole attempt log, writing
-the listing's kept records and its failure state as a new version. The current
-result of a listing is its last version. Both writes go through
-``VersionedStore``, so a micro-batch replayed after a failure counts once, and
-the stream's checkpoint makes a restart resume where it stopped.
-
-Only listing keys touched by the batch are collected to the driver, as at most
-``BUCKETS`` bucket numbers used to prune the attempt log.
+page, and a page that later turns bad withdraws the pages after it. The state is
+kept per page, from marks that merge across micro-batches (the latest attempt and
+the smallest attempt at that time, as in batch judging):
+
+1. The micro-batch's attempts are reduced per page to their marks, plus the body
+   of the batch's latest attempt.
+2. Each touched page's marks are merged with its previous state. When the page's
+   latest attempt comes from this batch, its body is flattened now and its
+   records are stored under this batch; otherwise its earlier records stay current.
+3. For each touched listing, the narrow page states of the whole listing decide
+   where the listing stops and whether it failed.
+
+A batch therefore parses only its own bodies and reads only narrow page states,
+never earlier bodies, even for the largest listing. Every part of a batch is
+written through ``VersionedStore`` and committed together, so a micro-batch
+replayed after a failure counts once; the stream's checkpoint makes a restart
+resume where it stopped. Only the touched hash buckets (at most ``BUCKETS``
+numbers) reach the driver, to prune state reads.
 """
 
 from __future__ import annotations
@@ -23,12 +31,14 @@ from pyspark.sql import functions as F
 from orgscope.functions import month_label, month_start
 from orgscope.operators.pages import (
     LISTING,
-    PAGE_COLUMNS,
+    PAGE_KEY,
+    attempt_signature,
     failed_listings,
     flatten_pages,
-    judge_pages,
-    kept_pages,
+    latest_marks,
+    listing_stops,
     normalize_columns,
+    verdicts,
 )
 from orgscope.operators.reports import summarize_orgs
 from orgscope.schemas import LISTING_PAGES
@@ -58,54 +68,96 @@ def listing_page_stream(spark: SparkSession, source: str, glob: str = "*.parquet
 
 @dataclass
 class ListingState:
-    """The state folder of a listing stream: attempt log and per-listing versions."""
+    """The state folder of a listing stream: versioned page states, records, stops and alerts."""
 
     spark: SparkSession
     root: str
 
     @property
-    def log(self) -> VersionedStore:
-        return VersionedStore(self.spark, f"{self.root}/log")
-
-    @property
-    def versions(self) -> VersionedStore:
+    def store(self) -> VersionedStore:
         return VersionedStore(self.spark, f"{self.root}/versions")
 
-    def attempts(self) -> DataFrame:
-        schema = "handle string, kind string, page int, status int, fetched_at timestamp, body string, batch long, attempt string, bucket int"
-        return self.log.read("attempts", schema)
+    def page_states(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The latest committed state of every page: page key, ``hi``, ``lo``, ``body_batch``, bucket."""
+        states = self.store.read("pages")
+        if buckets is not None:
+            states = states.where(F.col("bucket").isin(buckets))
+        if before is not None:
+            states = states.where(F.col("batch") < before)
+        last = states.groupBy(*PAGE_KEY).agg(F.max(F.struct("batch", "hi", "lo", "body_batch")).alias("s"))
+        return last.select(*PAGE_KEY, "s.hi", "s.lo", "s.body_batch", _bucket().alias("bucket"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch and recompute the listings it touched."""
-        landed = batch.select(*PAGE_COLUMNS).withColumn("bucket", _bucket())
-        self.log.write(batch_id, {"attempts": (landed, ["bucket"])})
-        touched = landed.select(*LISTING, "bucket").distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        """Merge one micro-batch into the page states and recompute its listings."""
+        attempts = batch.select(*PAGE_KEY, "fetched_at", attempt_signature().alias("sig"), "body")
+        own = materialize(
+            attempts.groupBy(*PAGE_KEY)
+            .agg(*latest_marks(), F.max(F.struct("fetched_at", "sig", "body")).alias("hb"))
+            .withColumn("bucket", _bucket()),
+            "stream-batch-pages",
+        )
+        buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
         if not buckets:
             return
-        log = self.attempts().where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
-        pages = log.join(touched.select(*LISTING), LISTING, "left_semi").select(*PAGE_COLUMNS)
-        judged = materialize(judge_pages(pages), "page-verdicts")
-        records = flatten_pages(kept_pages(pages, judged))
-        page_times = judged.select(*LISTING, "page", "fetched_at")
-        rows = records.join(page_times, [*LISTING, "page"]).select(
-            "handle", "kind", "page", "position", "id", "fetched_at", *normalize_columns(records)
+        earlier = self.page_states(before=batch_id, buckets=buckets) if batch_id > 0 else None
+
+        own_marks = own.select(*PAGE_KEY, "hi", "lo", F.lit(batch_id).cast("long").alias("body_batch"))
+        if earlier is not None:
+            before_marks = earlier.join(own.select(*PAGE_KEY), PAGE_KEY, "left_semi").select(
+                *PAGE_KEY, "hi", "lo", "body_batch"
+            )
+            own_marks = own_marks.unionByName(before_marks)
+        merged = materialize(
+            own_marks.groupBy(*PAGE_KEY)
+            .agg(F.max(F.struct("hi", "body_batch")).alias("h"), F.min("lo").alias("lo"))
+            .select(*PAGE_KEY, F.col("h.hi").alias("hi"), "lo", F.col("h.body_batch").alias("body_batch"))
+            .withColumn("bucket", _bucket()),
+            "stream-page-states",
         )
-        self.versions.write(
+
+        fresh_bodies = (
+            own.join(merged.where(F.col("body_batch") == batch_id).select(*PAGE_KEY), PAGE_KEY, "left_semi")
+            .select(*PAGE_KEY, F.col("hb.fetched_at").alias("fetched_at"), F.col("hb.body").alias("body"),
+                    F.col("hb.sig.records").alias("n"))
+            .where(F.col("n") > 0)
+        )
+        records = flatten_pages(fresh_bodies)
+        rows = records.join(fresh_bodies.select(*PAGE_KEY, "fetched_at"), PAGE_KEY).select(
+            "handle", "kind", "page", "position", "id", "fetched_at", *normalize_columns(records),
+            F.lit(batch_id).cast("long").alias("body_batch"),
+        )
+
+        listings = own.select(*LISTING).distinct()
+        listing_marks = merged.select(*PAGE_KEY, "hi", "lo")
+        if earlier is not None:
+            others = (
+                earlier.join(listings, LISTING, "left_semi")
+                .join(merged.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+                .select(*PAGE_KEY, "hi", "lo")
+            )
+            listing_marks = listing_marks.unionByName(others)
+        judged = verdicts(listing_marks)
+        self.store.write(
             batch_id,
             {
-                "touched": (touched.select(*LISTING), []),
+                "pages": (merged.select(*PAGE_KEY, "hi", "lo", "body_batch", "bucket"), []),
                 "records": (rows, []),
+                "touched": (listings, []),
+                "stops": (listing_stops(judged).select(*LISTING, "stop"), []),
                 "failed": (failed_listings(judged), []),
             },
         )
 
     def records(self) -> DataFrame:
         """Current kept records of every listing, with handle, id and page time."""
-        return current_rows(self.versions.read("records"), self.versions.read("touched"), LISTING)
+        current_pages = self.page_states().select(*PAGE_KEY, "body_batch")
+        records = self.store.read("records").drop("batch").join(current_pages, [*PAGE_KEY, "body_batch"], "left_semi")
+        stops = current_rows(self.store.read("stops"), self.store.read("touched"), LISTING)
+        kept = records.join(stops, LISTING, "left").where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
+        return kept.drop("stop", "body_batch")
 
     def failed(self) -> DataFrame:
-        return current_rows(self.versions.read("failed"), self.versions.read("touched"), LISTING)
+        return current_rows(self.store.read("failed"), self.store.read("touched"), LISTING)
 
 
 def run_listing_stream(spark: SparkSession, stream: DataFrame, state_root: str) -> ListingState:

@@ -73,3 +73,43 @@ def test_lookup_stream_over_several_batches(spark):
     )
     _, expected = duck(data_dir(SF), sql.STREAM_LOOKUP_RESOLUTION_SQL)
     assert_same_bag(current_resolutions(store).collect(), expected, "lookup resolution")
+
+
+def test_listing_state_follows_retries_withdrawals_and_late_rows(spark):
+    import datetime as dt
+    import json as js
+
+    from orgscope.schemas import LISTING_PAGES
+
+    t0 = dt.datetime(2026, 11, 2, 8, 0, 0)
+
+    def body(*names):
+        return js.dumps([{"id": sum(map(ord, n)), "name": n, "full_name": f"acct/{n}", "fork": False,
+                          "created_at": "2020-01-01T00:00:00Z", "updated_at": "2020-01-01T00:00:00Z",
+                          "stargazers_count": 1, "topics": []} for n in names])
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), LISTING_PAGES)
+
+    def kept_names(state):
+        return sorted(r["name"] for r in ingested_repos(state).collect())
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    # Made-up pages of one account, landing over five micro-batches.
+    state = ListingState(spark, tempfile.mkdtemp(prefix="listing-state-"))
+    state.process(batch(("acct", "org", 1, 200, at(0), body("a", "b")),
+                        ("acct", "org", 2, 200, at(1), body("c")),
+                        ("acct", "org", 3, 200, at(2), body("d"))), 0)
+    assert kept_names(state) == ["a", "b", "c", "d"]
+    state.process(batch(("acct", "org", 2, 500, at(10), None)), 1)
+    assert kept_names(state) == ["a", "b"]
+    assert [tuple(r) for r in failed_listing_alerts(state).collect()] == [("acct", "org", 2, 1, 500)]
+    state.process(batch(("acct", "org", 2, 200, at(20), body("c2"))), 2)
+    assert kept_names(state) == ["a", "b", "c2", "d"]
+    assert failed_listing_alerts(state).count() == 0
+    state.process(batch(("acct", "org", 1, 200, at(-5), body("stale"))), 3)
+    assert kept_names(state) == ["a", "b", "c2", "d"]
+    state.process(batch(("acct", "org", 3, 200, at(2), body("d-other"))), 4)
+    assert kept_names(state) == ["a", "b", "c2"]
