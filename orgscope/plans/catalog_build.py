@@ -8,11 +8,13 @@ again next run; an 'error' account, or a found account whose listing is missing
 or cut short by a failure, stops the build. A forced build resolves every
 account and uses no stored rows, replacing the snapshots of found accounts.
 
-The snapshot store is a folder with two JSON tables: ``rows`` (snapshot rows,
-times as text) and ``manifest`` (handle, stored_at). Every run writes a new store
-folder, so a stopped run never leaves a half-written store behind; the catalog of a
-run is read from its own new store, which makes a resumed run produce the same
-catalog as an uninterrupted one.
+The snapshot store is the stored rows and manifest a run starts from, with one
+layer per run on top: a folder with two JSON tables, ``rows`` (snapshot rows, times
+as text) and ``manifest`` (handle, stored_at), holding only the accounts that run
+fetched. An account's newest layer wins. Every run writes a new folder, so a
+stopped run never leaves a half-written store behind; the catalog of a run is read
+from the store it leaves, which makes a resumed run produce the same catalog as an
+uninterrupted one.
 """
 
 from __future__ import annotations
@@ -47,8 +49,8 @@ class IngestError(RuntimeError):
 
 
 @dataclass
-class SnapshotStore:
-    """A snapshot store folder: ``<path>/rows`` and ``<path>/manifest`` as JSON."""
+class StoreLayer:
+    """One run's part of the snapshot store: ``<path>/rows`` and ``<path>/manifest`` as JSON."""
 
     path: str
 
@@ -67,17 +69,64 @@ class SnapshotStore:
         return spark.read.schema(SNAPSHOT_MANIFEST).options(**JSON_TIME).json(self.manifest_path)
 
 
-def write_store(rows: DataFrame, manifest: DataFrame, path: str) -> SnapshotStore:
-    """Write snapshot rows and manifest as JSON into a new store folder.
+def write_layer(rows: DataFrame, manifest: DataFrame, path: str) -> StoreLayer:
+    """Write snapshot rows and manifest entries as JSON into a new folder.
 
     Rows are written before the manifest, so a manifest only ever names accounts
     whose rows are already on disk. Empty topic arrays and the text 'None' are kept
     as written; null fields are omitted and read back as null.
     """
-    store = SnapshotStore(path)
-    rows.select(*CATALOG_COLUMNS).write.mode("errorifexists").options(**JSON_TIME).json(store.rows_path)
-    manifest.select("handle", "stored_at").write.mode("errorifexists").options(**JSON_TIME).json(store.manifest_path)
-    return store
+    layer = StoreLayer(path)
+    rows.select(*CATALOG_COLUMNS).write.mode("errorifexists").options(**JSON_TIME).json(layer.rows_path)
+    manifest.select("handle", "stored_at").write.mode("errorifexists").options(**JSON_TIME).json(layer.manifest_path)
+    return layer
+
+
+@dataclass
+class SnapshotStore:
+    """Stored snapshots: the rows and manifest a run started from, plus the layers runs wrote.
+
+    An account's snapshot is the one in the newest layer whose manifest names it;
+    stored rows of an account no manifest names stay as they are. A run writes
+    only the accounts it fetched, so the cost of a run follows what it fetched,
+    not the size of the store.
+    """
+
+    base_rows: DataFrame | None = None
+    base_manifest: DataFrame | None = None
+    layers: tuple[StoreLayer, ...] = ()
+
+    def _tagged(self, spark: SparkSession, part: str) -> DataFrame | None:
+        base = self.base_rows if part == "rows" else self.base_manifest
+        parts = [] if base is None else [base.withColumn("layer", F.lit(0))]
+        for i, layer in enumerate(self.layers, start=1):
+            parts.append(getattr(layer, part)(spark).withColumn("layer", F.lit(i)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        manifests = self._tagged(spark, "manifest").select("handle", "stored_at", "layer")
+        return manifests.groupBy("handle").agg(F.max(F.struct("layer", "stored_at")).alias("m"))
+
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """Every account with a snapshot and when its current snapshot was stored."""
+        return self._latest(spark).select("handle", F.col("m.stored_at").alias("stored_at"))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The rows of every current snapshot, times as stored text."""
+        top = self._latest(spark).select(F.col("handle").alias("org"), F.col("m.layer").alias("top"))
+        rows = self._tagged(spark, "rows").select(*CATALOG_COLUMNS, "layer")
+        current = rows.join(top, "org", "left").where(F.col("top").isNull() | (F.col("layer") >= F.col("top")))
+        return current.select(*CATALOG_COLUMNS)
+
+
+def write_store(rows: DataFrame, manifest: DataFrame, path: str) -> SnapshotStore:
+    """A new store holding exactly these rows and manifest, written as JSON at ``path``."""
+    return SnapshotStore(layers=(write_layer(rows, manifest, path),))
 
 
 @dataclass
@@ -141,9 +190,11 @@ def build_catalog(
 
     Steps, each checked before the next: validate the registry; resolve the
     accounts to fetch and stop on any 'error'; judge their listings and stop on a
-    missing or failed one; write the new store (kept stored rows plus fresh rows,
-    and the old manifest plus every fetched found account). ``limit_fetch`` keeps
-    only some of the fetched accounts, as a run stopped part way would.
+    missing or failed one; write a new store layer holding the fresh rows and a
+    manifest entry for every fetched found account, even one with no rows. The
+    returned store is the input snapshots with that layer on top.
+    ``limit_fetch`` keeps only some of the fetched accounts, as a run stopped
+    part way would.
     """
     shared_dir(spark)
     require_valid_registry(inputs.registry)
@@ -158,15 +209,8 @@ def build_catalog(
     _check(problems, "listings missing or cut short by a failed page")
 
     stamp = F.current_timestamp() if stored_at is None else F.to_timestamp(F.lit(stored_at))
-    replaced = found.select(F.col("handle").alias("org"))
-    kept_rows = inputs.snapshot_rows.select(*CATALOG_COLUMNS).join(replaced, "org", "left_anti")
-    new_rows = kept_rows.unionByName(snapshot_text(fresh))
-    new_manifest = (
-        inputs.manifest.select("handle", "stored_at")
-        .join(found.select("handle"), "handle", "left_anti")
-        .unionByName(found.select("handle", stamp.alias("stored_at")))
-    )
-    store = write_store(new_rows, new_manifest, store_path)
+    layer = write_layer(snapshot_text(fresh), found.select("handle", stamp.alias("stored_at")), store_path)
+    store = SnapshotStore(inputs.snapshot_rows, inputs.manifest, (layer,))
 
     if force:
         contributors = found.select("handle")
