@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgscope.functions import derive_handle
+from orgscope.functions import HANDLE_STRIP, derive_handle
 
 REGISTRY_COLUMNS = ["organization", "org_type", "url"]
 
@@ -182,3 +182,44 @@ __all__ = [
     "require_valid_registry",
     "screen_proposals",
 ]
+
+
+def url_variants(registry: DataFrame) -> DataFrame:
+    """Registry rows whose URL is not written canonically, with the canonical URL and the issues.
+
+    The canonical form is ``https://<host>/<handle>``: lower-case host without
+    ``www.``, and the derived handle. Issues, in this order: 'missing' (null URL),
+    'outer_space', 'no_scheme', 'http', 'www', 'host_case', 'handle_case',
+    'trailing_slash', 'query'. Rows with no issue are not listed.
+    """
+    url = F.col("url")
+    text = F.regexp_replace(url, HANDLE_STRIP, "")
+    has_scheme = F.instr(text, "://") > 0
+    scheme = F.when(has_scheme, F.lower(F.substring_index(text, "://", 1)))
+    rest = F.when(has_scheme, F.substr(text, F.instr(text, "://") + F.lit(3))).otherwise(text)
+    host = F.substring_index(rest, "/", 1)
+    last = F.substring_index(text, "/", -1)
+    checks = [
+        ("missing", url.isNull()),
+        ("outer_space", url != text),
+        ("no_scheme", ~has_scheme),
+        ("http", scheme == "http"),
+        ("www", F.lower(host).startswith("www.")),
+        ("host_case", host != F.lower(host)),
+        ("handle_case", last != F.lower(last)),
+        ("trailing_slash", text.endswith("/")),
+        ("query", F.instr(last, "?") > 0),
+    ]
+    issues = F.filter(
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
+        lambda i: i.isNotNull(),
+    )
+    canonical = F.when(
+        url.isNotNull(),
+        F.concat(F.lit("https://"), F.regexp_replace(F.lower(host), r"^www\.", ""), F.lit("/"), derive_handle(url)),
+    )
+    return (
+        registry.select("organization", "url", derive_handle(url).alias("handle"),
+                        canonical.alias("canonical_url"), issues.alias("issues"))
+        .where(F.size("issues") > 0)
+    )

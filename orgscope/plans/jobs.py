@@ -126,6 +126,11 @@ def merge_registry_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def registry_url_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry URLs not written canonically, with the canonical URL and what differs."""
+    return reg.url_variants(_t(spark, tables_dir, "account_registry"))
+
+
 def registry_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry rows per organization type, exactly as written."""
     return reg.registry_type_counts(_t(spark, tables_dir, "account_registry"))

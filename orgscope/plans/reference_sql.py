@@ -572,6 +572,34 @@ WHERE fork = false AND created_at > (SELECT max(created_at) FROM repo_catalog) -
 ORDER BY created_at DESC, org, name"""
 
 
+REGISTRY_URL_VARIANTS_SQL = f"""
+WITH u AS (
+  SELECT organization, url, regexp_replace(url, '{_STRIP}', '', 'g') AS t FROM account_registry),
+p AS (
+  SELECT *, strpos(t, '://') > 0 AS has_scheme,
+         CASE WHEN strpos(t, '://') > 0 THEN lower(split_part(t, '://', 1)) END AS scheme,
+         CASE WHEN strpos(t, '://') > 0 THEN substr(t, strpos(t, '://') + 3) ELSE t END AS rest
+  FROM u),
+q AS (
+  SELECT *, split_part(rest, '/', 1) AS host, regexp_extract(t, '[^/]*$') AS last FROM p),
+r AS (
+  SELECT organization, url, {_handle('url')} AS handle,
+         CASE WHEN url IS NOT NULL THEN 'https://' || regexp_replace(lower(host), '^www[.]', '') || '/' || {_handle('url')} END
+           AS canonical_url,
+         list_filter([
+           CASE WHEN url IS NULL THEN 'missing' END,
+           CASE WHEN url <> t THEN 'outer_space' END,
+           CASE WHEN NOT has_scheme THEN 'no_scheme' END,
+           CASE WHEN scheme = 'http' THEN 'http' END,
+           CASE WHEN starts_with(lower(host), 'www.') THEN 'www' END,
+           CASE WHEN host <> lower(host) THEN 'host_case' END,
+           CASE WHEN last <> lower(last) THEN 'handle_case' END,
+           CASE WHEN ends_with(t, '/') THEN 'trailing_slash' END,
+           CASE WHEN strpos(last, '?') > 0 THEN 'query' END], lambda x: x IS NOT NULL) AS issues
+  FROM q)
+SELECT * FROM r WHERE len(issues) > 0"""
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")
