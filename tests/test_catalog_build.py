@@ -142,3 +142,17 @@ def test_catalog_rows_keep_text_unchanged(spark):
                            store_path())
     row = result.catalog(spark).collect()[0]
     assert row["description"] == 'say "hi",\nthen' and row["homepage"] == ""
+
+
+def test_empty_inputs_give_an_empty_typed_catalog(spark):
+    empty = BuildInputs(
+        registry=spark.createDataFrame([], ACCOUNT_REGISTRY),
+        lookups=spark.createDataFrame([], ACCOUNT_LOOKUPS),
+        pages=spark.createDataFrame([], LISTING_PAGES),
+        manifest=spark.createDataFrame([], SNAPSHOT_MANIFEST),
+        snapshot_rows=spark.createDataFrame([], SNAPSHOT_ROWS),
+    )
+    catalog = build_catalog(spark, empty, store_path()).catalog(spark)
+    assert catalog.count() == 0
+    assert [f.name for f in catalog.schema.fields][:3] == ["org", "name", "full_name"]
+    assert dict(catalog.dtypes)["created_at"] == "timestamp"

@@ -40,3 +40,17 @@ def test_per_account_files_and_their_manifest(spark):
     got = sorted((r["handle"], r["name"], r["pushed_at"], r["homepage"], r["topics"]) for r in rows.collect())
     assert got == [("a", "data", None, "", ["x"]), ("a", "maps", None, "", [])]
     assert sorted(r["handle"] for r in manifest.collect()) == ["a", "b"]
+
+
+def test_catalog_csv_with_swapped_header_fails(spark):
+    from orgscope.schemas import CATALOG_COLUMNS
+    from orgscope.sources.files import read_catalog_csv
+
+    folder = tempfile.mkdtemp(prefix="catalog-csv-")
+    header = list(CATALOG_COLUMNS)
+    header[0], header[1] = header[1], header[0]
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(header) + "\n")
+        fh.write("r,a,a/r,,,,2020-01-01 00:00:00+00:00,2020-01-01 00:00:00+00:00,,false,1,1,0,0,,[]\n")
+    with pytest.raises(Exception):
+        read_catalog_csv(spark, folder).collect()
