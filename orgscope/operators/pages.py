@@ -35,17 +35,19 @@ EMPTY = "empty"
 
 
 def attempt_signature(body: str = "body", status: str = "status") -> Column:
-    """A body-free summary of one attempt: status, body length, 64-bit body hash, array length.
+    """A body-free summary of one attempt: status, body length, two body hashes, array length.
 
-    Identical attempts have identical signatures; differing ones collide with
-    probability about 2^-64. The array length is null unless the body is a
-    complete JSON array.
+    Identical attempts have identical signatures; differing ones would need equal
+    lengths and equal 64-bit and 32-bit hashes (two independent hash functions) to
+    collide, about 2^-96. The array length is null unless the body is a complete
+    JSON array.
     """
     b = F.col(body)
     return F.struct(
         F.col(status).alias("status"),
         F.length(b).alias("len"),
         F.xxhash64(b).alias("hash"),
+        F.hash(b).alias("hash32"),
         F.when(is_json_array(b), F.json_array_length(b)).alias("records"),
     )
 
