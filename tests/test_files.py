@@ -54,3 +54,22 @@ def test_catalog_csv_with_swapped_header_fails(spark):
         fh.write("r,a,a/r,,,,2020-01-01 00:00:00+00:00,2020-01-01 00:00:00+00:00,,false,1,1,0,0,,[]\n")
     with pytest.raises(Exception):
         read_catalog_csv(spark, folder).collect()
+
+
+def test_catalog_csv_reads_python_style_booleans_and_none(spark):
+    import datetime as dt
+
+    from orgscope.schemas import CATALOG_COLUMNS
+    from orgscope.sources.files import read_catalog_csv
+
+    folder = tempfile.mkdtemp(prefix="catalog-csv-")
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(CATALOG_COLUMNS) + "\n")
+        fh.write("a,r,A/r,,,Python,2024-02-09 22:10:46+00:00,2024-02-10 01:00:00+00:00,None,True,3,3,0,1,,"
+                 "\"['maps', 'open-data']\"\n")
+        fh.write("a,s,A/s,,,,2024-02-09 22:10:46+00:00,2024-02-10 01:00:00+00:00,None,False,0,0,0,0,,[]\n")
+    rows = {r["name"]: r for r in read_catalog_csv(spark, folder).collect()}
+    assert rows["r"]["fork"] is True and rows["s"]["fork"] is False
+    assert rows["r"]["pushed_at"] is None
+    assert rows["r"]["created_at"] == dt.datetime(2024, 2, 9, 22, 10, 46)
+    assert rows["r"]["topics"] == ["maps", "open-data"] and rows["s"]["topics"] == []
