@@ -250,10 +250,11 @@ def _found_fresh(spark: SparkSession, tables_dir: str, handles: DataFrame) -> tu
     """Resolved found accounts among ``handles`` and the typed rows of their kept pages.
 
     Pages of other accounts, and of the kind an account did not resolve to, are
-    dropped before any page is judged.
+    dropped before any page is judged. The found accounts are written once, as
+    they select pages, stored rows and fresh rows alike.
     """
     resolved = lk.resolve_accounts(handles, _t(spark, tables_dir, "account_lookups"))
-    found = resolved.where(F.col("kind").isin(*lk.FOUND_KINDS))
+    found = materialize(resolved.where(F.col("kind").isin(*lk.FOUND_KINDS)), "found-accounts")
     pages = _t(spark, tables_dir, "listing_pages").join(found.select(*pg.LISTING), pg.LISTING, "left_semi")
     fresh = pg.normalize_repos(pg.flatten_pages(_kept(pages)))
     return found, fresh.drop("kind")
