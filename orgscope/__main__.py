@@ -4,7 +4,7 @@
     python -m orgscope list
 
 Submit the same way with spark-submit on a cluster; the session comes from the
-environment, and ``spark.checkpoint.dir`` should name a shared folder.
+environment, with the web UI off, and ``spark.checkpoint.dir`` should name a shared folder.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def main(argv: list[str]) -> int:
         print(__doc__, file=sys.stderr)
         return 2
     _, name, tables_dir, output = argv
-    spark = SparkSession.builder.appName(f"orgscope-{name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"orgscope-{name}").config("spark.ui.enabled", "false").getOrCreate()
     getattr(jobs, name)(spark, tables_dir).write.mode("errorifexists").parquet(output)
     return 0
 
