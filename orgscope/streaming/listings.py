@@ -97,9 +97,8 @@ class ListingState:
             "stream-batch-pages",
         )
         buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        earlier = self.page_states(before=batch_id, buckets=buckets) if batch_id > 0 else None
+        has_earlier = bool(buckets) and self.store.has_commits()
+        earlier = self.page_states(before=batch_id, buckets=buckets) if has_earlier else None
 
         own_marks = own.select(*PAGE_KEY, "hi", "lo", F.lit(batch_id).cast("long").alias("body_batch"))
         if earlier is not None:
@@ -157,6 +156,7 @@ class ListingState:
         return kept.drop("stop", "body_batch")
 
     def failed(self) -> DataFrame:
+        """Current failure state of every listing that has one."""
         return current_rows(self.store.read("failed"), self.store.read("touched"), LISTING)
 
 
@@ -170,6 +170,8 @@ def run_listing_stream(spark: SparkSession, stream: DataFrame, state_root: str)
         .start()
     )
     query.awaitTermination()
+    if not state.store.has_commits():
+        state.process(spark.createDataFrame([], LISTING_PAGES), 0)
     return state
 
 

@@ -42,6 +42,9 @@ def run_lookup_resolution(spark: SparkSession, stream: DataFrame, state_root: st
         .start()
     )
     query.awaitTermination()
+    if not store.has_commits():
+        empty = spark.createDataFrame([], ACCOUNT_LOOKUPS).groupBy("handle").agg(*outcome_aggregates())
+        process(empty, 0)
     return store
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +27,29 @@ class VersionedStore:
         return f"{self.root}/{name}"
 
     def write(self, batch_id: int, parts: dict[str, tuple[DataFrame, list[str]]]) -> None:
-        """Write each named part of batch ``batch_id`` (DataFrame, partition columns), then commit."""
-        attempt = uuid.uuid4().hex
+        """Write each named part of batch ``batch_id`` (DataFrame, partition columns), then commit.
+
+        Each part goes to its own ``batch=<id>/attempt=<id>`` folder, so an empty
+        part still leaves a file with its schema. Attempt ids start with a letter,
+        so they are never read back as numbers.
+        """
+        attempt = "a" + uuid.uuid4().hex
         for name, (df, partition_by) in parts.items():
-            out = df.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
-            writer = out.write.mode("append")
-            writer.partitionBy("batch", "attempt", *partition_by).parquet(self._part(name))
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(f"{self._part(name)}/batch={batch_id}/attempt={attempt}")
         marker = self.spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
         marker.write.mode("append").parquet(self._part("_commits"))
 
+    def has_commits(self) -> bool:
+        """Whether any batch has been committed yet."""
+        try:
+            self.spark.read.schema("batch long, attempt string").parquet(self._part("_commits"))
+        except AnalysisException:
+            return False
+        return True
+
     def committed(self) -> DataFrame:
         """One committed attempt per batch: ``(batch, attempt)``."""
         commits = self.spark.read.schema("batch long, attempt string").parquet(self._part("_commits"))

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from orgscope.plans import reference_sql as sql
 from orgscope.streaming.listings import (
@@ -113,3 +114,35 @@ def test_listing_state_follows_retries_withdrawals_and_late_rows(spark):
     assert kept_names(state) == ["a", "b", "c2", "d"]
     state.process(batch(("acct", "org", 3, 200, at(2), body("d-other"))), 4)
     assert kept_names(state) == ["a", "b", "c2"]
+
+
+def test_versioned_store_counts_a_replayed_batch_once_and_skips_uncommitted_parts(spark):
+    from orgscope.streaming.versioned import VersionedStore
+
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="versioned-"))
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    store.write(0, {"part": (rows, [])})
+    store.write(0, {"part": (rows, [])})
+    store.write(1, {"part": (rows.where("k = 'a'"), [])})
+    half_written = rows.withColumn("batch", F.lit(2).cast("long")).withColumn("attempt", F.lit("never-committed"))
+    half_written.write.mode("append").partitionBy("batch", "attempt").parquet(f"{store.root}/part")
+    got = sorted((r["batch"], r["k"]) for r in store.read("part").collect())
+    assert got == [(0, "a"), (0, "b"), (1, "a")]
+
+
+def test_streams_survive_empty_batches_and_empty_input(spark):
+    from orgscope.schemas import ACCOUNT_LOOKUPS, LISTING_PAGES
+
+    state = ListingState(spark, tempfile.mkdtemp(prefix="listing-state-"))
+    state.process(spark.createDataFrame([], LISTING_PAGES), 0)
+    assert ingested_repos(state).count() == 0 and failed_listing_alerts(state).count() == 0
+
+    landing = tempfile.mkdtemp(prefix="empty-landing-")
+    spark.createDataFrame([], LISTING_PAGES).write.mode("append").parquet(landing)
+    empty_state = run_listing_stream(spark, listing_page_stream(spark, landing), tempfile.mkdtemp(prefix="s-"))
+    assert ingested_repos(empty_state).count() == 0
+
+    lookups = tempfile.mkdtemp(prefix="empty-lookups-")
+    spark.createDataFrame([], ACCOUNT_LOOKUPS).write.mode("append").parquet(lookups)
+    store = run_lookup_resolution(spark, lookup_stream(spark, lookups), tempfile.mkdtemp(prefix="s-"))
+    assert current_resolutions(store).count() == 0
