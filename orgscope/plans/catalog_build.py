@@ -186,7 +186,7 @@ def build_catalog(
     stored_at: str | None = None,
     limit_fetch: DataFrame | None = None,
 ) -> BuildResult:
-    """Run one catalog build and write its new snapshot store at ``store_path``.
+    """Run one catalog build, writing its snapshot store layer at ``store_path``.
 
     Steps, each checked before the next: validate the registry; resolve the
     accounts to fetch and stop on any 'error'; judge their listings and stop on a
