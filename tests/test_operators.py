@@ -347,3 +347,16 @@ def test_quality_checks_always_six_rules(spark):
                    "negative_count": 1, "empty_homepage": 1}
     empty = cat.catalog_quality_checks(spark.createDataFrame([], REPO_CATALOG)).collect()
     assert len(empty) == 6 and all(r["rows"] == 0 for r in empty)
+
+
+def test_url_variants_name_each_issue(spark):
+    # The handle is the text after the last '/', so a trailing slash leaves no handle to check for case.
+    urls = ["https://h.example/acct", "http://www.H.example/Acct/", " h.example/acct?tab=r", None,
+            "https://h.example/ok-one", "https://h.example/MiXed"]
+    got = {r["url"]: (r["canonical_url"], r["issues"]) for r in reg.url_variants(registry_of(spark, urls)).collect()}
+    assert got == {
+        "http://www.H.example/Acct/": ("https://h.example/", ["http", "www", "host_case", "trailing_slash"]),
+        " h.example/acct?tab=r": ("https://h.example/acct?tab=r", ["outer_space", "no_scheme", "query"]),
+        None: (None, ["missing"]),
+        "https://h.example/MiXed": ("https://h.example/mixed", ["handle_case"]),
+    }
