@@ -41,13 +41,14 @@ def _segments(code: Column) -> Column:
     )
 
 
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, first_radius: int = 2) -> DataFrame:
     """The k rows of ``codes`` nearest to each row of ``queries`` by Hamming distance, itself left out.
 
     Both have ``id`` and a 64-bit ``code``; rows with a null id or code take no part. Ties go
     to the smaller id. Returns query_id, rank (from 1), id and distance; a query has fewer than
     k rows only if there are fewer other ids. Equal codes are searched once: the index keeps
-    the k + 1 smallest ids of each distinct code, which is all that any answer can use.
+    the k + 1 smallest ids of each distinct code, which is all that any answer can use. The
+    search begins with all segment values up to ``first_radius``, as few queries end sooner.
     """
     spark = codes.sparkSession
     smallest = Window.partitionBy("code").orderBy("id")
@@ -63,12 +64,13 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         .where("query_id IS NOT NULL AND query_code IS NOT NULL").distinct(), "code-queries")
     best = Window.partitionBy("query_id").orderBy("distance", "id")
     found, answers = None, []
-    for radius in range(SEGMENT_BITS + 1):
-        masks = F.expr(f"filter(sequence(0, {(1 << SEGMENT_BITS) - 1}), x -> bit_count(x) = {radius})")
+    for radius in range(first_radius, SEGMENT_BITS + 1):
+        least = 0 if radius == first_radius else radius
+        masks = F.expr(f"filter(sequence(0, {(1 << SEGMENT_BITS) - 1}), x -> bit_count(x) BETWEEN {least} AND {radius})")
         probes = pending.select("query_id", "query_code", F.posexplode(_segments(F.col("query_code"))).alias("segment", "own"))
         probes = probes.select("query_id", "query_code", "segment", "own", F.explode(masks).alias("mask"))
         probes = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("mask"))).drop("own", "mask")
-        met = probes.join(lists, ["segment", "value"]).select(
+        met = probes.join(lists.hint("shuffle_hash"), ["segment", "value"]).select(
             "query_id", "query_code", F.bit_count(F.col("code").bitwiseXOR(F.col("query_code"))).alias("distance"),
             F.explode("ids").alias("id"),
         ).where("id <> query_id")
