@@ -277,6 +277,27 @@ def earlier_windows(windows: DataFrame) -> DataFrame:
     return windows.groupBy("bucket").applyInArrow(compare, "batch long, later binary, mixed binary")
 
 
+def shared_windows(windows: DataFrame) -> DataFrame:
+    """Replies to each batch with its keys that more than one document has, for rows of ``window_rows``."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        each = [unpack(b, np.uint64) for b in table["keys"].to_pylist()]
+        several = np.concatenate(
+            [np.unpackbits(np.frombuffer(b, np.uint8), count=len(k)) for b, k in zip(table["several"].to_pylist(), each)]
+        )
+        order, starts, group = _groups(np.concatenate(each))
+        shared = np.empty(len(order), bool)
+        shared[order] = (np.diff(np.r_[starts, len(order)]) + np.maximum.reduceat(several[order], starts) > 1)[group]
+        back, end = [], 0
+        for batch, keys in zip(table["batch"].to_pylist(), each):
+            found = keys[shared[end : (end := end + len(keys))]]
+            if len(found):
+                back.append((batch, pack(found)))
+        return pa.table([pa.array([r[i] for r in back], t) for i, t in enumerate((pa.int64(), pa.binary()))], ["batch", "shared"])
+
+    return windows.groupBy("bucket").applyInArrow(compare, "batch long, shared binary")
+
+
 def starts_earlier(keys: np.ndarray, docs: np.ndarray, later: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Which of a batch's windows start in a document with a smaller id, from the replies to the batch."""
     found = contains(later, keys)
