@@ -25,6 +25,7 @@ from orgscope.session import materialize
 
 SHINGLE_WORDS = 5
 COUNTER_BITS = 20
+SKETCH_BITS = 1024
 COMPARE_COST = 3  # a set that has to be compared is read, sent and searched once more
 _CAPITALS = np.arange(256, dtype=np.uint8)
 _CAPITALS[65:91] += 32
@@ -80,6 +81,16 @@ def _sets(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> list[np.
     return out
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, whether an odd number of its elements falls on each of 1024 bits.
+
+    Two sketches differ in no more bits than the sets differ in elements.
+    """
+    bits = [np.packbits(np.bincount((packing.mix(s) >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1) for s in sets]
+    words = np.concatenate(bits).view(np.int64) if bits else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
+
+
 def _frequency_levels(packed: DataFrame) -> np.ndarray:
     """How common shingles are, in 64 steps, from counters of fixed number over all documents.
 
@@ -146,12 +157,13 @@ def _enter(packed: DataFrame, levels, light: int) -> DataFrame:
                 pa.array(_identities(sets)),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys)),
                 pa.array([np.array(k, np.uint64).view(np.int64) for k in subsets], pa.list_(pa.int64())),
+                _sketches(sets),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "subsets"])
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "subsets", "sketch"])
 
     replies = packing.shared_windows(packed.mapInArrow(send, packing.WINDOW_ROWS))
     return packing.with_replies(packed, replies).mapInArrow(
-        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, subsets array<long>"
+        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, subsets array<long>, sketch array<long>"
     )
 
 
@@ -173,7 +185,7 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
     light = subset_boundary()
     sets = materialize(_enter(packed, levels, light), "shingle-sets")
     nodes = materialize(
-        sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")), "set-nodes")
+        sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "set-nodes")
 
     def read_sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -181,25 +193,26 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
             for first, last in packing.slices(offsets, 1 << 20):
                 own = offsets[first : last + 1]
                 found = _sets(data[own[0] : own[-1]], own - own[0], levels.value)
-                columns = [pa.array(_identities(found)), pa.array([s.tobytes() for s in found], pa.binary())]
+                columns = [pa.array(_identities(found)), pa.array([packing.pack(s) for s in found], pa.binary())]
                 yield pa.record_batch(columns, ["set_id", "elements"])
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(one, other):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            a, b = packing.unpack(a.as_buffer(), np.uint64), packing.unpack(b.as_buffer(), np.uint64)
             out.append(int(packing.contains(a, b).sum()) >= least_overlap(len(a), len(b)))
         return pa.array(out, pa.bool_())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        sizes = nodes.select("set_id", "size")
-        fit = pairs.join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
-        fit = materialize(fit.where("4 * least(n, m) >= 3 * greatest(n, m)").select("a", "b"), "pairs-to-compare")
+        known = nodes.select("set_id", "size", "sketch")
+        fit = pairs.join(known.toDF("a", "n", "s"), "a").join(known.toDF("b", "m", "t"), "b")
+        apart = F.aggregate(F.zip_with("s", "t", lambda s, t: F.bit_count(s.bitwiseXOR(t))), F.lit(0), lambda x, y: x + y)
+        fit = fit.where("4 * least(n, m) >= 3 * greatest(n, m)").where(7 * apart <= F.col("n") + F.col("m"))
+        fit = materialize(fit.select("a", "b"), "pairs-to-compare")
         wanted = fit.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         readers = nodes.join(wanted, "set_id", "left_semi").select("doc_id")
         elements = matching(docs.select("doc_id", "text"), readers, "doc_id").select("text").mapInArrow(read_sets, "set_id long, elements binary")
-        elements = materialize(elements.dropDuplicates(["set_id"]), "compared-sets")
         both = fit.join(elements.toDF("a", "one"), "a").join(elements.toDF("b", "other"), "b")
         return both.where(similar("one", "other")).select("a", "b")
 
