@@ -1,9 +1,11 @@
 """Remove lines that repeat an earlier line, exactly or nearly, keeping one of each group.
 
-Lines are compared without case, punctuation and spacing. Each gets a 124-bit SimHash of
-its words: every bit is the majority among the words' hashes. Two hashes that differ in at
-most three bits agree on one of four blocks, so lines that share a block are candidates,
-and an edit distance decides. All of it is built-in column functions.
+Lines are compared without case, punctuation and spacing. Each gets a 126-bit SimHash of
+its distinct words: every bit is the majority among the words' hashes. Two hashes that
+differ in at most three bits agree on one of four blocks, so lines that share a block are
+candidates, and an edit distance decides. Words of a long line are dealt into classes by a
+hash, with a SimHash each, and one shared block of one class makes a candidate. All of it
+is built-in column functions.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from orgscope.session import materialize
 
 SIMILARITY = 0.75
 MIN_WORDS = 5
-HALF_BITS = 62
+CLASS_WORDS = 192
+#: Counts of set bits stand side by side in 64-bit integers, so that one addition counts for seven bits.
+LANE, LANES = 9, sum(1 << i for i in range(0, 63, 9))
 
 
 def normal_line(line: Column) -> Column:
@@ -27,32 +31,29 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _majority(hashes: Column, width: int) -> Column:
-    """A 62-bit number whose bits are set where more than half of the hashes have theirs set.
+def _counts(word_hash: Column, name: str) -> list[Column]:
+    """How many of a group's hashes have each of 63 bits set, for at most 511 of them."""
+    return [F.sum(F.shiftrightunsigned(word_hash, i).bitwiseAND(F.lit(LANES))).alias(f"{name}{i}") for i in range(LANE)]
 
-    Counts are kept side by side in 64-bit integers, ``width`` bits each, so that one addition
-    counts for all of them; there may be fewer than ``2 ** (width - 1)`` hashes.
-    """
-    lanes = sum(1 << i for i in range(0, 63 - width + 1, width))
-    fields = [f"n{i}" for i in range(width)]
-    start = F.struct(*(F.lit(0).cast("long").alias(f) for f in fields))
-
-    def add(counts: Column, x: Column) -> Column:
-        return F.struct(*((counts[f] + F.shiftrightunsigned(x, i).bitwiseAND(F.lit(lanes))).alias(f) for i, f in enumerate(fields)))
 
-    def decide(counts: Column) -> Column:
-        top = F.lit(lanes << (width - 1))
-        lift = (F.lit((1 << (width - 1)) - 1) - F.floor(F.size(hashes) / 2)) * F.lit(lanes)
-        bits = [F.shiftrightunsigned((counts[f] + lift).bitwiseAND(top), width - 1 - i) for i, f in enumerate(fields)]
-        return reduce(lambda a, b: a.bitwiseOR(b), bits).bitwiseAND(F.lit((1 << HALF_BITS) - 1))
+def _majority(name: str, n: Column) -> Column:
+    """The bits that more than half of ``n`` hashes have set, from their counts."""
+    lift = (F.lit((1 << (LANE - 1)) - 1) - F.floor(n / 2)) * F.lit(LANES)
+    top = F.lit(LANES << (LANE - 1))
+    bits = [F.shiftrightunsigned((F.col(f"{name}{i}") + lift).bitwiseAND(top), LANE - 1 - i) for i in range(LANE)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
-    return F.aggregate(hashes, start, add, decide)
 
-
-def simhash(words: Column, seed: int) -> Column:
-    """62 bits of a line's SimHash, which few changed words change little."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w, F.lit(seed)))
-    return F.when(F.size(words) < 256, _majority(hashes, 9)).otherwise(_majority(hashes, 31))
+def line_hashes(lines: DataFrame) -> DataFrame:
+    """The SimHash of each class of words of lines (doc_id, line_no, line, words), as two 63-bit halves."""
+    classes = F.ceil(F.size("words") / CLASS_WORDS).alias("classes")
+    words = lines.select("doc_id", "line_no", "line", classes, F.explode("words").alias("word"))
+    words = words.withColumn("class", F.pmod(F.hash("word"), F.col("classes")))
+    counts = words.groupBy("doc_id", "line_no", "line", "classes", "class").agg(
+        F.count("*").alias("n"), *_counts(F.xxhash64("word", F.lit(1)), "low"), *_counts(F.xxhash64("word", F.lit(2)), "high")
+    )
+    halves = (_majority(name, F.col("n")).alias(name) for name in ("low", "high"))
+    return counts.select("doc_id", "line_no", "line", "classes", "class", *halves)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -72,27 +73,29 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     without a doc_id keep their lines.
     """
     words = F.split("normal", " ")
-    lines = _lines(docs).withColumn("words", words).where(F.size("words") >= min_words)
-    lines = materialize(
-        lines.select("doc_id", "line_no", F.xxhash64("normal").alias("line"), simhash(F.col("words"), 1).alias("low"), simhash(F.col("words"), 2).alias("high")),
-        "line-hashes",
-    )
-    half = HALF_BITS // 2
-    blocks = [part for side in ("low", "high") for part in (F.shiftrightunsigned(side, half), F.col(side).bitwiseAND(F.lit((1 << half) - 1)))]
-    keys = F.array(*(F.lit(i << half).bitwiseOR(block) for i, block in enumerate(blocks)))
-    members = lines.select(F.explode(keys).alias("key"), F.col("line").alias("id"))
+    long_enough = _lines(docs).withColumn("words", words).where(F.size("words") >= min_words)
+    hashes = line_hashes(long_enough.select("doc_id", "line_no", F.xxhash64("normal").alias("line"), F.array_distinct("words").alias("words")))
+    hashes = materialize(hashes, "line-hashes")
+    lines = hashes.select("doc_id", "line_no", "line").distinct()
+    blocks = [part for half in ("low", "high") for part in (F.shiftrightunsigned(half, 31), F.col(half).bitwiseAND(F.lit((1 << 31) - 1)))]
+    keys = F.array(*(F.xxhash64("classes", "class", F.lit(i), block) for i, block in enumerate(blocks)))
+    members = hashes.select(F.explode(keys).alias("key"), F.col("line").alias("id"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        places = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+        places = hashes.join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
         places = materialize(places.select("line", "at.doc_id", "at.line_no"), "lines-to-compare")
         texts = _lines(matching(docs.select("doc_id", "text"), places.select("doc_id").distinct(), "doc_id"))
         texts = materialize(texts.join(places, ["doc_id", "line_no"]).select("line", "normal").dropDuplicates(["line"]), "compared-lines")
         both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-        most = F.floor(F.greatest(F.char_length("one"), F.char_length("other")) * (1 - similarity)).cast("int")
-        return both.where(F.expr("abs(char_length(one) - char_length(other))") <= most).where(
-            F.call_function("levenshtein", F.col("one"), F.col("other"), most) >= 0
-        ).select("a", "b")
+        longest = F.greatest(F.char_length("one"), F.char_length("other"))
+
+        def within(share: float) -> Column:
+            return F.call_function("levenshtein", F.col("one"), F.col("other"), F.floor(longest * share).cast("int")) >= 0
+
+        lengths = F.abs(F.char_length("one") - F.char_length("other")) <= longest * (1 - similarity)
+        # most pairs differ little, which a narrow band of the distance table shows at once
+        return both.where(lengths).where(F.when(within((1 - similarity) / 16), True).otherwise(within(1 - similarity))).select("a", "b")
 
     groups = connected_components(links_in_groups(members, verify)).withColumnRenamed("id", "line")
     grouped = lines.select("doc_id", "line_no", "line").join(groups, "line", "left")
