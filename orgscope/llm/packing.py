@@ -80,6 +80,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of texts laid end to end, and the index of its text."""
+    hashes, text = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, last in slices(offsets, 1 << 19):
+        own = offsets[first : last + 1]
+        part = data[own[0] : own[-1]]
+        starts, ends, owner = word_spans(part, own - own[0])
+        hashes.append(RollingHash(BYTE_VALUES[part]).spans(starts, ends))
+        text.append(owner + first)
+    return np.concatenate(hashes), np.concatenate(text)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column laid end to end, and where each text starts (and the last ends)."""
     if isinstance(column, pa.ChunkedArray):

@@ -24,10 +24,8 @@ class _Words:
     """The words of a batch as numbers, with rolling hashes over them."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.starts, self.ends, self.text = packing.word_spans(data, offsets)
-        self.hashes = packing.RollingHash(
-            packing.RollingHash(packing.BYTE_VALUES[data]).spans(self.starts, self.ends)
-        )
+        hashes, self.text = packing.word_hashes(data, offsets)
+        self.hashes = packing.RollingHash(hashes)
         self.first = np.searchsorted(self.text, np.arange(len(offsets)))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -55,9 +55,8 @@ def subset_boundary() -> int:
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle of a batch of texts, and where each text's begin."""
-    data = _CAPITALS[data]
-    starts, ends, text = packing.word_spans(data, offsets)
-    words = packing.RollingHash(packing.RollingHash(packing.BYTE_VALUES[data]).spans(starts, ends))
+    hashes, text = packing.word_hashes(_CAPITALS[data], offsets)
+    words = packing.RollingHash(hashes)
     first = np.searchsorted(text, np.arange(len(offsets)))
     counts = np.diff(first)
     sizes = np.where(counts == 0, 0, np.maximum(counts - SHINGLE_WORDS + 1, 1))
