@@ -39,9 +39,11 @@ def parse_timestamp(text: Column | str) -> Column:
 
     Accepts '2024-02-09 22:10:46+00:00', '2024-02-09T22:10:46Z' and text with no
     offset (read in the session zone, UTC). 'None', '' and anything unparsable give
-    null instead of failing under ANSI mode.
+    null instead of failing under ANSI mode, as does text without a date, which Spark
+    would otherwise take for a time of the current day.
     """
-    return F.try_to_timestamp(_col(text))
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(c))
 
 
 def format_timestamp(ts: Column | str) -> Column:
@@ -77,14 +79,16 @@ def topics_text(topics: Column | str) -> Column:
 
 
 def topics_from_text(text: Column | str) -> Column:
-    """Parse catalog topic text back into an array (JSON with single quotes)."""
-    return F.from_json(_col(text), "array<string>", {"allowSingleQuotes": "true"})
+    """Parse catalog topic text back into an array, taking every character between the quotes as it is."""
+    c = _col(text)
+    topics = F.split(F.substring(c, F.lit(3), F.length(c) - 4), "', '")
+    return F.when(c == "[]", F.array().cast("array<string>")).when(c.startswith("['") & c.endswith("']"), topics)
 
 
 def is_json_array(body: Column | str) -> Column:
     """True when the text is a complete JSON array; false for null, objects or cut-off text."""
     c = _col(body)
-    return F.json_array_length(c).isNotNull() & F.rtrim(c).endswith("]")
+    return F.json_array_length(c).isNotNull() & F.rtrim(c, F.lit(" \t\r\n")).endswith("]")
 
 
 def homepage_host(homepage: Column | str) -> Column:

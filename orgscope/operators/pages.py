@@ -112,7 +112,7 @@ def listing_stops(judged: DataFrame) -> DataFrame:
 
     ``stop`` is the smallest page that is bad or missing below the last landed
     page (page 1 included); null when every landed page is usable. ``stop_reason``
-    is the page's reason, or 'gap' for a missing page; ``stop_status`` is the
+    is the page's reason, or 'gap' for a missing page or one numbered below 1; ``stop_status`` is the
     page's status, null for a missing page.
 
     Works on a projection without bodies. A page p with no page p+1 while a later
@@ -129,7 +129,7 @@ def listing_stops(judged: DataFrame) -> DataFrame:
     joined = flagged.groupBy(*LISTING).agg(
         F.min("page").alias("min_page"),
         F.max("page").alias("max_page"),
-        F.min(F.when(bad, F.struct("page", "reason", "status"))).alias("first_bad"),
+        F.min(F.when(bad, F.struct("page", F.when(F.col("page") < 1, "gap").otherwise(F.col("reason")).alias("reason"), "status"))).alias("first_bad"),
         F.min(F.when(lacks_next, F.col("page"))).alias("last_before_gap"),
     )
     gap_page = (

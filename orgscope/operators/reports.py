@@ -370,9 +370,10 @@ def approx_active_accounts_by_month(repos: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def approx_distinct_repos_per_org(repos: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per org: a HyperLogLog++ estimate of distinct full names."""
-    return repos.groupBy("org").agg(F.approx_count_distinct("full_name", rsd).alias("repos_estimate"))
+def approx_distinct_repos_per_org(repos: DataFrame, lg_registers: int = 16) -> DataFrame:
+    """Per org: an estimate of distinct full names from a HyperLogLog sketch, small for small accounts."""
+    sketch = F.hll_sketch_agg("full_name", lg_registers)
+    return repos.groupBy("org").agg(F.hll_sketch_estimate(sketch).alias("repos_estimate"))
 
 
 def approx_star_quantiles_by_type(repos: DataFrame, types: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -30,9 +30,10 @@ from orgscope.operators.pages import (
     LISTING,
     failed_listings,
     flatten_pages,
-    judge_pages,
     kept_pages,
     normalize_repos,
+    page_signatures,
+    verdicts,
 )
 from orgscope.operators.registry import registry_handles, require_valid_registry
 from orgscope.operators.snapshot import parse_snapshot, plan_refresh, snapshot_text
@@ -167,9 +168,9 @@ def fresh_rows(pages: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame
     written once to the shared folder, so the failure check and the store write
     use the same verdicts; bodies are shuffled once, when kept pages are read.
     """
-    wanted = pages.join(found.select(*LISTING), LISTING, "left_semi")
-    judged = materialize(judge_pages(wanted), "page-verdicts")
-    records = flatten_pages(kept_pages(wanted, judged))
+    wanted = page_signatures(pages).join(found.select(*LISTING), LISTING, "left_semi")
+    judged = materialize(verdicts(wanted), "page-verdicts")
+    records = flatten_pages(kept_pages(pages, judged))
     failed = failed_listings(judged)
     missing = found.select(*LISTING).join(judged.select(*LISTING).distinct(), LISTING, "left_anti")
     problems = failed.select(*LISTING, "failed_page", "status").unionByName(
@@ -184,7 +185,6 @@ def build_catalog(
     store_path: str,
     force: bool = False,
     stored_at: str | None = None,
-    limit_fetch: DataFrame | None = None,
 ) -> BuildResult:
     """Run one catalog build, writing its snapshot store layer at ``store_path``.
 
@@ -193,8 +193,6 @@ def build_catalog(
     missing or failed one; write a new store layer holding the fresh rows and a
     manifest entry for every fetched found account, even one with no rows. The
     returned store is the input snapshots with that layer on top.
-    ``limit_fetch`` keeps only some of the fetched accounts, as a run stopped
-    part way would.
     """
     shared_dir(spark)
     require_valid_registry(inputs.registry)
@@ -203,8 +201,6 @@ def build_catalog(
     resolved = materialize(resolve_accounts(to_fetch, inputs.lookups), "resolved-accounts")
     _check(resolved.where(F.col("kind") == "error"), "accounts whose lookups failed")
     found = resolved.where(F.col("kind").isin(*FOUND_KINDS))
-    if limit_fetch is not None:
-        found = found.join(limit_fetch.select("handle"), "handle", "left_semi")
     fresh, problems = fresh_rows(inputs.pages, found)
     _check(problems, "listings missing or cut short by a failed page")
 

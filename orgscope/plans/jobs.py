@@ -109,8 +109,10 @@ def find_duplicate_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of registry rows breaking the two handle rules (the build stops on any)."""
-    return reg.registry_violations(_t(spark, tables_dir, "account_registry"))
+    """Counts of registry rows breaking the two handle rules; fails if there are any."""
+    registry = _t(spark, tables_dir, "account_registry")
+    reg.require_valid_registry(registry)
+    return reg.registry_violations(registry)
 
 
 def screen_registry_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:

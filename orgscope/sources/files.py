@@ -93,9 +93,10 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 
 
 def read_text_csv(spark: SparkSession, path: str, header: list[str], names: list[str] | None = None) -> DataFrame:
-    """Read a CSV whose header must equal ``header``, every field as text."""
+    """Read a CSV whose header must equal ``header``, every field as text, rows in the order of the files."""
     df = spark.read.schema(_text_schema(header)).options(**READ_CSV).csv(path)
-    return df.toDF(*(names or header))
+    placed = df.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    return placed.orderBy("_file", "_row").drop("_file", "_row").toDF(*(names or header))
 
 
 def write_prefix_report_csv(report: DataFrame, path: str) -> None:

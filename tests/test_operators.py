@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgscope.functions import derive_handle, homepage_host, parse_timestamp, topics_from_text, topics_text
+from orgscope.functions.columns import is_json_array
 from orgscope.operators import catalog as cat
 from orgscope.operators import lookups as lk
 from orgscope.operators import pages as pg
@@ -360,3 +361,21 @@ def test_url_variants_name_each_issue(spark):
         None: (None, ["missing"]),
         "https://h.example/MiXed": ("https://h.example/mixed", ["handle_case"]),
     }
+
+
+def test_text_round_trips_and_time_only_text(spark):
+    topics = [["don't", "a"], ["a\\b"], [], None]
+    rows = spark.createDataFrame([(t,) for t in topics], "topics array<string>")
+    back = rows.select(topics_from_text(topics_text("topics")).alias("t")).collect()
+    assert [r["t"] for r in back] == topics
+    times = spark.createDataFrame([("12:30",), ("2024-02-09 22:10:46+00:00",)], "t string")
+    assert [r[0] is None for r in times.select(parse_timestamp("t")).collect()] == [True, False]
+    bodies = spark.createDataFrame([("[]\n",), ("[1",), ("[1]\t\r\n",)], "b string")
+    assert [r[0] for r in bodies.select(is_json_array("b")).collect()] == [True, False, True]
+
+
+def test_page_numbered_below_one_fails_its_listing(spark):
+    when = "2026-11-02 00:00:00"
+    rows = spark.createDataFrame([("a", "org", p, 200, when, "[]") for p in (0, 1)], "handle string, kind string, page int, status int, fetched_at string, body string")
+    judged = pg.judge_pages(rows.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")))
+    assert [(r["handle"], r["failed_page"]) for r in pg.failed_listings(judged).collect()] == [("a", 0)]

@@ -18,7 +18,7 @@ JOBS_WITH_SQL = sorted(
 )
 
 # Jobs that validate the registry first; they must stop on a registry with duplicate handles.
-VALIDATING = {"build_catalog", "build_catalog_forced", "refresh_snapshot"}
+VALIDATING = {"validate_registry", "build_catalog", "build_catalog_forced", "refresh_snapshot"}
 
 
 @pytest.mark.parametrize("folder", os.environ.get("ORGSCOPE_TEST_FOLDERS", "sf0.01,odd").split(","))
