@@ -271,17 +271,15 @@ def failed_listings(judged: DataFrame) -> DataFrame:
 def dedupe_listing_records(records: DataFrame) -> DataFrame:
     """Record ids seen two or more times in a listing, with the pages they were on.
 
-    Pages are de-duplicated per id before they are gathered, so each array holds
-    distinct page numbers only.
+    Records are counted per page first, so bodies are parsed once and each array
+    holds distinct page numbers only.
     """
     with_id = records.where(F.col("id").isNotNull())
-    seen = with_id.groupBy("handle", "kind", "id").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= 2)
-    pages = (
-        with_id.select("handle", "kind", "id", "page").distinct()
-        .groupBy("handle", "kind", "id")
-        .agg(F.sort_array(F.collect_list("page")).alias("pages"))
+    per_page = with_id.groupBy("handle", "kind", "id", "page").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_page.groupBy("handle", "kind", "id").agg(
+        F.sum("n").alias("seen"), F.sort_array(F.collect_list("page")).alias("pages")
     )
-    return seen.join(pages, ["handle", "kind", "id"]).select("handle", "kind", "id", "seen", "pages")
+    return per_id.where(F.col("seen") >= 2)
 
 
 def pages_landing_summary(pages: DataFrame) -> DataFrame:

@@ -187,36 +187,43 @@ __all__ = [
 def url_variants(registry: DataFrame) -> DataFrame:
     """Registry rows whose URL is not written canonically, with the canonical URL and the issues.
 
-    The canonical form is ``https://<host>/<handle>``: lower-case host without
-    ``www.``, and the derived handle. Issues, in this order: 'missing' (null URL),
-    'outer_space', 'no_scheme', 'http', 'www', 'host_case', 'handle_case',
-    'trailing_slash', 'query'. Rows with no issue are not listed.
+    The canonical form is ``https://<host>/<account>``: lower-case host without
+    ``www.``, and the last part of the path in lower case, without a query string.
+    It is null where the URL names no host or no account. Issues, in this order:
+    'missing' (null URL), 'outer_space', 'no_scheme', 'http', 'other_scheme', 'www',
+    'host_case', 'handle_case', 'trailing_slash', 'query', 'extra_path' (parts before
+    the account) and 'no_account'. Rows with no issue are not listed.
     """
     url = F.col("url")
     text = F.regexp_replace(url, HANDLE_STRIP, "")
     has_scheme = F.instr(text, "://") > 0
     scheme = F.when(has_scheme, F.lower(F.substring_index(text, "://", 1)))
     rest = F.when(has_scheme, F.substr(text, F.instr(text, "://") + F.lit(3))).otherwise(text)
-    host = F.substring_index(rest, "/", 1)
-    last = F.substring_index(text, "/", -1)
+    address = F.regexp_replace(rest, r"[?#][\s\S]*$", "")
+    host = F.substring_index(address, "/", 1)
+    path = F.filter(F.split(F.substr(address, F.length(host) + F.lit(1)), "/"), lambda part: part != "")
+    account = F.try_element_at(path, F.lit(-1))
     checks = [
         ("missing", url.isNull()),
         ("outer_space", url != text),
         ("no_scheme", ~has_scheme),
         ("http", scheme == "http"),
+        ("other_scheme", ~scheme.isin("http", "https")),
         ("www", F.lower(host).startswith("www.")),
         ("host_case", host != F.lower(host)),
-        ("handle_case", last != F.lower(last)),
-        ("trailing_slash", text.endswith("/")),
-        ("query", F.instr(last, "?") > 0),
+        ("handle_case", account != F.lower(account)),
+        ("trailing_slash", address.endswith("/")),
+        ("query", address != rest),
+        ("extra_path", F.size(path) > 1),
+        ("no_account", url.isNotNull() & account.isNull()),
     ]
     issues = F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
         lambda i: i.isNotNull(),
     )
     canonical = F.when(
-        url.isNotNull(),
-        F.concat(F.lit("https://"), F.regexp_replace(F.lower(host), r"^www\.", ""), F.lit("/"), derive_handle(url)),
+        host != "",
+        F.concat(F.lit("https://"), F.regexp_replace(F.lower(host), r"^www\.", ""), F.lit("/"), F.lower(account)),
     )
     return (
         registry.select("organization", "url", derive_handle(url).alias("handle"),

@@ -580,22 +580,30 @@ p AS (
          CASE WHEN strpos(t, '://') > 0 THEN lower(split_part(t, '://', 1)) END AS scheme,
          CASE WHEN strpos(t, '://') > 0 THEN substr(t, strpos(t, '://') + 3) ELSE t END AS rest
   FROM u),
+a AS (
+  SELECT *, regexp_replace(rest, '(?s)[?#].*$', '') AS address FROM p),
+s AS (
+  SELECT *, split_part(address, '/', 1) AS host,
+         list_filter(string_split(address, '/')[2:], lambda x: x <> '') AS path FROM a),
 q AS (
-  SELECT *, split_part(rest, '/', 1) AS host, regexp_extract(t, '[^/]*$') AS last FROM p),
+  SELECT *, path[len(path)] AS account FROM s),
 r AS (
   SELECT organization, url, {_handle('url')} AS handle,
-         CASE WHEN url IS NOT NULL THEN 'https://' || regexp_replace(lower(host), '^www[.]', '') || '/' || {_handle('url')} END
+         CASE WHEN host <> '' THEN 'https://' || regexp_replace(lower(host), '^www[.]', '') || '/' || lower(account) END
            AS canonical_url,
          list_filter([
            CASE WHEN url IS NULL THEN 'missing' END,
            CASE WHEN url <> t THEN 'outer_space' END,
            CASE WHEN NOT has_scheme THEN 'no_scheme' END,
            CASE WHEN scheme = 'http' THEN 'http' END,
+           CASE WHEN scheme NOT IN ('http', 'https') THEN 'other_scheme' END,
            CASE WHEN starts_with(lower(host), 'www.') THEN 'www' END,
            CASE WHEN host <> lower(host) THEN 'host_case' END,
-           CASE WHEN last <> lower(last) THEN 'handle_case' END,
-           CASE WHEN ends_with(t, '/') THEN 'trailing_slash' END,
-           CASE WHEN strpos(last, '?') > 0 THEN 'query' END], lambda x: x IS NOT NULL) AS issues
+           CASE WHEN account <> lower(account) THEN 'handle_case' END,
+           CASE WHEN ends_with(address, '/') THEN 'trailing_slash' END,
+           CASE WHEN address <> rest THEN 'query' END,
+           CASE WHEN len(path) > 1 THEN 'extra_path' END,
+           CASE WHEN url IS NOT NULL AND account IS NULL THEN 'no_account' END], lambda x: x IS NOT NULL) AS issues
   FROM q)
 SELECT * FROM r WHERE len(issues) > 0"""
 

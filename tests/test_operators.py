@@ -351,15 +351,19 @@ def test_quality_checks_always_six_rules(spark):
 
 
 def test_url_variants_name_each_issue(spark):
-    # The handle is the text after the last '/', so a trailing slash leaves no handle to check for case.
     urls = ["https://h.example/acct", "http://www.H.example/Acct/", " h.example/acct?tab=r", None,
-            "https://h.example/ok-one", "https://h.example/MiXed"]
+            "https://h.example/ok-one", "https://h.example/MiXed", "bare-name", "https://h.example",
+            "https://h.example/orgs/acct", "ftp://h.example/acct"]
     got = {r["url"]: (r["canonical_url"], r["issues"]) for r in reg.url_variants(registry_of(spark, urls)).collect()}
     assert got == {
-        "http://www.H.example/Acct/": ("https://h.example/", ["http", "www", "host_case", "trailing_slash"]),
-        " h.example/acct?tab=r": ("https://h.example/acct?tab=r", ["outer_space", "no_scheme", "query"]),
+        "http://www.H.example/Acct/": ("https://h.example/acct", ["http", "www", "host_case", "handle_case", "trailing_slash"]),
+        " h.example/acct?tab=r": ("https://h.example/acct", ["outer_space", "no_scheme", "query"]),
         None: (None, ["missing"]),
         "https://h.example/MiXed": ("https://h.example/mixed", ["handle_case"]),
+        "bare-name": (None, ["no_scheme", "no_account"]),
+        "https://h.example": (None, ["no_account"]),
+        "https://h.example/orgs/acct": ("https://h.example/acct", ["extra_path"]),
+        "ftp://h.example/acct": ("https://h.example/acct", ["other_scheme"]),
     }
 
 
