@@ -44,13 +44,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def links_in_groups(
-    members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Callable[[str, str], Column] | None = None
+    members: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    possible: Callable[[str, str], Column] | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Enough verified links (a, b) to connect all ids that links within groups connect.
 
     ``members`` has ``key`` and ``id``; two ids that may be linked share a key. ``verify`` keeps
     the true links of a set of pairs. ``possible`` may rule pairs out from other columns of
-    members, given the prefixes ``x.`` and ``y.``. Each group is first compared with its smallest
+    members and from ``details``, one row per id, given the prefixes ``x.`` and ``y.``. Each group is first compared with its smallest
     and largest id only, which connects groups of copies without forming their pairs. Only ids of
     a group that are still in different components are then compared with each other.
     """
@@ -65,6 +68,8 @@ def links_in_groups(
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     rest = materialize(labelled.join(mixed.select("key"), "key", "left_semi"), "open-groups")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label"))
+    if details is not None:
+        rest = rest.join(details, "id")
     if possible is not None:
         apart &= possible("x.", "y.")
     pairs = rest.alias("x").join(rest.alias("y"), apart)

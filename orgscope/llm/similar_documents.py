@@ -10,12 +10,14 @@ meet are compared in full. The boundary is the largest size at which subsets cos
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgscope.llm import packing
@@ -90,6 +92,11 @@ def _sketches(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
 
 
+def _sketch_distance(one: Column, other: Column) -> Column:
+    """In how many bits two sketches differ."""
+    return reduce(add, (F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)))
+
+
 def _frequency_levels(packed: DataFrame) -> np.ndarray:
     """How common shingles are, in 64 steps, from counters of fixed number over all documents.
 
@@ -105,12 +112,12 @@ def _frequency_levels(packed: DataFrame) -> np.ndarray:
         blocks = [packing.pack_plain(x) for x in np.split(totals, 64)]
         yield pa.record_batch([pa.array(range(64), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
 
-    def add(table: pa.Table) -> pa.Table:
+    def add_up(table: pa.Table) -> pa.Table:
         total = sum(packing.unpack_plain(b, np.int64) for b in table["counts"].to_pylist())
         return pa.table([table["block"].slice(0, 1), pa.array([packing.pack_plain(total)], pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
-    rows = packed.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
+    rows = packed.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).collect()
     if not rows:
         return np.zeros(1 << COUNTER_BITS, np.uint64)
     totals = np.concatenate([packing.unpack_plain(r["counts"], np.int64) for r in sorted(rows)])
@@ -148,21 +155,24 @@ def _enter(packed: DataFrame, levels, light: int) -> DataFrame:
             sets = _sets(data, offsets, levels.value)
             keys, text = list_keys(sets)
             shared = packing.contains(packing.reply_keys(table, "shared"), keys)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            remaining = sizes[text] - (np.arange(len(text)) - np.searchsorted(text, text))
             keys, edges = keys[shared].view(np.int64), np.r_[0, np.cumsum(np.bincount(text[shared], minlength=len(sets)))]
             subsets = [_subset_keys(s, light) if len(s) <= 4 * light // 3 else [] for s in sets]
             columns = [
                 pa.array(ids, mask=ids == packing.NO_ID),
-                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(sizes),
                 pa.array(_identities(sets)),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys)),
+                pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(remaining[shared], pa.int32())),
                 pa.array([np.array(k, np.uint64).view(np.int64) for k in subsets], pa.list_(pa.int64())),
                 _sketches(sets),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "subsets", "sketch"])
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "remaining", "subsets", "sketch"])
 
     replies = packing.shared_windows(packed.mapInArrow(send, packing.WINDOW_ROWS))
     return packing.with_replies(packed, replies).mapInArrow(
-        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, subsets array<long>, sketch array<long>"
+        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, remaining array<int>, subsets array<long>, sketch array<long>"
     )
 
 
@@ -206,7 +216,7 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         known = nodes.select("set_id", "size", "sketch")
         fit = pairs.join(known.toDF("a", "n", "s"), "a").join(known.toDF("b", "m", "t"), "b")
-        apart = F.aggregate(F.zip_with("s", "t", lambda s, t: F.bit_count(s.bitwiseXOR(t))), F.lit(0), lambda x, y: x + y)
+        apart = _sketch_distance(F.col("s"), F.col("t"))
         fit = fit.where("4 * least(n, m) >= 3 * greatest(n, m)").where(7 * apart <= F.col("n") + F.col("m"))
         fit = materialize(fit.select("a", "b"), "pairs-to-compare")
         wanted = fit.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -215,9 +225,16 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
         both = fit.join(elements.toDF("a", "one"), "a").join(elements.toDF("b", "other"), "b")
         return both.where(similar("one", "other")).select("a", "b")
 
-    lists = sets.select(F.explode("lists").alias("key"), F.col("set_id").alias("id"), F.col("n_shingles").alias("size"))
-    fits = lambda x, y: 4 * F.least(f"{x}size", f"{y}size") >= 3 * F.greatest(f"{x}size", f"{y}size")
-    large = links_in_groups(lists, verify, fits)
+    entries = sets.select("set_id", "n_shingles", F.explode(F.arrays_zip("lists", "remaining")).alias("entry"))
+    lists = entries.select(F.col("entry.lists").alias("key"), F.col("set_id").alias("id"), F.col("n_shingles").alias("size"), "entry.remaining")
+
+    def fits(x: str, y: str) -> Column:
+        """Whether two sets that first meet in this list can share enough from there on, and their sketches allow it."""
+        sizes = F.col(f"{x}size") + F.col(f"{y}size")
+        later = 7 * F.least(f"{x}remaining", f"{y}remaining") >= 3 * sizes
+        return later & (7 * _sketch_distance(F.col(f"{x}sketch"), F.col(f"{y}sketch")) <= sizes)
+
+    large = links_in_groups(lists, verify, fits, nodes.select(F.col("set_id").alias("id"), "sketch"))
     small = sets.select(F.explode("subsets").alias("key"), "set_id").distinct()
     least = small.groupBy("key").agg(F.min("set_id").alias("b"))
     proven = small.join(least, "key").select(F.col("set_id").alias("a"), "b").where("a <> b")
