@@ -28,7 +28,8 @@ LANE, LANES = 9, sum(1 << i for i in range(0, 63, 9))
 
 def normal_line(line: Column) -> Column:
     """Lower-case letters and digits, with one space for everything between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    # a-z and 0-9 are letters and digits already, but are told much faster by themselves
+    return F.trim(F.regexp_replace(F.lower(line), r"[^a-z0-9\p{L}\p{N}]+", " "))
 
 
 def _counts(word_hash: Column, name: str) -> list[Column]:
@@ -45,17 +46,29 @@ def _majority(name: str, n: Column) -> Column:
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """The SimHash of each class of words of lines (doc_id, line_no, line, words), as two 63-bit halves."""
+    """The SimHash of each class of words of lines (doc_id, line_no, line, words), as two 63-bit halves.
+
+    Lines without words, or with null for them, have none.
+    """
     classes = F.ceil(F.size("words") / CLASS_WORDS).alias("classes")
-    words = lines.select("doc_id", "line_no", "line", classes, F.explode("words").alias("word"))
-    words = words.withColumn("class", F.pmod(F.hash("word"), F.col("classes")))
-    counts = words.groupBy("doc_id", "line_no", "line", "classes", "class").agg(
-        F.count("*").alias("n"), *_counts(F.xxhash64("word", F.lit(1)), "low"), *_counts(F.xxhash64("word", F.lit(2)), "high")
+    # exploding a plain column would filter by its size first, and so make the words of every line twice
+    word = F.explode(F.coalesce("words", F.array().cast("array<string>"))).alias("word")
+    words = lines.select("doc_id", "line_no", "line", classes, word)
+    hashes = [F.xxhash64("word", F.lit(i)).alias(name) for i, name in enumerate(("one", "other"), 1)]
+    hashed = words.select("doc_id", "line_no", "line", "classes", F.pmod(F.hash("word"), F.col("classes")).alias("class"), *hashes)
+    counts = hashed.groupBy("doc_id", "line_no", "line", "classes", "class").agg(
+        F.count("*").alias("n"), *_counts(F.col("one"), "low"), *_counts(F.col("other"), "high")
     )
     halves = (_majority(name, F.col("n")).alias(name) for name in ("low", "high"))
     return counts.select("doc_id", "line_no", "line", "classes", "class", *halves)
 
 
+def _replaced_characters(one: Column, other: Column) -> Column:
+    """An upper bound of the edit distance of two lists of equally many words; null for other lists."""
+    edits = F.zip_with(one, other, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.char_length(x), F.char_length(y))))
+    return F.when(F.size(one) == F.size(other), F.aggregate(edits, F.lit(0), lambda total, n: total + n))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with its document, number and normal form."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -72,9 +85,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     A null text has no lines and stays null. Rows that share a doc_id are one document, and rows
     without a doc_id keep their lines.
     """
-    words = F.split("normal", " ")
-    long_enough = _lines(docs).withColumn("words", words).where(F.size("words") >= min_words)
-    hashes = line_hashes(long_enough.select("doc_id", "line_no", F.xxhash64("normal").alias("line"), F.array_distinct("words").alias("words")))
+    split = _lines(docs).select("doc_id", "line_no", F.split("normal", " ").alias("words"))
+    long_enough = F.when(F.size("words") >= min_words, F.array_distinct("words"))
+    hashes = line_hashes(split.select("doc_id", "line_no", F.xxhash64("words").alias("line"), long_enough.alias("words")))
     hashes = materialize(hashes, "line-hashes")
     lines = hashes.select("doc_id", "line_no", "line").distinct()
     blocks = [part for half in ("low", "high") for part in (F.shiftrightunsigned(half, 31), F.col(half).bitwiseAND(F.lit((1 << 31) - 1)))]
@@ -94,8 +107,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
             return F.call_function("levenshtein", F.col("one"), F.col("other"), F.floor(longest * share).cast("int")) >= 0
 
         lengths = F.abs(F.char_length("one") - F.char_length("other")) <= longest * (1 - similarity)
-        # most pairs differ little, which a narrow band of the distance table shows at once
-        return both.where(lengths).where(F.when(within((1 - similarity) / 16), True).otherwise(within(1 - similarity))).select("a", "b")
+        # replaced words bound the distance at once; else most pairs differ little, which a narrow band of the distance table shows
+        replaced = _replaced_characters(F.split("one", " "), F.split("other", " ")) <= F.floor(longest * (1 - similarity))
+        near = F.when(replaced, True).when(within((1 - similarity) / 16), True).when(within((1 - similarity) / 4), True)
+        return both.where(lengths).where(near.otherwise(within(1 - similarity))).select("a", "b")
 
     groups = connected_components(links_in_groups(members, verify)).withColumnRenamed("id", "line")
     grouped = lines.select("doc_id", "line_no", "line").join(groups, "line", "left")
