@@ -4,8 +4,11 @@ Lines are compared without case, punctuation and spacing. Each gets a 126-bit Si
 its distinct words: every bit is the majority among the words' hashes. Two hashes that
 differ in at most three bits agree on one of four blocks, so lines that share a block are
 candidates, and an edit distance decides. Words of a long line are dealt into classes by a
-hash, with a SimHash each, and one shared block of one class makes a candidate. All of it
-is built-in column functions.
+hash, with a SimHash each, and one shared block of one class makes a candidate.
+
+One edited word changes too many bits of a short line's SimHash. So lines also meet if they
+are equal but for one word: short ones by their words without each one in turn, others by
+their first or last half. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from orgscope.session import materialize
 SIMILARITY = 0.75
 MIN_WORDS = 5
 CLASS_WORDS = 192
+#: Lines up to this size meet by all words but one, and lines from this size on by halves.
+FEW_WORDS = 16
 #: Counts of set bits stand side by side in 64-bit integers, so that one addition counts for seven bits.
 LANE, LANES = 9, sum(1 << i for i in range(0, 63, 9))
 
@@ -63,6 +68,25 @@ def line_hashes(lines: DataFrame) -> DataFrame:
     return counts.select("doc_id", "line_no", "line", "classes", "class", *halves)
 
 
+def edit_keys(words: Column) -> Column:
+    """Keys of which two lines share one if a single word was replaced, added or left out."""
+    n, none = F.size(words), F.array().cast("array<bigint>")
+    hashes = F.transform(F.array_distinct(words), lambda word: F.xxhash64(word))
+    zero = F.lit(0).cast("long")
+    # the hash of a set is the XOR of its words' hashes, so one more XOR takes a word out
+    without_one = F.aggregate(
+        hashes, zero, lambda x, y: x.bitwiseXOR(y), lambda whole: F.transform(F.concat(hashes, F.array(zero)), lambda x: x.bitwiseXOR(whole))
+    )
+    # an odd number of words is halved both ways, as a line with one word more or less has only one of them
+    halves = [F.floor(n / 2).cast("int"), F.ceil(n / 2).cast("int")]
+    first = [F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), half)) for half in halves]
+    last = [F.xxhash64(F.lit("last"), F.slice(words, n - half + 1, half)) for half in halves]
+    return F.concat(
+        F.when(n <= FEW_WORDS, F.array_remove(without_one, zero)).otherwise(none),
+        F.when(n >= FEW_WORDS, F.array_distinct(F.array(*first, *last))).otherwise(none),
+    )
+
+
 def _replaced_characters(one: Column, other: Column) -> Column:
     """An upper bound of the edit distance of two lists of equally many words; null for other lists."""
     edits = F.zip_with(one, other, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.char_length(x), F.char_length(y))))
@@ -81,7 +105,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     Reads ``doc_id`` and ``text``. Returns one row per input row with ``doc`` (all its columns),
     n_lines, n_removed and kept_text. Earlier means a smaller doc_id, then a smaller line number.
     Lines of fewer than ``min_words`` words always stay. Lines whose edit distance is at most
-    ``1 - similarity`` of the longer one's length are linked, if their SimHashes share a block.
+    ``1 - similarity`` of the longer one's length are linked, if their SimHashes share a block or
+    they differ in one word or in one half.
     A null text has no lines and stays null. Rows that share a doc_id are one document, and rows
     without a doc_id keep their lines.
     """
@@ -89,14 +114,16 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     long_enough = F.when(F.size("words") >= min_words, F.array_distinct("words"))
     hashes = line_hashes(split.select("doc_id", "line_no", F.xxhash64("words").alias("line"), long_enough.alias("words")))
     hashes = materialize(hashes, "line-hashes")
-    lines = hashes.select("doc_id", "line_no", "line").distinct()
+    compared = split.where(F.size("words") >= min_words)
+    lines = materialize(compared.select("doc_id", "line_no", F.xxhash64("words").alias("line"), edit_keys(F.col("words")).alias("keys")), "line-keys")
     blocks = [part for half in ("low", "high") for part in (F.shiftrightunsigned(half, 31), F.col(half).bitwiseAND(F.lit((1 << 31) - 1)))]
     keys = F.array(*(F.xxhash64("classes", "class", F.lit(i), block) for i, block in enumerate(blocks)))
     members = hashes.select(F.explode(keys).alias("key"), F.col("line").alias("id"))
+    members = members.unionByName(lines.select(F.explode("keys").alias("key"), F.col("line").alias("id")))
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        places = hashes.join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+        places = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
         places = materialize(places.select("line", "at.doc_id", "at.line_no"), "lines-to-compare")
         texts = _lines(matching(docs.select("doc_id", "text"), places.select("doc_id").distinct(), "doc_id"))
         texts = materialize(texts.join(places, ["doc_id", "line_no"]).select("line", "normal").dropDuplicates(["line"]), "compared-lines")

@@ -83,6 +83,22 @@ def test_lines_keep_one_of_each_group(spark):
     assert got == {1: (2, 0, rows[1][1]), 2: (2, 1, "short line"), 3: (1, 0, long), 4: (1, 1, ""), 5: (0, 0, None), 6: (1, 0, "")}
 
 
+def test_lines_with_one_edited_word_are_repeats(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))  # made-up words
+    rows, edited = [], {}
+    for n in (5, 6, 8, 10, 15, 16, 17, 20, 25, 40):
+        for kind in ("replaced", "added", "left out") if n > 5 else ("replaced", "added"):
+            for _ in range(10):
+                line = [word() for _ in range(n)]
+                at = rng.randrange(n)
+                other = line[:at] + [word()] * (kind != "left out") + line[at + (kind != "added") :]
+                rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(other))]
+                edited[len(rows) - 1] = (n, kind)
+    out = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert {r["doc"]["doc_id"] for r in out} == set(edited)
+
+
 def test_nearest_codes_are_exact(spark):
     rng = random.Random(3)
     codes = [rng.getrandbits(63) for _ in range(150)]
