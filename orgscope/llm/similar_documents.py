@@ -2,7 +2,7 @@
 
 Small and large sets are matched in different ways. Two sets of given sizes are similar if
 and only if they share a subset of a fixed size, so small sets are entered under all such
-subsets, and meeting there is proof. Large sets have too many subsets; they are entered in
+subsets, and a set of the smaller size meeting one of the larger there is proof. Large sets have too many subsets; they are entered in
 the inverted lists of their rarest shingles, as many as guarantee a meeting, and sets that
 meet are compared in full. The boundary is the largest size at which subsets cost less.
 """
@@ -124,14 +124,17 @@ def _frequency_levels(packed: DataFrame) -> np.ndarray:
     return np.minimum(63, np.log2(1 + totals) * 2).astype(np.uint64)
 
 
-def _subset_keys(own: np.ndarray, light: int) -> list[int]:
-    """Keys under which a set meets every similar set, where the smaller of the two is a small one."""
-    n, keys = len(own), []
+def _subset_keys(own: np.ndarray, light: int) -> tuple[list[int], list[int]]:
+    """Keys under which a set meets every similar set, where the smaller of the two is a small one.
+
+    First those for partners of its own size or more, then those for smaller partners.
+    """
+    n, keys = len(own), ([], [])
     values = packing.mix(own)
     for m in partner_sizes(n):
         if 0 < min(n, m) <= light:
             sizes = np.uint64(min(n, m) << 32 | max(n, m))
-            keys += [int(values[list(c)].sum() ^ packing.mix(sizes[None])[0]) for c in combinations(range(n), least_overlap(n, m))]
+            keys[m < n].extend(int(values[list(c)].sum() ^ packing.mix(sizes[None])[0]) for c in combinations(range(n), least_overlap(n, m)))
     return keys
 
 
@@ -158,21 +161,21 @@ def _enter(packed: DataFrame, levels, light: int) -> DataFrame:
             sizes = np.array([len(s) for s in sets], np.int64)
             remaining = sizes[text] - (np.arange(len(text)) - np.searchsorted(text, text))
             keys, edges = keys[shared].view(np.int64), np.r_[0, np.cumsum(np.bincount(text[shared], minlength=len(sets)))]
-            subsets = [_subset_keys(s, light) if len(s) <= 4 * light // 3 else [] for s in sets]
+            subsets = [_subset_keys(s, light) if len(s) <= 4 * light // 3 else ([], []) for s in sets]
             columns = [
                 pa.array(ids, mask=ids == packing.NO_ID),
                 pa.array(sizes),
                 pa.array(_identities(sets)),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys)),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(remaining[shared], pa.int32())),
-                pa.array([np.array(k, np.uint64).view(np.int64) for k in subsets], pa.list_(pa.int64())),
+                *(pa.array([np.array(k[i], np.uint64).view(np.int64) for k in subsets], pa.list_(pa.int64())) for i in range(2)),
                 _sketches(sets),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "remaining", "subsets", "sketch"])
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "remaining", "as_smaller", "as_larger", "sketch"])
 
     replies = packing.shared_windows(packed.mapInArrow(send, packing.WINDOW_ROWS))
     return packing.with_replies(packed, replies).mapInArrow(
-        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, remaining array<int>, subsets array<long>, sketch array<long>"
+        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, remaining array<int>, as_smaller array<long>, as_larger array<long>, sketch array<long>"
     )
 
 
@@ -235,9 +238,10 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
         return later & (7 * _sketch_distance(F.col(f"{x}sketch"), F.col(f"{y}sketch")) <= sizes)
 
     large = links_in_groups(lists, verify, fits, nodes.select(F.col("set_id").alias("id"), "sketch"))
-    small = sets.select(F.explode("subsets").alias("key"), "set_id").distinct()
-    least = small.groupBy("key").agg(F.min("set_id").alias("b"))
-    proven = small.join(least, "key").select(F.col("set_id").alias("a"), "b").where("a <> b")
+    smaller, larger = (sets.select(F.explode(side).alias("key"), "set_id").distinct() for side in ("as_smaller", "as_larger"))
+    # two sets of the larger size may share the subset and still be too different, so all are linked to one of the smaller size
+    least = smaller.groupBy("key").agg(F.min("set_id").alias("b"))
+    proven = smaller.unionByName(larger).join(least, "key").select(F.col("set_id").alias("a"), "b").where("a <> b")
     groups = connected_components(large.unionByName(proven)).withColumnRenamed("id", "set_id")
     labelled = nodes.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"), "doc_id")
     named = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))

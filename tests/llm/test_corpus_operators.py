@@ -60,7 +60,7 @@ def test_repeated_bytes(docs, texts):
         assert (got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (len(gone), spans, kept)
 
 
-def test_similar_documents(docs, texts):
+def check_similar_documents(docs, texts):
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -75,6 +75,19 @@ def test_similar_documents(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_documents(docs, texts):
+    check_similar_documents(docs, texts)
+
+
+def test_similar_short_documents(spark):
+    texts = []
+    for n in range(5, 16):
+        words = [f"w{n}x{i}" for i in range(n)]
+        texts += [" ".join(words[:-1] + [end]) for end in ("one", "other")]  # differ at the end
+        texts += [" ".join(f"v{w}" for w in words[:k]) for k in (n, n - 1)]  # one is longer
+    check_similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_lines_keep_one_of_each_group(spark):
     long = " ".join(f"word{i}" for i in range(300))
     rows = [(2, "One two three, four five!\nshort line"), (1, "a\none TWO three four five"), (3, long), (4, long.replace("word7 ", "")), (5, None), (6, "")]
