@@ -54,10 +54,10 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 def fit_language(labelled: DataFrame, sample_rows: int = 50_000) -> LanguageModel:
     """Fit the model on ``text`` and ``lang``; rows where either is null teach nothing.
 
-    Only about ``sample_rows`` rows are used, chosen by a hash of their text; with fewer rows, all.
+    Only about ``sample_rows`` of the others are used, chosen by a hash of their text; with fewer, all.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
+    share = min(1.0, sample_rows / max(1, rows.count()))
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 

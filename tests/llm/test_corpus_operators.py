@@ -142,6 +142,15 @@ def test_language_of_held_out_texts(spark):
     assert {(got[i]["lang_pred"], got[i]["score"]) for i, _, _ in odd} == {("und", 0.0)}
 
 
+def test_unlabelled_texts_do_not_shrink_the_sample(spark):
+    labelled = [(f"{letters} {i}", lang) for i in range(20) for lang, letters in (("aa", "abcde"), ("bb", "vwxyz"))]
+    schema = "text string, lang string"
+    alone = language.fit_language(spark.createDataFrame(labelled, schema), sample_rows=40)
+    among = language.fit_language(spark.createDataFrame(labelled + [(f"text {i}", None) for i in range(4000)], schema), sample_rows=40)
+    assert among.languages == alone.languages == ["aa", "bb"]
+    assert (among.slots == alone.slots).all() and (among.priors == alone.priors).all()
+
+
 def test_tokens_equal_the_library(texts):
     from tokenizers import Tokenizer
 
