@@ -8,7 +8,8 @@ hash, with a SimHash each, and one shared block of one class makes a candidate.
 
 One edited word changes too many bits of a short line's SimHash. So lines also meet if they
 are equal but for one word: short ones by their words without each one in turn, others by
-their first or last half. All of it is built-in column functions.
+their first or last half. Lines too short to be compared so are repeats only if equal.
+Characters of scripts without spaces count as words. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from orgscope.llm.linking import connected_components, links_in_groups, matching
 from orgscope.session import materialize
 
 SIMILARITY = 0.75
-MIN_WORDS = 5
+MIN_WORDS, MIN_CHARACTERS = 5, 20
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 CLASS_WORDS = 192
 #: Lines up to this size meet by all words but one, and lines from this size on by halves.
 FEW_WORDS = 16
@@ -37,6 +39,12 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^a-z0-9\p{L}\p{N}]+", " "))
 
 
+def line_words(normal: Column) -> Column:
+    """The words of a normal line; a character of a script without spaces is one by itself."""
+    spread = F.split(F.trim(F.regexp_replace(normal, f"({UNSPACED})", " $1 ")), " +")
+    return F.when(F.octet_length(normal) > F.char_length(normal), spread).otherwise(F.split(normal, " "))
+
+
 def _counts(word_hash: Column, name: str) -> list[Column]:
     """How many of a group's hashes have each of 63 bits set, for at most 511 of them."""
     return [F.sum(F.shiftrightunsigned(word_hash, i).bitwiseAND(F.lit(LANES))).alias(f"{name}{i}") for i in range(LANE)]
@@ -99,23 +107,25 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", normal_line(F.col("line")).alias("normal"))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """Drop every line that belongs to the group of an earlier one.
 
     Reads ``doc_id`` and ``text``. Returns one row per input row with ``doc`` (all its columns),
     n_lines, n_removed and kept_text. Earlier means a smaller doc_id, then a smaller line number.
-    Lines of fewer than ``min_words`` words always stay. Lines whose edit distance is at most
-    ``1 - similarity`` of the longer one's length are linked, if their SimHashes share a block or
-    they differ in one word or in one half.
+    Lines without a letter or digit always stay. Equal lines are linked. So are lines whose edit
+    distance is at most ``1 - similarity`` of the longer one's length, if their SimHashes share a
+    block or they differ in one word or in one half, and if both have at least ``min_words`` words
+    between spaces or ``min_characters`` characters. A line that is a single word has only equal ones.
     A null text has no lines and stays null. Rows that share a doc_id are one document, and rows
     without a doc_id keep their lines.
     """
-    split = _lines(docs).select("doc_id", "line_no", F.split("normal", " ").alias("words"))
-    long_enough = F.when(F.size("words") >= min_words, F.array_distinct("words"))
-    hashes = line_hashes(split.select("doc_id", "line_no", F.xxhash64("words").alias("line"), long_enough.alias("words")))
+    long_enough = (F.size(F.split("normal", " ")) >= min_words) | (F.char_length("normal") >= min_characters)
+    words = F.when(long_enough, line_words(F.col("normal"))).alias("words")
+    split = _lines(docs).where("normal <> ''").select("doc_id", "line_no", F.xxhash64("normal").alias("line"), words)
+    hashes = line_hashes(split.withColumn("words", F.array_distinct("words")))
     hashes = materialize(hashes, "line-hashes")
-    compared = split.where(F.size("words") >= min_words)
-    lines = materialize(compared.select("doc_id", "line_no", F.xxhash64("words").alias("line"), edit_keys(F.col("words")).alias("keys")), "line-keys")
+    keys_of_words = F.when(F.col("words").isNotNull(), edit_keys(F.col("words"))).alias("keys")
+    lines = materialize(split.select("doc_id", "line_no", "line", keys_of_words), "line-keys")
     blocks = [part for half in ("low", "high") for part in (F.shiftrightunsigned(half, 31), F.col(half).bitwiseAND(F.lit((1 << 31) - 1)))]
     keys = F.array(*(F.xxhash64("classes", "class", F.lit(i), block) for i, block in enumerate(blocks)))
     members = hashes.select(F.explode(keys).alias("key"), F.col("line").alias("id"))

@@ -112,6 +112,16 @@ def test_lines_with_one_edited_word_are_repeats(spark):
     assert {r["doc"]["doc_id"] for r in out} == set(edited)
 
 
+def test_short_and_unspaced_lines_are_repeats(spark):
+    rng = random.Random(13)
+    chinese = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(30))  # made-up text without meaning
+    first = ["All rights reserved", "", "---", chinese, chinese[:6], "internationalization responsibilities committee", "chapter 12"]
+    second = ["all rights reserved.", "", "---", chinese[:9] + "x" + chinese[10:], chinese[:6], "internationalisation responsibilities committee", "chapter 13"]
+    rows = [(1, "\n".join(first)), (2, "\n".join(second))]
+    got = {r["doc"]["doc_id"]: r["kept_text"] for r in repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\n---\nchapter 13"}
+
+
 def test_nearest_codes_are_exact(spark):
     rng = random.Random(3)
     codes = [rng.getrandbits(63) for _ in range(150)]
