@@ -103,8 +103,8 @@ def _replaced_characters(one: Column, other: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with its document, number and normal form."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", normal_line(F.col("line")).alias("normal"))
+    # made before the lines are dealt out, as each later use of a computed column may compute it again
+    return docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), normal_line)).alias("line_no", "normal"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
