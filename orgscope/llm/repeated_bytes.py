@@ -1,14 +1,11 @@
 """Remove byte strings of 50 bytes or more that an earlier document already has.
 
-This is a suffix sort that works outward from a sample, as induced sorting does. Every
-stretch of 31 neighbouring suffixes names one sampled suffix: the one whose first 20 bytes
-have the smallest name, a choice that depends on those bytes alone and so is the same
-wherever they occur. Only sampled suffixes are exchanged and sorted, in Spark's shuffle,
-which merges runs from disk; each carries a digest of all the bytes it speaks for, so that
-neighbours in the order show whether their texts agree over the whole length. The suffixes
-in between are induced from the sample in a second sort: a sampled suffix found in one
-document decides for all of them at once, as does one whose texts agree throughout, and
-only where texts begin to differ are suffixes compared one by one.
+Strings are matched by hashes, of which a sample is exchanged first. Every stretch of 31
+neighbouring 20-byte strings is named by the smallest hash among them, a choice that depends
+on those bytes alone and so is the same wherever they occur. Names are grouped in Spark's
+shuffle, each with a digest of all the bytes it speaks for. A name found in one document only
+rules out every 50-byte string under it. Where all digests of a name agree, they stand for its
+strings in a second exchange, and only where they differ are 50-byte hashes compared one by one.
 """
 
 from __future__ import annotations
@@ -31,7 +28,7 @@ WHOLE = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 @dataclass
 class _Runs:
-    """Neighbouring windows of one text that share a sampled suffix."""
+    """Neighbouring windows of one text that share a sampled name."""
 
     starts: np.ndarray
     ends: np.ndarray  # after the last window's start
@@ -73,7 +70,7 @@ def _sample(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[_Run
 
 
 def _shared_samples(packed: DataFrame, window: int, bits: int) -> DataFrame:
-    """Replies to each batch with the names of sampled suffixes that several documents have.
+    """Replies to each batch with the sampled names that several documents have.
 
     ``whole`` are those whose texts agree over all bytes they speak for, ``split`` the others.
     """
@@ -141,8 +138,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     bits = packing.bucket_bits(packed)
     kept = np.uint64(32 - bits if bits < 32 else 0)
 
-    def induced(table: pa.Table, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[_Runs, ...]]:
-        """The suffixes to compare: runs by their digests, single windows by their hashes."""
+    def to_compare(table: pa.Table, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[_Runs, ...]]:
+        """The strings to compare: runs by their digests, single windows by their hashes."""
         whole, split = packing.reply_keys(table, "whole"), packing.reply_keys(table, "split")
         if not len(whole) and not len(split):
             return
@@ -156,7 +153,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
         for table in packing.each_batch(parts):
             batch, ids, data, offsets = packing.open_batch(table)
             keys, docs_ = [], []
-            for runs, agreed, digests, _, run, hashes in induced(table, data, offsets):
+            for runs, agreed, digests, _, run, hashes in to_compare(table, data, offsets):
                 keys += [digests, hashes]
                 docs_ += [ids[runs.text[agreed]], ids[runs.text[run]]]
             if keys:
@@ -169,7 +166,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
             steps = np.zeros(len(data) + 1, np.int32)
             if len(later) or len(mixed):
                 keys, docs_, spans = [], [], []
-                for runs, agreed, digests, starts, run, hashes in induced(table, data, offsets):
+                for runs, agreed, digests, starts, run, hashes in to_compare(table, data, offsets):
                     keys += [digests, hashes]
                     docs_ += [ids[runs.text[agreed]], ids[runs.text[run]]]
                     spans += [np.stack([runs.starts[agreed], runs.ends[agreed] + window - 1]) + runs.base]
