@@ -92,6 +92,24 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.concatenate(text)
 
 
+_SMALL_LETTERS = np.arange(256, dtype=np.uint8)
+_SMALL_LETTERS[65:91] += 32
+
+
+def shingle_hashes(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``words`` words of texts laid end to end, and where each text's begin.
+
+    A to Z are lower-cased. A text with fewer words is one run, and one without words has none.
+    """
+    hashes, text = word_hashes(_SMALL_LETTERS[data], offsets)
+    first = np.searchsorted(text, np.arange(len(offsets)))
+    counts = np.diff(first)
+    sizes = np.where(counts == 0, 0, np.maximum(counts - words + 1, 1))
+    edges = np.r_[0, np.cumsum(sizes)]
+    at = np.arange(edges[-1]) - np.repeat(edges[:-1] - first[:-1], sizes)
+    return RollingHash(hashes).spans(at, np.minimum(at + words, np.repeat(first[1:], sizes))), edges
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column laid end to end, and where each text starts (and the last ends)."""
     if isinstance(column, pa.ChunkedArray):

@@ -29,8 +29,6 @@ SHINGLE_WORDS = 5
 COUNTER_BITS = 20
 SKETCH_BITS = 1024
 COMPARE_COST = 3  # a set that has to be compared is read, sent and searched once more
-_CAPITALS = np.arange(256, dtype=np.uint8)
-_CAPITALS[65:91] += 32
 
 
 def least_overlap(n: int, m: int) -> int:
@@ -55,25 +53,13 @@ def subset_boundary() -> int:
     return n
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every shingle of a batch of texts, and where each text's begin."""
-    hashes, text = packing.word_hashes(_CAPITALS[data], offsets)
-    words = packing.RollingHash(hashes)
-    first = np.searchsorted(text, np.arange(len(offsets)))
-    counts = np.diff(first)
-    sizes = np.where(counts == 0, 0, np.maximum(counts - SHINGLE_WORDS + 1, 1))
-    edges = np.r_[0, np.cumsum(sizes)]
-    at = np.arange(edges[-1]) - np.repeat(edges[:-1] - first[:-1], sizes)
-    return words.spans(at, np.minimum(at + SHINGLE_WORDS, np.repeat(first[1:], sizes))), edges
-
-
 def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64((1 << COUNTER_BITS) - 1)).astype(np.int64)
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct shingles, rare ones first: 6 bits of frequency, then 58 of the hash."""
-    shingles, edges = _shingles(data, offsets)
+    shingles, edges = packing.shingle_hashes(data, offsets, SHINGLE_WORDS)
     ranked = levels[_slot(shingles)] << np.uint64(58) | shingles >> np.uint64(6)
     out = []
     for a, b in zip(edges[:-1], edges[1:]):
@@ -108,7 +94,7 @@ def _frequency_levels(packed: DataFrame) -> np.ndarray:
         totals = np.zeros(1 << COUNTER_BITS, np.int64)
         for table in packing.each_batch(parts):
             _, _, data, offsets = packing.open_batch(table)
-            totals += np.bincount(_slot(_shingles(data, offsets)[0]), minlength=len(totals))
+            totals += np.bincount(_slot(packing.shingle_hashes(data, offsets, SHINGLE_WORDS)[0]), minlength=len(totals))
         blocks = [packing.pack_plain(x) for x in np.split(totals, 64)]
         yield pa.record_batch([pa.array(range(64), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
 
