@@ -48,16 +48,19 @@ def links_in_groups(
     verify: Callable[[DataFrame], DataFrame],
     possible: Callable[[str, str], Column] | None = None,
     details: DataFrame | None = None,
+    order: Column | None = None,
 ) -> DataFrame:
     """Enough verified links (a, b) to connect all ids that links within groups connect.
 
     ``members`` has ``key`` and ``id``; two ids that may be linked share a key. ``verify`` keeps
     the true links of a set of pairs. ``possible`` may rule pairs out from other columns of
-    members and from ``details``, one row per id, given the prefixes ``x.`` and ``y.``. Each group is first compared with its smallest
-    and largest id only, which connects groups of copies without forming their pairs. Only ids of
-    a group that are still in different components are then compared with each other.
+    members and from ``details``, one row per id, given the prefixes ``x.`` and ``y.``. Each group is first compared with its first
+    and last id only, by ``order`` or by the ids themselves, which connects groups of copies without
+    forming their pairs. Only ids of a group that are still in different components are then compared
+    with each other.
     """
-    ends = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    order = F.col("id") if order is None else order
+    ends = members.groupBy("key").agg(F.min_by("id", order).alias("low"), F.max_by("id", order).alias("high")).where("low <> high")
     ends = materialize(ends, "candidate-groups")
     members = materialize(members.join(ends.select("key"), "key", "left_semi").distinct(), "candidates")
     spokes = members.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")

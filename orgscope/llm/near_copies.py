@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 RETAINED = 64
 MISSED_LINKS = 1e-9  # the chance that a link's sketches have less in common than is asked for
-PARITY_WORDS = 8
+PARITY_BITS = 1024
 
 
 def least_shared(retained: int = RETAINED) -> int:
@@ -47,33 +47,31 @@ def _distinct_shingles(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.nda
         yield own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own
 
 
-def _parities(sketch: np.ndarray) -> np.ndarray:
-    """Whether an odd number of a sketch's hashes falls on each of 512 bits.
-
-    Two of these differ in no more bits than the sketches differ in hashes.
-    """
-    return np.packbits(np.bincount((sketch & np.uint64(511)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+def _parities(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's hashes falls on each of 1024 bits."""
+    return np.packbits(np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).view(np.int64)
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Each document's set size, the identity of its set, its smallest hashes in order, and their parities."""
+    """Each document's set size, the identity of its set, its smallest hashes in order, and its parities."""
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             data, offsets = packing.text_bytes(part.column(1))
             for first, last in packing.slices(offsets, 1 << 20):
                 own = offsets[first : last + 1]
-                sizes, names, sketches = [], [], []
+                sizes, names, sketches, parities = [], [], [], []
                 for found in _distinct_shingles(data[own[0] : own[-1]], own - own[0]):
                     sizes.append(len(found))
                     names.append(xxhash.xxh3_128_digest(found.tobytes()))
-                    sketches.append(found[:RETAINED])
+                    sketches.append(found[:RETAINED].view(np.int64))
+                    parities.append(_parities(found))
                 columns = [
                     part.column(0).slice(first, last - first),
                     pa.array(sizes, pa.int64()),
                     pa.array(names, pa.binary()),
-                    pa.array([s.view(np.int64) for s in sketches], pa.list_(pa.int64())),
-                    pa.array([_parities(s) for s in sketches], pa.list_(pa.int64())),
+                    pa.array(sketches, pa.list_(pa.int64())),
+                    pa.array(parities, pa.list_(pa.int64())),
                 ]
                 yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_name", "sketch", "parities"])
 
@@ -83,11 +81,12 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
-    """The lists, as (key, id, size), in which every two near-copies among ``nodes`` meet.
+    """The lists, as (key, id, size, alone), in which every two near-copies among ``nodes`` meet.
 
     A list holds the documents that keep one hash. Near-copies share at least a known part of
     their sketches, so each has to be entered only under its rarest hashes, one more than it may
-    lack. What many documents share, such as a common passage, is thus seldom a list at all.
+    lack. What many documents share, such as a common passage, is thus seldom a list at all. ``alone`` counts the hashes that no other document
+    keeps: the fewer, the less has been changed in a copy.
     """
     kept = nodes.select("id", "size", F.explode("sketch").alias("key"))
     lists = kept.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
@@ -98,16 +97,20 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     common = F.when(whole, F.ceil(F.col("size") * SIMILAR_PERCENT / 100)).otherwise(F.least(F.lit(least_shared()), kept_hashes))
     alone = kept_hashes - F.size("keys")
     entered = F.greatest(kept_hashes - common + 1 - alone, F.lit(0)).cast("int")
-    return shared.select("id", "size", F.explode(F.slice("keys", 1, entered)).alias("k")).select(F.col("k.key").alias("key"), "id", "size")
+    entries = shared.select("id", "size", alone.alias("alone"), F.explode(F.slice("keys", 1, entered)).alias("entry"))
+    return entries.select(F.col("entry.key").alias("key"), "id", "size", "alone")
 
 
-def _sizes_fit(n: Column, m: Column) -> Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILAR_PERCENT
+def _may_link(n: Column, m: Column, p: Column, q: Column) -> Column:
+    """Whether the sizes and parities of two sets allow a link.
 
-
-def _parity_distance(one: str, other: str) -> Column:
-    bits = [F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(PARITY_WORDS)]
-    return sum(bits[1:], bits[0])
+    Sets that differ in d hashes differ in at most d parities, and in fewer once hashes fall on
+    the same bits: in as many as expected then, or six standard deviations more.
+    """
+    apart = (n + m) * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
+    expected = PARITY_BITS / 2 * (1 - F.exp(-2 * apart / PARITY_BITS)) + 3 * PARITY_BITS**0.5
+    bits = [F.bit_count(p[i].bitwiseXOR(q[i])) for i in range(PARITY_BITS // 64)]
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * SIMILAR_PERCENT) & (sum(bits[1:], bits[0]) <= F.least(apart, expected))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -143,8 +146,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.bool_())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        known = nodes.select("id", "size", "sketch")
-        met = pairs.join(known.toDF("a", "n", "s"), "a").join(known.toDF("b", "m", "t"), "b").where(_sizes_fit(F.col("n"), F.col("m")))
+        known = nodes.select("id", "size", "parities", "sketch")
+        met = pairs.join(known.toDF("a", "n", "p", "s"), "a").join(known.toDF("b", "m", "q", "t"), "b")
+        met = met.where(_may_link(*map(F.col, "nmpq")))
         union = F.slice(F.array_sort(F.array_union("s", "t")), 1, RETAINED)
         estimate = F.size(F.array_intersect(F.array_intersect("s", "t"), union)) / F.size(union)
         likely = met.where(estimate >= least_shared() / RETAINED).select("a", "b")
@@ -154,13 +158,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         both = likely.join(elements.toDF("a", "one"), "a").join(elements.toDF("b", "other"), "b")
         return both.where(similar("one", "other")).select("a", "b")
 
-    def fits(x: str, y: str) -> Column:
-        """Whether two sets' sizes and the parities of their sketches allow a link."""
-        retained = F.least(f"{x}size", F.lit(RETAINED)) + F.least(f"{y}size", F.lit(RETAINED))
-        shared = F.least(F.lit(least_shared()), F.ceil(retained * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)))
-        return _sizes_fit(F.col(f"{x}size"), F.col(f"{y}size")) & (_parity_distance(f"{x}parities", f"{y}parities") <= retained - 2 * shared)
+    def possible(x: str, y: str) -> Column:
+        return _may_link(*(F.col(side + name) for name in ("size", "parities") for side in (x, y)))
 
-    links = links_in_groups(inverted_lists(nodes), verify, fits, nodes.select("id", "parities"))
+    least_changed = F.struct("alone", "id")
+    links = links_in_groups(inverted_lists(nodes), verify, possible, nodes.select("id", "parities"), least_changed)
     groups = connected_components(links)
     classes = nodes.select("set_name", "id").join(groups, "id", "left").select("set_name", F.coalesce("component", "id").alias("component"))
     labelled = sketched.join(classes, "set_name", "left")
