@@ -18,10 +18,12 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +39,14 @@ from orgscope.llm.packing import pack_plain, unpack_plain
 from orgscope.session import materialize
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-REMEMBERED_WORDS, REMEMBERED_LETTERS = 1 << 18, 64
+REMEMBERED_WORDS, REMEMBERED_LETTERS = 1 << 19, 64
 BATCH_LETTERS = 8_000_000
 PART_LETTERS = 1_000_000
 #: Between a letter, digit or sign and a space that is not the text's last letter.
 _WORD_END = re.compile(r"(?<=[\w!-~])(?= .)", re.DOTALL)
 
 
-@dataclass(frozen=True)
-class Alignment:
+class Alignment(NamedTuple):
     """A word's token ids of both tokenizers in groups, and every link as one number, the first id in its upper half."""
 
     first: int
@@ -100,29 +101,28 @@ class Aligner:
         return found
 
     def _align(self, word: str) -> Alignment | None:
-        data = word.encode()
         coded = self.byte_level.encode(word, add_special_tokens=False)
-        first, first_bytes = coded.ids, [self.first_bytes[i] for i in coded.ids]
         spans = self.pieces.encode(word[1:], return_type="proto").pieces
-        second = [p.id for p in spans]
-        second_bytes = [self.second_bytes[i] for i in second]
+        data, first, second = word.encode(), coded.ids, [p.id for p in spans]
+        first_bytes, second_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
         if b"".join(first_bytes) != data or b"".join(second_bytes) != data:
             return None
-        offsets = coded.offsets
-        if len(data) != len(word):  # characters to bytes
-            at = [0, *accumulate(len(c.encode()) for c in word)]
-            offsets = [(at[a], at[b]) for a, b in offsets]
-        first_ends = token_ends(offsets, list(map(len, first_bytes)))
-        # the space before the text belongs to the first piece
-        second_ends = token_ends([(p.begin + (i > 0), p.end + 1) for i, p in enumerate(spans)], list(map(len, second_bytes)))
+        if len(data) == len(word):  # no token spells only part of a character
+            first_ends, second_ends = [end for _, end in coded.offsets], [p.end + 1 for p in spans]
+        else:
+            at = [0, *accumulate(len(c.encode()) for c in word)]  # characters to bytes
+            first_ends = token_ends([(at[a], at[b]) for a, b in coded.offsets], list(map(len, first_bytes)))
+            # the space before the text belongs to the first piece
+            second_ends = token_ends([(p.begin + (i > 0), p.end + 1) for i, p in enumerate(spans)], list(map(len, second_bytes)))
         text, links, a, b = [], [], 0, 0
-        for end in sorted({*first_ends} & {*second_ends}):
-            c, d = first_ends.index(end, a) + 1, second_ends.index(end, b) + 1
-            text.append(",".join(map(str, first[a:c])) + "|" + ",".join(map(str, second[b:d])))
-            links += [x << 32 | y for x in first[a:c] for y in second[b:d]]
-            a, b = c, d
-        return Alignment(len(first), len(second), len(text), ";".join(text), np.array(links, np.int64).tobytes())
-
+        second_tokens = {end: count for count, end in enumerate(second_ends, 1)}
+        for c, end in enumerate(first_ends, 1):
+            d = second_tokens.get(end)
+            if d:
+                text.append(f"{','.join(map(str, first[a:c]))}|{','.join(map(str, second[b:d]))}")
+                links += [x << 32 | y for x in first[a:c] for y in second[b:d]]
+                a, b = c, d
+        return Alignment(len(first), len(second), len(text), ";".join(text), array("q", links).tobytes())
 
 
 @dataclass

@@ -90,6 +90,20 @@ def steps(initial: str, fault: str | None) -> tuple[Step, ...]:
     return tuple(out)
 
 
+@lru_cache(maxsize=None)
+def replacement_cost(other: int, state: int) -> float:
+    """At most how much more everything to come costs from ``other`` than from ``state``.
+
+    Turns can be inserted to get from one to the other. An assistant turn may be followed by all that may
+    follow a system turn, and by all that may come first but a system turn, which can be deleted.
+    """
+    reached = dict(insertions(other))
+    costs = [COST[INSERT] * len(reached[state])] if state in reached else []
+    if state in (NOTHING, SYSTEM) and ASSISTANT in reached:
+        costs.append(COST[INSERT] * len(reached[ASSISTANT]) + (COST[DELETE] if state == NOTHING else 0))
+    return min(costs, default=float("inf"))
+
+
 @dataclass(eq=False)
 class Edit:
     """One turn's edit in the tree of back pointers, with the edits that refer to it."""
@@ -131,6 +145,8 @@ class Repair:
                 found = (before.cost + step.cost, before.rank, step.initials, step)
                 if step.end not in best or found < best[step.end]:
                     best[step.end] = found
+        # a survivor that another one can replace at less cost will never be the cheapest
+        best = {s: b for s, b in best.items() if all(o[0] + replacement_cost(t, s) >= b[0] for t, o in best.items())}
         order = sorted({found[1:3] for found in best.values()})
         after = {}
         for state, (cost, rank, initials, step) in best.items():

@@ -7,6 +7,8 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from orgscope.llm import conversations as cv
 
 SCHEMA = "conv_id long, turn long, role string, text string, place string"
@@ -71,12 +73,22 @@ def test_equals_trying_all_edits(spark):
         assert r["illegal"] == sum(p not in ("su", "ua", "au") for p in pairs)
 
 
-def test_inserted_turns(monkeypatch):
-    monkeypatch.setitem(cv.COST, "Insert", 0.5)
-    cv.steps.cache_clear()
+@pytest.fixture
+def cheap_insertions(monkeypatch):
+    def forget():
+        cv.steps.cache_clear()
+        cv.replacement_cost.cache_clear()
+
+    with monkeypatch.context() as patch:
+        patch.setitem(cv.COST, "Insert", 0.5)
+        forget()
+        yield
+    forget()
+
+
+def test_inserted_turns(cheap_insertions):
     repair = cv.Repair()
     edits = [e for i, role in enumerate("uua") for e in repair.add((i,), role, None)] + [*repair.finish()]
-    cv.steps.cache_clear()
     assert [(e.inserted, e.edit) for e in edits] == [("", "Keep"), ("a", "Keep"), ("", "Keep")]
 
 
