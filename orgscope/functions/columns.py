@@ -86,9 +86,10 @@ def topics_from_text(text: Column | str) -> Column:
 
 
 def is_json_array(body: Column | str) -> Column:
-    """True when the text is a complete JSON array; false for null, objects or cut-off text."""
+    """True when the text is one complete JSON array; false for null, objects, cut-off text or two arrays in a row."""
     c = _col(body)
-    return F.json_array_length(c).isNotNull() & F.rtrim(c, F.lit(" \t\r\n")).endswith("]")
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_array_length(c).isNotNull() & alone, F.lit(False)) & F.rtrim(c, F.lit(" \t\r\n")).endswith("]")
 
 
 def homepage_host(homepage: Column | str) -> Column:

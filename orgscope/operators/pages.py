@@ -160,17 +160,12 @@ def kept_page_keys(judged: DataFrame) -> DataFrame:
 def kept_pages(pages: DataFrame, judged: DataFrame) -> DataFrame:
     """The kept pages with their bodies, one row per page, columns as landed.
 
-    Bodies are joined back on the page key, the one shuffle that carries them;
-    the de-duplication of pages landed twice reuses that partitioning.
+    Bodies are joined back on the page and its kept attempt, the one shuffle that
+    carries them; pages landed twice are reduced to one row by the same columns, where they lie.
     """
-    keys = kept_page_keys(judged).select(
-        *PAGE_KEY, F.col("fetched_at").alias("kept_at"), F.col("status").alias("kept_status")
-    )
-    chosen = pages.join(keys, PAGE_KEY).where(
-        (F.col("fetched_at") == F.col("kept_at")) & (F.col("status") == F.col("kept_status"))
-    )
-    one = chosen.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "status", "body")).alias("p"))
-    return one.select(*PAGE_KEY, "p.status", "p.fetched_at", "p.body")
+    attempt = [*PAGE_KEY, "fetched_at", "status"]
+    chosen = pages.join(kept_page_keys(judged).select(*attempt), attempt)
+    return chosen.groupBy(*attempt).agg(F.max("body").alias("body")).select(*PAGE_COLUMNS)
 
 
 def truncate_pages(pages: DataFrame) -> DataFrame:

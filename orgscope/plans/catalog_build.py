@@ -117,6 +117,12 @@ class SnapshotStore:
         """Every account with a snapshot and when its current snapshot was stored."""
         return self._latest(spark).select("handle", F.col("m.stored_at").alias("stored_at"))
 
+    def rows_of(self, spark: SparkSession, accounts: DataFrame) -> DataFrame:
+        """The rows of the current snapshots of ``accounts`` (handle), which all have one."""
+        top = self._latest(spark).join(accounts.select("handle"), "handle", "left_semi")
+        rows = self._tagged(spark, "rows").join(top.select(F.col("handle").alias("org"), F.col("m.layer").alias("top")), "org")
+        return rows.where(F.col("layer") >= F.col("top")).select(*CATALOG_COLUMNS)
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """The rows of every current snapshot, times as stored text."""
         top = self._latest(spark).select(F.col("handle").alias("org"), F.col("m.layer").alias("top"))
@@ -149,8 +155,7 @@ class BuildResult:
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """The catalog: store rows of contributing accounts, typed, ordered by org then name."""
-        rows = self.store.rows(spark).join(self.contributors.select(F.col("handle").alias("org")), "org", "left_semi")
-        return sort_repos(parse_snapshot(rows))
+        return sort_repos(parse_snapshot(self.store.rows_of(spark, self.contributors)))
 
 
 def _check(df: DataFrame, what: str, sample: int = 10) -> None:
@@ -179,6 +184,32 @@ def fresh_rows(pages: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame
     return normalize_repos(records).drop("kind"), problems
 
 
+@dataclass
+class Fetched:
+    """What a build took from landed responses: registry handles, found accounts and their typed rows."""
+
+    handles: DataFrame
+    found: DataFrame
+    rows: DataFrame
+
+
+def fetch_accounts(inputs: BuildInputs, force: bool = False) -> Fetched:
+    """Resolve and read the accounts that have no stored snapshot, or all of them when forced.
+
+    Each step is checked before the next: the registry must be valid, no account to fetch may
+    have failed lookups, and no found one a missing or failed listing.
+    """
+    require_valid_registry(inputs.registry)
+    handles = registry_handles(inputs.registry)
+    to_fetch = plan_refresh(handles, inputs.manifest, force=force)
+    resolved = materialize(resolve_accounts(to_fetch, inputs.lookups), "resolved-accounts")
+    _check(resolved.where(F.col("kind") == "error"), "accounts whose lookups failed")
+    found = resolved.where(F.col("kind").isin(*FOUND_KINDS))
+    fresh, problems = fresh_rows(inputs.pages, found)
+    _check(problems, "listings missing or cut short by a failed page")
+    return Fetched(handles, found, fresh)
+
+
 def build_catalog(
     spark: SparkSession,
     inputs: BuildInputs,
@@ -195,17 +226,11 @@ def build_catalog(
     returned store is the input snapshots with that layer on top.
     """
     shared_dir(spark)
-    require_valid_registry(inputs.registry)
-    handles = registry_handles(inputs.registry)
-    to_fetch = plan_refresh(handles, inputs.manifest, force=force)
-    resolved = materialize(resolve_accounts(to_fetch, inputs.lookups), "resolved-accounts")
-    _check(resolved.where(F.col("kind") == "error"), "accounts whose lookups failed")
-    found = resolved.where(F.col("kind").isin(*FOUND_KINDS))
-    fresh, problems = fresh_rows(inputs.pages, found)
-    _check(problems, "listings missing or cut short by a failed page")
+    fetched = fetch_accounts(inputs, force)
+    handles, found = fetched.handles, fetched.found
 
     stamp = F.current_timestamp() if stored_at is None else F.to_timestamp(F.lit(stored_at))
-    layer = write_layer(snapshot_text(fresh), found.select("handle", stamp.alias("stored_at")), store_path)
+    layer = write_layer(snapshot_text(fetched.rows), found.select("handle", stamp.alias("stored_at")), store_path)
     store = SnapshotStore(inputs.snapshot_rows, inputs.manifest, (layer,))
 
     if force:

@@ -17,13 +17,17 @@ from orgscope.operators import lookups as lk
 from orgscope.operators import pages as pg
 from orgscope.operators import registry as reg
 from orgscope.operators import reports as rp
+from orgscope.operators import search_index as si
 from orgscope.operators import snapshot as snap
+from orgscope.operators import store_layers as sl
 from orgscope.plans.catalog_build import BuildInputs, write_store
 from orgscope.plans.catalog_build import build_catalog as run_build
+from orgscope.plans import refresh as rf
 from orgscope.plans.prefix import prefix_report as prefix_report_of
+from orgscope.plans.snapshot_store import SnapshotFolder
 from orgscope.sources import files
 from orgscope.sources.tables import read_table
-from orgscope.session import materialize, new_run_dir, use_utc
+from orgscope.session import home_dir, materialize, new_run_dir, use_utc
 from orgscope.streaming.listings import (
     failed_listing_alerts,
     ingested_repos,
@@ -298,6 +302,43 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_and_report(spark: SparkSession, tables_dir: str, home: str | None = None, force: bool = False) -> DataFrame:
+    """The scheduled job: refresh the stored catalog, write both reports on it, return the account report.
+
+    ``home`` keeps the snapshot store, catalogs and reports from run to run; without it, they are kept
+    in a folder that all runs over the same tables folder share.
+    """
+    inputs = _inputs(spark, tables_dir)
+    return rf.refresh_and_report(spark, inputs, home or home_dir(spark, tables_dir), force)
+
+
+def check_catalog_release(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """The built catalog against the published one, account by account; released unless a listed account vanished."""
+    home = home or home_dir(spark, tables_dir)
+    built = _build(spark, tables_dir, force=False)
+    comparison = materialize(rf.compare_catalogs(_catalog(spark, tables_dir), built, _handles(spark, tables_dir)), "catalog-comparison")
+    rf.release_catalog(built, comparison, home)
+    return comparison
+
+
+def compact_snapshot_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's newest complete snapshot, merged into one layer with its manifest and read back."""
+    layers, rows = _t(spark, tables_dir, "store_layers"), _t(spark, tables_dir, "store_layer_rows")
+    store = SnapshotFolder(spark, new_run_dir(spark, "compacted-store"))
+    store.add(sl.current_rows(layers, rows), sl.newest_entries(layers))
+    return store.rows()
+
+
+def store_layer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run that stored an account, with the rows it stored and what changed since the run before."""
+    return sl.layer_history(_t(spark, tables_dir, "store_layers"), _t(spark, tables_dir, "store_layer_rows"))
+
+
+def trace_renamed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories renamed between stored runs."""
+    return sl.renamed_repos(_t(spark, tables_dir, "store_layers"), _t(spark, tables_dir, "store_layer_rows"))
+
+
 def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows and manifest written as a JSON store; the manifest read back with row counts."""
     store = write_store(
@@ -498,6 +539,13 @@ def homepage_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.homepage_domains(_catalog(spark, tables_dir))
 
 
+def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of the catalog's words, written for lookup by word and read back."""
+    path = new_run_dir(spark, "search-index")
+    si.write_search_index(si.search_index(_catalog(spark, tables_dir)), path)
+    return si.read_search_index(spark, path)
+
+
 def description_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose description mentions the configured keyword."""
     return rp.description_keyword_search(_catalog(spark, tables_dir), KEYWORD)

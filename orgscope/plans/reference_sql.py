@@ -608,6 +608,80 @@ r AS (
 SELECT * FROM r WHERE len(issues) > 0"""
 
 
+REFRESH_AND_REPORT_SQL = f"""
+SELECT org, count(name) AS repo_count, CAST(coalesce(sum(stargazers_count), 0) AS BIGINT) AS stargazers_count,
+       max(updated_at) AS latest_update
+FROM ({BUILD_CATALOG_SQL}) WHERE fork = false GROUP BY org ORDER BY org"""
+
+CHECK_CATALOG_RELEASE_SQL = f"""
+WITH names AS (
+  SELECT org, name, bool_or(side = 'was') AS was, bool_or(side = 'now') AS now
+  FROM (SELECT org, name, 'was' AS side FROM repo_catalog
+        UNION ALL SELECT org, name, 'now' FROM ({BUILD_CATALOG_SQL})) GROUP BY org, name),
+accounts AS (
+  SELECT org, org IN (SELECT {_handle('url')} FROM account_registry) AS listed,
+         count(*) FILTER (name IS NOT NULL AND was) AS published_repos, count(*) FILTER (name IS NOT NULL AND now) AS built_repos,
+         count(*) FILTER (name IS NOT NULL AND was AND NOT now) AS missing, count(*) FILTER (name IS NOT NULL AND now AND NOT was) AS added
+  FROM names GROUP BY org)
+SELECT *, listed AND published_repos > 0 AND built_repos = 0 AS lost FROM accounts"""
+
+COMPACT_SNAPSHOT_STORE_SQL = """
+SELECT r.layer_id, r.org, r.name, r.full_name, r.homepage, r.description, r.language, r.created_at, r.updated_at, r.pushed_at,
+       r.fork, r.stargazers_count, r.watchers_count, r.forks_count, r.open_issues_count, r.license, r.topics
+FROM store_layer_rows r
+JOIN (SELECT handle, arg_max(layer_id, (stored_at, layer_id)) AS layer_id FROM store_layers GROUP BY handle) n
+  ON r.org = n.handle AND r.layer_id = n.layer_id"""
+
+_STORE_ENTRIES = """
+entries AS (
+  SELECT *, lag(layer_id) OVER by_time AS previous_layer, row_number() OVER by_time AS place
+  FROM (SELECT handle, layer_id, max(stored_at) AS stored_at FROM store_layers GROUP BY ALL)
+  WINDOW by_time AS (PARTITION BY handle ORDER BY stored_at, layer_id))"""
+
+STORE_LAYER_HISTORY_SQL = _with(_STORE_ENTRIES) + f""",
+names AS (
+  SELECT org AS handle, layer_id, name, max(stargazers_count) AS stars, max({_parse('updated_at')}) AS updated
+  FROM store_layer_rows WHERE name IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT org AS handle, layer_id, count(*) AS n FROM store_layer_rows GROUP BY ALL),
+new AS (
+  SELECT e.handle, e.layer_id, count(*) FILTER (p.name IS NULL) AS added,
+         count(*) FILTER (p.name IS NOT NULL AND (n.stars, n.updated) IS DISTINCT FROM (p.stars, p.updated)) AS changed
+  FROM entries e JOIN names n USING (handle, layer_id)
+  LEFT JOIN names p ON p.handle = e.handle AND p.layer_id = e.previous_layer AND p.name = n.name GROUP BY ALL),
+gone AS (
+  SELECT e.handle, e.layer_id, count(*) AS removed
+  FROM entries e JOIN names p ON p.handle = e.handle AND p.layer_id = e.previous_layer
+  WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.handle = e.handle AND n.layer_id = e.layer_id AND n.name = p.name) GROUP BY ALL)
+SELECT handle, layer_id, {_utc('stored_at')} AS stored_at, previous_layer, coalesce(n, 0) AS rows,
+       coalesce(added, 0) AS added, coalesce(removed, 0) AS removed, coalesce(changed, 0) AS changed
+FROM entries LEFT JOIN sizes USING (handle, layer_id) LEFT JOIN new USING (handle, layer_id) LEFT JOIN gone USING (handle, layer_id)"""
+
+TRACE_RENAMED_REPOS_SQL = _with(_STORE_ENTRIES) + f""",
+held AS (
+  SELECT r.org AS handle, {_parse('r.created_at')} AS created_at, e.place, e.layer_id, min(r.name) AS name, count(DISTINCT r.name) AS names
+  FROM store_layer_rows r JOIN entries e ON e.handle = r.org AND e.layer_id = r.layer_id GROUP BY ALL),
+clear AS (
+  SELECT * FROM held WHERE created_at IS NOT NULL
+  QUALIFY max(names) OVER (PARTITION BY handle, created_at) = 1),
+followed AS (
+  SELECT *, lag(name) OVER (PARTITION BY handle, created_at ORDER BY place) AS old_name,
+         arg_max(name, place) OVER (PARTITION BY handle, created_at) AS current_name
+  FROM clear)
+SELECT handle, created_at, layer_id, old_name, name AS new_name, current_name FROM followed WHERE old_name <> name"""
+
+BUILD_SEARCH_INDEX_SQL = r"""
+WITH texts AS (
+  SELECT full_name, name AS text, 'name' AS place FROM repo_catalog
+  UNION ALL SELECT full_name, description, 'description' FROM repo_catalog
+  UNION ALL SELECT full_name, unnest(topics), 'topics' FROM repo_catalog),
+words AS (SELECT full_name, place, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS word FROM texts),
+entries AS (
+  SELECT word, full_name, bool_or(place = 'name') AS in_name, bool_or(place = 'description') AS in_description,
+         bool_or(place = 'topics') AS in_topics
+  FROM words GROUP BY ALL)
+SELECT *, ln((SELECT count(DISTINCT full_name) FROM repo_catalog) / count(*) OVER (PARTITION BY word)) AS rarity FROM entries"""
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")

@@ -52,6 +52,10 @@ REPO_CATALOG = _struct(*[(c, _CATALOG_TYPES[c]) for c in CATALOG_COLUMNS])
 # Stored snapshots keep the times as text, as the listing tool wrote them.
 SNAPSHOT_ROWS = _struct(*[(c, S if c in TIME_COLUMNS else _CATALOG_TYPES[c]) for c in CATALOG_COLUMNS])
 
+# The snapshot store: which accounts each run stored, and the rows it stored.
+STORE_LAYERS = _struct(("layer_id", L), ("handle", S), ("stored_at", TS))
+STORE_LAYER_ROWS = T.StructType([T.StructField("layer_id", L, True), *SNAPSHOT_ROWS.fields])
+
 LICENSE = _struct(("key", S), ("name", S), ("spdx_id", S))
 
 # One element of a listing page body, as the code host returns it.
@@ -71,4 +75,6 @@ TABLES = {
     "snapshot_manifest": SNAPSHOT_MANIFEST,
     "snapshot_rows": SNAPSHOT_ROWS,
     "repo_catalog": REPO_CATALOG,
+    "store_layers": STORE_LAYERS,
+    "store_layer_rows": STORE_LAYER_ROWS,
 }

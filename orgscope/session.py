@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +39,46 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def home_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The folder under the shared one that successive runs over the same tables folder have in common."""
+    return f"{shared_dir(spark)}/orgscope/home-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex}"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/orgscope/{label}-{uuid.uuid4().hex}"
 
 
+#: The working tables written since the innermost ``working_tables`` began; null outside of one.
+_working: ContextVar[list[str] | None] = ContextVar("working", default=None)
+
+
+def _file(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, whichever store it is in."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()), file
+
+
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The tables whose paths match a glob pattern and whose write came to its end, in order of their paths."""
+    system, marks = _file(spark, f"{pattern}/_SUCCESS")
+    return sorted(mark.getPath().getParent().toString() for mark in system.globStatus(marks) or [])
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within this context once it ends, however it ends."""
+    made: list[str] = []
+    outer = _working.set(made)
+    try:
+        yield
+    finally:
+        _working.reset(outer)
+        for path in made:
+            system, table = _file(spark, path)
+            system.delete(table, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and return the written table.
 
@@ -49,5 +87,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
+    made = _working.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
