@@ -20,7 +20,7 @@ from orgscope.operators import reports as rp
 from orgscope.operators import search_index as si
 from orgscope.operators import snapshot as snap
 from orgscope.operators import store_layers as sl
-from orgscope.plans.catalog_build import BuildInputs, write_store
+from orgscope.plans.catalog_build import BuildInputs, fresh_rows, write_store
 from orgscope.plans.catalog_build import build_catalog as run_build
 from orgscope.plans import refresh as rf
 from orgscope.plans.prefix import prefix_report as prefix_report_of
@@ -255,15 +255,12 @@ def scope_to_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _found_fresh(spark: SparkSession, tables_dir: str, handles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolved found accounts among ``handles`` and the typed rows of their kept pages.
 
-    Pages of other accounts, and of the kind an account did not resolve to, are
-    dropped before any page is judged. The found accounts are written once, as
-    they select pages, stored rows and fresh rows alike.
+    The found accounts are written once, as they select pages, stored rows and fresh rows alike.
     """
     resolved = lk.resolve_accounts(handles, _t(spark, tables_dir, "account_lookups"))
     found = materialize(resolved.where(F.col("kind").isin(*lk.FOUND_KINDS)), "found-accounts")
-    pages = _t(spark, tables_dir, "listing_pages").join(found.select(*pg.LISTING), pg.LISTING, "left_semi")
-    fresh = pg.normalize_repos(pg.flatten_pages(_kept(pages)))
-    return found, fresh.drop("kind")
+    fresh, _ = fresh_rows(_t(spark, tables_dir, "listing_pages"), found)
+    return found, fresh
 
 
 def merge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

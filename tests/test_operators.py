@@ -374,8 +374,8 @@ def test_text_round_trips_and_time_only_text(spark):
     assert [r["t"] for r in back] == topics
     times = spark.createDataFrame([("12:30",), ("2024-02-09 22:10:46+00:00",)], "t string")
     assert [r[0] is None for r in times.select(parse_timestamp("t")).collect()] == [True, False]
-    bodies = spark.createDataFrame([("[]\n",), ("[1",), ("[1]\t\r\n",)], "b string")
-    assert [r[0] for r in bodies.select(is_json_array("b")).collect()] == [True, False, True]
+    bodies = spark.createDataFrame([("[]\n",), ("[1",), ("[1]\t\r\n",), ("[1][2]",), ("[] []",), (None,)], "b string")
+    assert [r[0] for r in bodies.select(is_json_array("b")).collect()] == [True, False, True, False, False, False]
 
 
 def test_page_numbered_below_one_fails_its_listing(spark):

@@ -80,3 +80,17 @@ def test_results_do_not_depend_on_partitioning(spark, op):
     a = sorted(rows_of(op(base).collect()), key=sort_key)
     b = sorted(rows_of(op(base.repartition(17, "name")).collect()), key=sort_key)
     assert a == b
+
+
+@pytest.mark.parametrize("job", [jobs.truncate_pages, jobs.normalize_repos, jobs.merge_snapshot])
+def test_page_bodies_are_shuffled_once(spark, job):
+    """Without broadcasts, as with tables that are too large for them."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = plan_of(job(spark, data_dir(SF)))
+    finally:
+        spark.conf.set(setting, before)
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", plan, re.M)
+    assert sum("body#" in columns for columns in exchanges) == 1
