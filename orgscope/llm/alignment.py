@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import sha256
 from itertools import accumulate
 from typing import NamedTuple
@@ -31,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from orgscope.llm.bpe import byte_letters
 from orgscope.llm.corpus import documents
@@ -89,20 +90,24 @@ class Aligner:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def word(self, word: str) -> Alignment | None:
-        """The alignment of a word that starts with a space; null if either tokenizer's bytes differ from it."""
-        if word in self.known:
-            return self.known[word]
-        found = self._align(word)
-        if len(word) <= REMEMBERED_LETTERS:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[word] = found
+    def words(self, words: list[str]) -> list[Alignment | None]:
+        """The alignments of words that start with a space; null where either tokenizer's bytes differ from the word."""
+        known = self.known
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        if new:
+            if len(known) + len(new) > REMEMBERED_WORDS:
+                known = self.known = {w: known[w] for w in dict.fromkeys(words) if w in known}
+            coded = self.byte_level.encode_batch(new, add_special_tokens=False)
+            pieces = self.pieces.encode([w[1:] for w in new], return_type="proto", num_threads=1)
+            known.update(zip(new, map(self._align, new, coded, pieces)))
+        found = [known[w] for w in words]
+        for word in new:
+            if len(word) > REMEMBERED_LETTERS:
+                del known[word]
         return found
 
-    def _align(self, word: str) -> Alignment | None:
-        coded = self.byte_level.encode(word, add_special_tokens=False)
-        spans = self.pieces.encode(word[1:], return_type="proto").pieces
+    def _align(self, word: str, coded: Encoding, pieces: object) -> Alignment | None:
+        spans = pieces.pieces
         data, first, second = word.encode(), coded.ids, [p.id for p in spans]
         first_bytes, second_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
         if b"".join(first_bytes) != data or b"".join(second_bytes) != data:
@@ -110,7 +115,7 @@ class Aligner:
         if len(data) == len(word):  # no token spells only part of a character
             first_ends, second_ends = [end for _, end in coded.offsets], [p.end + 1 for p in spans]
         else:
-            at = [0, *accumulate(len(c.encode()) for c in word)]  # characters to bytes
+            at = [0, *accumulate([len(c.encode()) for c in word])]  # characters to bytes
             first_ends = token_ends([(at[a], at[b]) for a, b in coded.offsets], list(map(len, first_bytes)))
             # the space before the text belongs to the first piece
             second_ends = token_ends([(p.begin + (i > 0), p.end + 1) for i, p in enumerate(spans)], list(map(len, second_bytes)))
@@ -118,13 +123,23 @@ class Aligner:
         second_tokens = {end: count for count, end in enumerate(second_ends, 1)}
         for c, end in enumerate(first_ends, 1):
             d = second_tokens.get(end)
-            if d:
+            if d and c - a == d - b == 1:
+                text.append(f"{first[a]}|{second[b]}")
+                links.append(first[a] << 32 | second[b])
+                a, b = c, d
+            elif d:
                 text.append(f"{','.join(map(str, first[a:c]))}|{','.join(map(str, second[b:d]))}")
                 links += [x << 32 | y for x in first[a:c] for y in second[b:d]]
                 a, b = c, d
         return Alignment(len(first), len(second), len(text), ";".join(text), array("q", links).tobytes())
 
 
+@lru_cache(maxsize=1)
+def shared_aligner(folder: str) -> Aligner:
+    """The aligner of this process, so that the words of one task are still known in the next."""
+    return Aligner(folder)
+
+
 @dataclass
 class Aligned:
     """A document's tokens, groups and links: how often each different one occurs, and a digest of the groups."""
@@ -151,7 +166,7 @@ def align_text(aligner: Aligner, text: str | None) -> Aligned:
     """Align a whole text. One that is null or empty, or that either tokenizer does not spell exactly, has no tokens."""
     out, digest = Aligned(), sha256()
     for words in text_parts(text) if text else ():
-        found = [aligner.word(w) for w in words]
+        found = aligner.words(words)
         if None in found:
             return Aligned()
         digest.update((";" * (out.groups > 0) + ";".join([a.text for a in found])).encode())
@@ -171,7 +186,7 @@ BATCHES = """batch long, ids array<long>, first array<long>, second array<long>,
 
 def _align_batches(folder: str, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each batch of documents, with its different links and how many documents have each."""
-    aligner, task, number = Aligner(folder), TaskContext.get().partitionId(), 0
+    aligner, task, number = shared_aligner(folder), TaskContext.get().partitionId(), 0
 
     def close(ids: list, found: list[Aligned]) -> pa.RecordBatch:
         links, places = np.unique(np.concatenate([a.links for a in found]), return_inverse=True)
