@@ -17,6 +17,7 @@ from orgscope.llm.corpus import documents
 
 SIZES = (2, 3, 4)
 SLOT_BITS = 16
+PIECE_BYTES = 1 << 18
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
@@ -43,6 +44,18 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
             yield slots
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The n-gram slots of texts laid end to end, a bounded number of bytes at a time, and where each text's begin.
+
+    A piece looks a few bytes ahead, so that cutting a long text loses no n-gram.
+    """
+    for start in range(0, len(data), PIECE_BYTES):
+        end = min(start + PIECE_BYTES, len(data))
+        ahead = min(end + max(SIZES) - 1, len(data))
+        edges = np.clip(offsets, start, ahead) - start
+        yield [slots[: end - start] for slots in _ngrams(data[start:ahead], edges)], np.minimum(edges, end - start)
+
+
 def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Lower-cased texts, some at a time: first and last row, their bytes, and where each starts."""
     data, offsets = packing.text_bytes(pc.utf8_lower(column))
@@ -59,21 +72,22 @@ def fit_language(labelled: DataFrame, sample_rows: int = 50_000) -> LanguageMode
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     share = min(1.0, sample_rows / max(1, rows.count()))
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        rows = rows.where(F.xxhash64("text") < int(share * (1 << 64)) - (1 << 63))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for part in parts:
             for first, last, data, offsets in _texts(part.column(0)):
                 languages = np.array(part.column(1).slice(first, last - first).to_pylist(), object)
-                owner = np.repeat(np.arange(last - first), np.diff(offsets))
-                grams = list(_ngrams(data, offsets))
                 for language in set(languages):
-                    own = (languages == language)[owner]
                     total = totals.setdefault(language, np.zeros((1 << SLOT_BITS) + 2, np.int64))
                     total[-1] += int((languages == language).sum())
-                    for slots in grams:
-                        total[:-1] += np.bincount(slots[own], minlength=(1 << SLOT_BITS) + 1)
+                for grams, edges in _pieces(data, offsets):
+                    owner = np.repeat(np.arange(last - first), np.diff(edges))
+                    for language in set(languages[owner]):
+                        own = (languages == language)[owner]
+                        for slots in grams:
+                            totals[language][:-1] += np.bincount(slots[own], minlength=(1 << SLOT_BITS) + 1)
         for language, total in totals.items():
             slots = np.flatnonzero(total)
             columns = [pa.array([language] * len(slots)), pa.array(slots), pa.array(total[slots])]
@@ -104,10 +118,12 @@ def tell_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = [], []
             known = [bool(own.languages) and t is not None and LETTER.search(t) is not None for t in part.column(1).to_pylist()]
             for first, last, data, offsets in _texts(part.column(1)):
-                sums = np.zeros((len(data) + 1, len(own.languages)), np.float64)
                 if own.languages:
-                    sums[1:] = np.cumsum(sum(own.slots[slots] for slots in _ngrams(data, offsets)), axis=0, dtype=np.float64)
-                    logs = sums[offsets[1:]] - sums[offsets[:-1]] + own.priors
+                    logs = np.tile(own.priors, (last - first, 1))
+                    for grams, edges in _pieces(data, offsets):
+                        sums = np.zeros((edges[-1] + 1, len(own.languages)))
+                        np.cumsum(sum(own.slots[slots] for slots in grams), axis=0, out=sums[1:])
+                        logs += sums[edges[1:]] - sums[edges[:-1]]
                     chances = np.exp(logs - logs.max(axis=1, keepdims=True))
                     chances /= chances.sum(axis=1, keepdims=True)
                 for i in range(last - first):

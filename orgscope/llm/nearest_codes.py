@@ -20,9 +20,10 @@ CODE_BITS = SEGMENTS * SEGMENT_BITS
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code with a bit set for each positive value among the first 64; null for a null vector.
+    """A 64-bit code with a bit set for each positive value; null for a null vector.
 
-    Null and missing values count as not positive.
+    Null and missing values count as not positive. Vectors of more than 64 values fail, as a code
+    would leave out some of them.
     """
     bits = [
         F.when(F.get(vector, F.lit(i)) > 0, F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0))
@@ -31,7 +32,8 @@ def sign_code(vector: Column) -> Column:
     code = bits[0]
     for bit in bits[1:]:
         code = code.bitwiseOR(bit)
-    return F.when(vector.isNotNull(), code.cast("long"))
+    too_long = F.raise_error(F.lit(f"a code holds vectors of at most {CODE_BITS} values"))
+    return F.when(F.size(vector) > CODE_BITS, too_long.cast("long")).when(vector.isNotNull(), code.cast("long"))
 
 
 def _segments(code: Column) -> Column:
