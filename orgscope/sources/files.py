@@ -39,14 +39,13 @@ def _text_schema(names: list[str]) -> T.StructType:
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the registry CSV (header 'Organization,Type,Github') with a declared schema.
+    """Read the registry CSV (header 'Organization,Type,Github') with a declared schema, in the order of its lines.
 
     The header must match in names and order, or the read fails. Text is kept as
     written (no trimming, no case change); CRLF line ends and a blank last line are
     handled; an empty field reads as null.
     """
-    df = spark.read.schema(_text_schema(REGISTRY_HEADER)).options(**READ_CSV).csv(path)
-    return df.toDF(*REGISTRY_NAMES)
+    return read_text_csv(spark, path, REGISTRY_HEADER, REGISTRY_NAMES)
 
 
 def write_registry_csv(registry: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from orgscope.plans.catalog_build import write_store
-from orgscope.sources.files import read_snapshot_files
+from orgscope.sources.files import read_registry_csv, read_snapshot_files
 from orgscope.sources.tables import read_table
 from tests.compare import assert_same_bag
 from tests.conftest import data_dir
@@ -73,3 +73,11 @@ def test_catalog_csv_reads_python_style_booleans_and_none(spark):
     assert rows["r"]["pushed_at"] is None
     assert rows["r"]["created_at"] == dt.datetime(2024, 2, 9, 22, 10, 46)
     assert rows["r"]["topics"] == ["maps", "open-data"] and rows["s"]["topics"] == []
+
+
+def test_registry_keeps_file_order_and_skips_a_blank_last_line(spark, tmp_path):
+    for part in range(3):
+        lines = ["Organization,Type,Github", *(f"Made up {part}{i} ,Newsroom,https://h.example/{part}{i}" for i in range(200)), "", ""]
+        (tmp_path / f"part-{part}.csv").write_bytes("\r\n".join(lines).encode())
+    rows = read_registry_csv(spark, str(tmp_path)).collect()
+    assert [r["organization"] for r in rows] == [f"Made up {part}{i} " for part in range(3) for i in range(200)]
