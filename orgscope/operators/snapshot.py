@@ -14,9 +14,9 @@ from orgscope.functions import format_timestamp, parse_timestamp
 from orgscope.schemas import CATALOG_COLUMNS, TIME_COLUMNS
 
 
-def parse_snapshot(rows: DataFrame) -> DataFrame:
-    """Snapshot rows with their three time texts parsed into instants ('None' gives null)."""
-    return rows.select(*[parse_timestamp(c).alias(c) if c in TIME_COLUMNS else F.col(c) for c in CATALOG_COLUMNS])
+def parse_snapshot(rows: DataFrame, *others: str) -> DataFrame:
+    """Snapshot rows with their three time texts parsed into instants ('None' gives null), and any other columns named."""
+    return rows.select(*[parse_timestamp(c).alias(c) if c in TIME_COLUMNS else F.col(c) for c in CATALOG_COLUMNS], *others)
 
 
 def snapshot_text(repos: DataFrame) -> DataFrame:

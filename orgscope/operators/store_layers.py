@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgscope.functions import parse_timestamp
-from orgscope.schemas import STORE_LAYER_ROWS
+from orgscope.operators.snapshot import parse_snapshot
+from orgscope.schemas import CATALOG_COLUMNS, STORE_LAYER_ROWS
 
 
 def newest_entries(layers: DataFrame) -> DataFrame:
@@ -93,3 +94,40 @@ def renamed_repos(layers: DataFrame, rows: DataFrame) -> DataFrame:
         F.max(F.col("name") != F.col("other")).over(repo).alias("unclear"),
     )
     return followed.where("NOT unclear AND old_name <> new_name").drop("unclear")
+
+
+def _observations(layers: DataFrame, manifest: DataFrame) -> DataFrame:
+    """When each account's listing was stored, and when the next one was; a snapshot counts before layers of the same time."""
+    in_layers = layers.groupBy("handle", "layer_id").agg(F.max("stored_at").alias("stored_at")).withColumn("snapshot", F.lit(False))
+    snapshots = manifest.select("handle", F.lit(0).cast("long").alias("layer_id"), "stored_at", F.lit(True).alias("snapshot"))
+    chosen = F.max(F.struct("snapshot", "layer_id")).alias("chosen")
+    at_once = in_layers.unionByName(snapshots).groupBy("handle", "stored_at").agg(chosen)
+    following = F.lead("stored_at").over(Window.partitionBy("handle").orderBy("stored_at"))
+    return at_once.select(F.col("handle").alias("org"), "chosen.*", "stored_at", following.alias("next_stored_at"))
+
+
+def repository_history(layers: DataFrame, rows: DataFrame, manifest: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
+    """Every row that was ever stored, typed, with the time from which and up to which it stood.
+
+    A row stands from the run that stored it until the account's next run that did not; ``valid_to`` is null if
+    none followed. A row that came back has one entry per stretch. Rows equal in all columns count once.
+
+    Rows are grouped by all their columns, so the largest account spreads over many tasks. What a group holds is one
+    pair of times per run. A stretch starts at a time that is no held run's next, and ends at a next time not held.
+    """
+    in_layers = rows.select("layer_id", F.lit(False).alias("snapshot"), *CATALOG_COLUMNS)
+    in_snapshots = snapshot_rows.select(F.lit(0).cast("long").alias("layer_id"), F.lit(True).alias("snapshot"), *CATALOG_COLUMNS)
+    stored = in_layers.unionByName(in_snapshots).join(_observations(layers, manifest), ["org", "layer_id", "snapshot"])
+    typed = parse_snapshot(stored, "stored_at", "next_stored_at")
+    held = typed.groupBy(*CATALOG_COLUMNS).agg(F.collect_set(F.struct("stored_at", "next_stored_at")).alias("held"))
+    at, following = F.col("held.stored_at"), F.col("held.next_stored_at")
+    starts, ends = F.array_sort(F.array_except(at, following)), F.array_sort(F.array_except(following, at))
+    stretches = F.arrays_zip(starts.alias("valid_from"), ends.alias("valid_to"))
+    return held.select(*CATALOG_COLUMNS, F.inline(stretches).alias("valid_from", "valid_to"))
+
+
+def rows_at(history: DataFrame, time: str) -> DataFrame:
+    """The catalog as it stood at a time, from ``repository_history``."""
+    moment = F.lit(time).cast("timestamp")
+    stood = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return history.where(stood).select(*CATALOG_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgscope.operators import catalog as cat
+from orgscope.operators import forks as fk
 from orgscope.operators import lookups as lk
 from orgscope.operators import pages as pg
 from orgscope.operators import registry as reg
@@ -20,6 +21,7 @@ from orgscope.operators import reports as rp
 from orgscope.operators import search_index as si
 from orgscope.operators import snapshot as snap
 from orgscope.operators import store_layers as sl
+from orgscope.operators.next_calls import next_calls
 from orgscope.plans.catalog_build import BuildInputs, fresh_rows, write_store
 from orgscope.plans.catalog_build import build_catalog as run_build
 from orgscope.plans import refresh as rf
@@ -181,6 +183,14 @@ def plan_refresh_forced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.plan_refresh(_handles(spark, tables_dir), None, force=True)
 
 
+def plan_next_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups and listing pages still to be fetched for the registry with its accepted proposals."""
+    registry, proposals = _t(spark, tables_dir, "account_registry"), _t(spark, tables_dir, "registry_proposals")
+    handles = reg.registry_handles(reg.merge_proposals(registry, proposals)).where("handle <> ''")
+    wanted = materialize(snap.plan_refresh(handles, _t(spark, tables_dir, "snapshot_manifest")), "wanted-accounts")
+    return next_calls(wanted, _t(spark, tables_dir, "account_lookups"), _judged(spark, tables_dir))
+
+
 def truncate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed listing pages kept for reading."""
     return _kept(_t(spark, tables_dir, "listing_pages")).select(*pg.PAGE_COLUMNS)
@@ -336,6 +346,12 @@ def trace_renamed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.renamed_repos(_t(spark, tables_dir, "store_layers"), _t(spark, tables_dir, "store_layer_rows"))
 
 
+def build_repository_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored runs as one dated history of repository rows, written as a table and read back."""
+    names = ("store_layers", "store_layer_rows", "snapshot_manifest", "snapshot_rows")
+    return materialize(sl.repository_history(*(_t(spark, tables_dir, name) for name in names)), "repository-history")
+
+
 def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows and manifest written as a JSON store; the manifest read back with row counts."""
     store = write_store(
@@ -422,6 +438,20 @@ def publish_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_catalog_csv(spark, path)
 
 
+# --- forks ---------------------------------------------------------------------------------
+
+def trace_fork_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The projects that catalog repositories come from through chains of forks, and how far each has spread."""
+    origins = fk.fork_origins(fk.latest_parents(_t(spark, tables_dir, "fork_parents")))
+    return fk.fork_spread(_catalog(spark, tables_dir), origins)
+
+
+def suggest_registry_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts missing from the registry whose repositories the listed accounts fork."""
+    parents = fk.latest_parents(_t(spark, tables_dir, "fork_parents"))
+    return fk.unlisted_upstreams(_catalog(spark, tables_dir), parents, _handles(spark, tables_dir))
+
+
 # --- reports -----------------------------------------------------------------------------
 
 def org_report(spark: SparkSession, tables_dir: str) -> DataFrame:

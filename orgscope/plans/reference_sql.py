@@ -10,6 +10,8 @@ Shared pieces are CTE text composed into the constants below.
 
 from __future__ import annotations
 
+from orgscope.schemas import CATALOG_COLUMNS
+
 # Outer white space stripped from handles: the RE2 form of Unicode white space
 # plus the information separators U+001C to U+001F.
 _STRIP = r"^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$"
@@ -682,6 +684,66 @@ entries AS (
 SELECT *, ln((SELECT count(DISTINCT full_name) FROM repo_catalog) / count(*) OVER (PARTITION BY word)) AS rarity FROM entries"""
 
 
+PLAN_NEXT_CALLS_SQL = _with(
+    f"wanted AS (SELECT DISTINCT handle FROM ({MERGE_REGISTRY_PROPOSALS_SQL}) "
+    "WHERE handle <> '' AND handle NOT IN (SELECT handle FROM snapshot_manifest))",
+    _LATEST, _RESOLVE_OF.format(src="wanted"), _PAGES,
+) + """,
+good AS (SELECT handle, kind, page, reason FROM pv WHERE page >= 1 AND (reason IS NULL OR reason = 'empty')),
+ends AS (
+  SELECT handle, kind, coalesce((SELECT min(page) FROM good g WHERE g.handle = r.handle AND g.kind = r.kind AND reason = 'empty'),
+                                (SELECT max(page) FROM pv WHERE pv.handle = r.handle AND pv.kind = r.kind AND page >= 1), 1) AS last
+  FROM resolved r WHERE kind IN ('org', 'user')),
+due AS (SELECT handle, kind, unnest(range(1, last + 1))::INTEGER AS page FROM ends)
+SELECT * FROM due WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.handle = due.handle AND g.kind = due.kind AND g.page = due.page)
+UNION ALL
+SELECT w.handle, CASE WHEN o.status = 404 THEN 'user' ELSE 'org' END, NULL
+FROM wanted w
+LEFT JOIN latest o ON o.handle = w.handle AND o.kind = 'org'
+LEFT JOIN latest u ON u.handle = w.handle AND u.kind = 'user'
+WHERE coalesce(o.status, 0) NOT IN (200, 404) OR (o.status = 404 AND coalesce(u.status, 0) NOT IN (200, 404))"""
+
+BUILD_REPOSITORY_HISTORY_SQL = f"""
+WITH seen AS (
+  SELECT handle, layer_id, max(stored_at) AS stored_at, 0 AS snapshot FROM store_layers GROUP BY ALL
+  UNION ALL SELECT handle, NULL, stored_at, 1 FROM snapshot_manifest),
+observed AS (
+  SELECT *, row_number() OVER (PARTITION BY handle ORDER BY stored_at) AS place,
+         lead(stored_at) OVER (PARTITION BY handle ORDER BY stored_at) AS next_stored_at
+  FROM (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY handle, stored_at ORDER BY snapshot DESC, layer_id DESC) = 1)),
+held AS (
+  SELECT DISTINCT {_SNAPSHOT_TYPED}, place, stored_at, next_stored_at
+  FROM (SELECT o.place, o.stored_at, o.next_stored_at, r.* EXCLUDE (layer_id)
+        FROM observed o JOIN store_layer_rows r ON r.org = o.handle AND r.layer_id = o.layer_id
+        UNION ALL SELECT o.place, o.stored_at, o.next_stored_at, r.*
+        FROM observed o JOIN snapshot_rows r ON r.org = o.handle WHERE o.snapshot = 1)),
+islands AS (
+  SELECT *, place - row_number() OVER (PARTITION BY {", ".join(CATALOG_COLUMNS)} ORDER BY place) AS island FROM held)
+SELECT {", ".join(CATALOG_COLUMNS)}, {_utc('min(stored_at)')} AS valid_from, {_utc('arg_max_null(next_stored_at, place)')} AS valid_to
+FROM islands GROUP BY {", ".join(CATALOG_COLUMNS)}, island"""
+
+_PARENTS = """
+parents AS (
+  SELECT full_name, parent_full_name AS parent FROM fork_parents
+  QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY fetched_at DESC, parent_full_name DESC NULLS LAST) = 1),
+linked AS (SELECT * FROM parents WHERE parent IS NOT NULL)"""
+
+TRACE_FORK_ORIGINS_SQL = """WITH RECURSIVE""" + _PARENTS + """,
+back AS (
+  SELECT parent AS origin, full_name, 1 AS steps FROM linked WHERE parent NOT IN (SELECT full_name FROM linked)
+  UNION ALL SELECT b.origin, l.full_name, b.steps + 1 FROM back b JOIN linked l ON l.parent = b.full_name)
+SELECT origin, count(DISTINCT full_name) AS forks, count(DISTINCT org) AS accounts, max(steps) AS depth,
+       origin IN (SELECT full_name FROM repo_catalog) AS in_catalog
+FROM back JOIN repo_catalog USING (full_name) GROUP BY origin"""
+
+SUGGEST_REGISTRY_ACCOUNTS_SQL = _with(_REG_HANDLES, _PARENTS) + """
+SELECT lower(split_part(parent, '/', 1)) AS handle, count(DISTINCT org) AS accounts, count(DISTINCT parent) AS projects,
+       count(DISTINCT full_name) AS forks
+FROM linked JOIN repo_catalog USING (full_name)
+WHERE org IN (SELECT handle FROM reg) AND lower(split_part(parent, '/', 1)) NOT IN (SELECT handle FROM reg)
+GROUP BY 1"""
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")

@@ -56,6 +56,8 @@ SNAPSHOT_ROWS = _struct(*[(c, S if c in TIME_COLUMNS else _CATALOG_TYPES[c]) for
 STORE_LAYERS = _struct(("layer_id", L), ("handle", S), ("stored_at", TS))
 STORE_LAYER_ROWS = T.StructType([T.StructField("layer_id", L, True), *SNAPSHOT_ROWS.fields])
 
+FORK_PARENTS = _struct(("full_name", S), ("parent_full_name", S), ("fetched_at", TS))
+
 LICENSE = _struct(("key", S), ("name", S), ("spdx_id", S))
 
 # One element of a listing page body, as the code host returns it.
@@ -77,4 +79,5 @@ TABLES = {
     "repo_catalog": REPO_CATALOG,
     "store_layers": STORE_LAYERS,
     "store_layer_rows": STORE_LAYER_ROWS,
+    "fork_parents": FORK_PARENTS,
 }

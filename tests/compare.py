@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "account_registry", "registry_proposals", "account_lookups", "listing_pages",
-    "snapshot_manifest", "snapshot_rows", "repo_catalog", "store_layers", "store_layer_rows",
+    "snapshot_manifest", "snapshot_rows", "repo_catalog", "store_layers", "store_layer_rows", "fork_parents",
 ]
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from orgscope.operators import store_layers as sl
-from orgscope.schemas import STORE_LAYER_ROWS, STORE_LAYERS
+from orgscope.schemas import SNAPSHOT_MANIFEST, SNAPSHOT_ROWS, STORE_LAYER_ROWS, STORE_LAYERS
 
 
 def day(n):
@@ -88,6 +88,27 @@ def test_renames(tables):
     }
 
 
+def test_dated_history(spark, tables):
+    layers, rows = tables(
+        [*[(n, "a", day(n)) for n in (1, 2, 3, 4)], (9, "a", day(4)), (5, "a", day(6)), (1, "b", day(1)), (2, "b", day(2))],
+        [
+            *[row(n, "a", "kept") for n in (1, 2, 3, 9)], row(2, "a", "kept"),
+            *[row(n, "a", "back") for n in (1, 3)],
+            row(4, "a", "same time as a greater layer"), row(5, "a", "same time as the snapshot"), row(7, "a", "stopped run"),
+            row(1, "b", "gone"),  # replaced by an empty listing
+        ],
+    )
+    snapshots = spark.createDataFrame([row(0, "a", "kept")[1:], row(0, "z", "not in the manifest")[1:]], SNAPSHOT_ROWS)
+    manifest = spark.createDataFrame([("a", day(6))], SNAPSHOT_MANIFEST)
+    found = sl.repository_history(layers, rows, manifest, snapshots)
+    assert {(r["name"], r["valid_from"], r["valid_to"]) for r in found.collect()} == {
+        ("kept", day(1), None), ("back", day(1), day(2)), ("back", day(3), day(4)), ("gone", day(1), day(2)),
+    }
+    assert found.count() == 4
+    at = {n: sorted(r["name"] for r in sl.rows_at(found, f"2025-01-0{n} 12:00:00").collect()) for n in (1, 2, 3, 5)}
+    assert at == {1: ["back", "gone", "kept"], 2: ["kept"], 3: ["back", "kept"], 5: ["kept"]}
+
+
 def test_no_layers(tables):
     for operator in (sl.current_rows, sl.layer_history, sl.renamed_repos):
         assert operator(*tables([], [])).count() == 0
