@@ -179,13 +179,16 @@ def flatten_pages(kept: DataFrame) -> DataFrame:
     ``position`` is the 1-based index in the array. Times stay as their text,
     ``license_name`` is the name inside the licence object.
     """
-    exploded = kept.select(
-        *PAGE_KEY,
-        F.posexplode(F.from_json("body", RAW_PAGE)).alias("pos", "r"),
-    )
+    return flatten_records(kept.select(*PAGE_KEY, F.from_json("body", RAW_PAGE).alias("records")))
+
+
+def flatten_records(pages: DataFrame, *others: str) -> DataFrame:
+    """As ``flatten_pages``, for pages whose bodies are parsed already (``records``), with any other columns named."""
+    exploded = pages.select(*PAGE_KEY, *others, F.posexplode("records").alias("pos", "r"))
     r = F.col("r")
     return exploded.select(
         *PAGE_KEY,
+        *others,
         (F.col("pos") + 1).cast("int").alias("position"),
         r["id"].alias("id"),
         r["name"].alias("name"),

@@ -22,6 +22,7 @@ from orgscope.operators import search_index as si
 from orgscope.operators import snapshot as snap
 from orgscope.operators import store_layers as sl
 from orgscope.operators.next_calls import next_calls
+from orgscope.operators.shared_names import account_groups
 from orgscope.plans.catalog_build import BuildInputs, fresh_rows, write_store
 from orgscope.plans.catalog_build import build_catalog as run_build
 from orgscope.plans import refresh as rf
@@ -30,6 +31,7 @@ from orgscope.plans.snapshot_store import SnapshotFolder
 from orgscope.sources import files
 from orgscope.sources.tables import read_table
 from orgscope.session import home_dir, materialize, new_run_dir, use_utc
+from orgscope.streaming.catalog import run_catalog_stream
 from orgscope.streaming.listings import (
     failed_listing_alerts,
     ingested_repos,
@@ -446,6 +448,11 @@ def trace_fork_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fk.fork_spread(_catalog(spark, tables_dir), origins)
 
 
+def shared_repo_name_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts linked by forks of two or more names that they share."""
+    return account_groups(_catalog(spark, tables_dir))
+
+
 def suggest_registry_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts missing from the registry whose repositories the listed accounts fork."""
     parents = fk.latest_parents(_t(spark, tables_dir, "fork_parents"))
@@ -646,3 +653,12 @@ def stream_lookup_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     stream = lookup_stream(spark, tables_dir, glob="account_lookups.parquet")
     return current_resolutions(run_lookup_resolution(spark, stream, new_run_dir(spark, "lookup-stream")))
+
+
+def stream_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole catalog kept current from both streams, with stored snapshots where a fresh listing is incomplete."""
+    given = _inputs(spark, tables_dir)
+    lookups = lookup_stream(spark, tables_dir, glob="account_lookups.parquet")
+    pages = listing_page_stream(spark, tables_dir, glob="listing_pages.parquet")
+    home = new_run_dir(spark, "catalog-stream")
+    return run_catalog_stream(spark, given.registry, lookups, pages, given.manifest, given.snapshot_rows, home)

@@ -744,6 +744,31 @@ WHERE org IN (SELECT handle FROM reg) AND lower(split_part(parent, '/', 1)) NOT
 GROUP BY 1"""
 
 
+STREAM_CATALOG_SQL = _with(
+    _REG_HANDLES, _LATEST, _RESOLVE_OF.format(src="reg"), _PAGES, _RECORDS, _NORMALIZED,
+    "first_bad AS (SELECT handle, kind, arg_min(gap OR reason <> 'empty', page) AS failed FROM pb WHERE bad GROUP BY ALL)",
+    "complete AS (SELECT DISTINCT handle, kind FROM pb EXCEPT SELECT handle, kind FROM first_bad WHERE failed)",
+    "fresh AS (SELECT handle, kind FROM resolved WHERE (handle, kind) IN (SELECT (handle, kind) FROM complete))",
+) + f"""
+SELECT 'fresh' AS source, {", ".join(CATALOG_COLUMNS)} FROM norm WHERE (org, kind) IN (SELECT (handle, kind) FROM fresh)
+UNION ALL
+SELECT 'stored', {_SNAPSHOT_TYPED} FROM snapshot_rows
+WHERE org IN (SELECT handle FROM resolved WHERE kind <> 'unknown') AND org NOT IN (SELECT handle FROM fresh)
+  AND org IN (SELECT handle FROM snapshot_manifest)"""
+
+
+SHARED_REPO_NAME_COMPONENTS_SQL = """
+WITH RECURSIVE held AS (SELECT org, name, bool_or(fork) AS fork FROM repo_catalog WHERE name IS NOT NULL AND fork IS NOT NULL GROUP BY ALL),
+links AS (
+  SELECT a.org AS a, b.org AS b FROM held a JOIN held b ON a.name = b.name AND a.org <> b.org AND (a.fork OR b.fork)
+  GROUP BY ALL HAVING count(*) >= 2),
+reached AS (
+  SELECT DISTINCT org, org AS other FROM repo_catalog
+  UNION SELECT r.org, l.b FROM reached r JOIN links l ON l.a = r.other),
+groups AS (SELECT org, min(other) AS component FROM reached GROUP BY org)
+SELECT org, component, count(*) OVER (PARTITION BY component) AS size FROM groups"""
+
+
 def sql_for(name: str) -> str | None:
     """The reference SQL of a job, by job name, or None when there is none."""
     return globals().get(f"{name.upper()}_SQL")

@@ -6,9 +6,6 @@ each run its catalog and reports; and ``releases``, the catalogs handed to reade
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +15,10 @@ from orgscope.operators.registry import require_valid_registry
 from orgscope.operators.snapshot import parse_snapshot, snapshot_text
 from orgscope.plans.catalog_build import BuildInputs, fetch_accounts
 from orgscope.plans.snapshot_store import SnapshotFolder
-from orgscope.session import finished_tables, working_tables
+from orgscope.session import finished_tables, run_name, working_tables
 from orgscope.sources.files import write_report_csv
 
 
-def _new_run() -> str:
-    """A folder name that sorts by time and that no other run has."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
-
-
 def refresh_catalog(spark: SparkSession, inputs: BuildInputs, home: str, path: str, force: bool = False) -> DataFrame:
     """Fetch the accounts that the store lacks, or all when forced, add them to it and write the catalog at ``path``.
 
@@ -65,7 +57,7 @@ def refresh_and_report(spark: SparkSession, inputs: BuildInputs, home: str, forc
 
     Returns the account report, ordered by account.
     """
-    folder = f"{home}/runs/{_new_run()}"
+    folder = f"{home}/runs/{run_name()}"
     catalog = refresh_catalog(spark, inputs, home, f"{folder}/catalog", force)
     reports.org_report(catalog).write.parquet(f"{folder}/org-report")
     report = spark.read.parquet(f"{folder}/org-report").orderBy("org")
@@ -102,7 +94,7 @@ def release_catalog(built: DataFrame, comparison: DataFrame, home: str) -> bool:
     """Write ``built`` as the new release, unless the comparison has a lost account; says whether it did."""
     if not comparison.where("lost").isEmpty():
         return False
-    built.write.parquet(f"{home}/releases/{_new_run()}")
+    built.write.parquet(f"{home}/releases/{run_name()}")
     return True
 
 

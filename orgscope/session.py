@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/orgscope/{label}-{uuid.uuid4().hex}"
 
 
+def run_name() -> str:
+    """A folder name that sorts by time and that no other run has."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 #: The working tables written since the innermost ``working_tables`` began; null outside of one.
 _working: ContextVar[list[str] | None] = ContextVar("working", default=None)
 

@@ -1,24 +1,12 @@
 """Listing pages as a stream: typed repository rows, failure alerts and running reports.
 
-Pages arrive in landing order; a retry replaces an earlier attempt of the same
-page, and a page that later turns bad withdraws the pages after it. The state is
-kept per page, from marks that merge across micro-batches (the latest attempt and
-the smallest attempt at that time, as in batch judging):
-
-1. The micro-batch's attempts are reduced per page to their marks, plus the body
-   of the batch's latest attempt.
-2. Each touched page's marks are merged with its previous state. When the page's
-   latest attempt comes from this batch, its body is flattened now and its
-   records are stored under this batch; otherwise its earlier records stay current.
-3. For each touched listing, the narrow page states of the whole listing decide
-   where the listing stops and whether it failed.
-
-A batch therefore parses only its own bodies and reads only narrow page states,
-never earlier bodies, even for the largest listing. Every part of a batch is
-written through ``VersionedStore`` and committed together, so a micro-batch
-replayed after a failure counts once; the stream's checkpoint makes a restart
-resume where it stopped. Only the touched hash buckets (at most ``BUCKETS``
-numbers) reach the driver, to prune state reads.
+The stream parses every landed attempt of a page once and appends it to a table of attempts, through Spark's own
+file sink: its checkpoint and log see to it that a restart neither loses nor doubles rows. A micro-batch handles
+its own pages only, however much has landed before.
+
+What counts is decided when the table is read, also between micro-batches: the latest attempt of each page, then
+where each listing stops. So a retry replaces an earlier attempt, and a page that turns bad withdraws the pages
+after it, in whatever order they arrive. These decisions read narrow signatures, not the records.
 """
 
 from __future__ import annotations
@@ -30,22 +18,18 @@ from pyspark.sql import functions as F
 
 from orgscope.functions import month_label, month_start
 from orgscope.operators.pages import (
-    LISTING,
     PAGE_KEY,
     attempt_signature,
     failed_listings,
-    flatten_pages,
+    flatten_records,
+    kept_page_keys,
     latest_marks,
-    listing_stops,
     normalize_columns,
     verdicts,
 )
 from orgscope.operators.reports import summarize_orgs
-from orgscope.schemas import LISTING_PAGES
+from orgscope.schemas import LISTING_PAGES, RAW_PAGE
 from orgscope.session import materialize
-from orgscope.streaming.versioned import VersionedStore, current_rows
-
-BUCKETS = 64
 
 RECORD_COLUMNS = [
     "kind", "page", "position", "org", "name", "full_name", "homepage", "description", "language",
@@ -54,10 +38,6 @@ RECORD_COLUMNS = [
 ]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("handle", "kind"), F.lit(BUCKETS)).cast("int")
-
-
 def listing_page_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed listing pages from Parquet files under ``source``."""
     reader = spark.readStream.schema(LISTING_PAGES).option("pathGlobFilter", glob)
@@ -66,143 +46,65 @@ def listing_page_stream(spark: SparkSession, source: str, glob: str = "*.parquet
     return reader.parquet(source)
 
 
+def page_attempts(pages: DataFrame) -> DataFrame:
+    """Landed attempts with their body-free signature and their parsed records."""
+    return pages.select(*PAGE_KEY, "fetched_at", attempt_signature().alias("sig"), F.from_json("body", RAW_PAGE).alias("records"))
+
+
 @dataclass
-class ListingState:
-    """The state folder of a listing stream: versioned page states, records, stops and alerts."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def store(self) -> VersionedStore:
-        return VersionedStore(self.spark, f"{self.root}/versions")
-
-    def page_states(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The latest committed state of every page: page key, ``hi``, ``lo``, ``body_batch``, bucket."""
-        states = self.store.read("pages")
-        if buckets is not None:
-            states = states.where(F.col("bucket").isin(buckets))
-        if before is not None:
-            states = states.where(F.col("batch") < before)
-        last = states.groupBy(*PAGE_KEY).agg(F.max(F.struct("batch", "hi", "lo", "body_batch")).alias("s"))
-        return last.select(*PAGE_KEY, "s.hi", "s.lo", "s.body_batch", _bucket().alias("bucket"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the page states and recompute its listings."""
-        attempts = batch.select(*PAGE_KEY, "fetched_at", attempt_signature().alias("sig"), "body")
-        own = materialize(
-            attempts.groupBy(*PAGE_KEY)
-            .agg(*latest_marks(), F.max(F.struct("fetched_at", "sig", "body")).alias("hb"))
-            .withColumn("bucket", _bucket()),
-            "stream-batch-pages",
-        )
-        buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
-        has_earlier = bool(buckets) and self.store.has_commits()
-        earlier = self.page_states(before=batch_id, buckets=buckets) if has_earlier else None
-
-        own_marks = own.select(*PAGE_KEY, "hi", "lo", F.lit(batch_id).cast("long").alias("body_batch"))
-        if earlier is not None:
-            before_marks = earlier.join(own.select(*PAGE_KEY), PAGE_KEY, "left_semi").select(
-                *PAGE_KEY, "hi", "lo", "body_batch"
-            )
-            own_marks = own_marks.unionByName(before_marks)
-        merged = materialize(
-            own_marks.groupBy(*PAGE_KEY)
-            .agg(F.max(F.struct("hi", "body_batch")).alias("h"), F.min("lo").alias("lo"))
-            .select(*PAGE_KEY, F.col("h.hi").alias("hi"), "lo", F.col("h.body_batch").alias("body_batch"))
-            .withColumn("bucket", _bucket()),
-            "stream-page-states",
-        )
-
-        fresh_bodies = (
-            own.join(merged.where(F.col("body_batch") == batch_id).select(*PAGE_KEY), PAGE_KEY, "left_semi")
-            .select(*PAGE_KEY, F.col("hb.fetched_at").alias("fetched_at"), F.col("hb.body").alias("body"),
-                    F.col("hb.sig.records").alias("n"))
-            .where(F.col("n") > 0)
-        )
-        records = flatten_pages(fresh_bodies)
-        rows = records.join(fresh_bodies.select(*PAGE_KEY, "fetched_at"), PAGE_KEY).select(
-            "handle", "kind", "page", "position", "id", "fetched_at", *normalize_columns(records),
-            F.lit(batch_id).cast("long").alias("body_batch"),
-        )
-
-        listings = own.select(*LISTING).distinct()
-        listing_marks = merged.select(*PAGE_KEY, "hi", "lo")
-        if earlier is not None:
-            others = (
-                earlier.join(listings, LISTING, "left_semi")
-                .join(merged.select(*PAGE_KEY), PAGE_KEY, "left_anti")
-                .select(*PAGE_KEY, "hi", "lo")
-            )
-            listing_marks = listing_marks.unionByName(others)
-        judged = verdicts(listing_marks)
-        self.store.write(
-            batch_id,
-            {
-                "pages": (merged.select(*PAGE_KEY, "hi", "lo", "body_batch", "bucket"), []),
-                "records": (rows, []),
-                "touched": (listings, []),
-                "stops": (listing_stops(judged).select(*LISTING, "stop"), []),
-                "failed": (failed_listings(judged), []),
-            },
-        )
-
-    def records(self) -> DataFrame:
-        """Current kept records of every listing, with handle, id and page time."""
-        current_pages = self.page_states().select(*PAGE_KEY, "body_batch")
-        records = self.store.read("records").drop("batch").join(current_pages, [*PAGE_KEY, "body_batch"], "left_semi")
-        stops = current_rows(self.store.read("stops"), self.store.read("touched"), LISTING)
-        kept = records.join(stops, LISTING, "left").where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
-        return kept.drop("stop", "body_batch")
-
-    def failed(self) -> DataFrame:
-        """Current failure state of every listing that has one."""
-        return current_rows(self.store.read("failed"), self.store.read("touched"), LISTING)
-
-
-def run_listing_stream(spark: SparkSession, stream: DataFrame, state_root: str) -> ListingState:
-    """Run the listing stream over all available input, checkpointed under ``state_root``."""
-    state = ListingState(spark, state_root)
-    query = (
-        stream.writeStream.foreachBatch(state.process)
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if not state.store.has_commits():
-        state.process(spark.createDataFrame([], LISTING_PAGES), 0)
-    return state
+class LandedListings:
+    """All attempts landed so far (``page_attempts``), and what they amount to."""
 
+    attempts: DataFrame
 
-def ingested_repos(state: ListingState) -> DataFrame:
+    def judged(self) -> DataFrame:
+        """The latest attempt of every page with its verdict, written once."""
+        marks = self.attempts.groupBy(*PAGE_KEY).agg(*latest_marks())
+        return materialize(verdicts(marks), "page-verdicts")
+
+    def records(self, judged: DataFrame | None = None) -> DataFrame:
+        """The records of every kept page, with the time at which the page was fetched."""
+        kept = kept_page_keys(self.judged() if judged is None else judged)
+        attempt = [*PAGE_KEY, "fetched_at", "status"]
+        landed = self.attempts.select(*PAGE_KEY, "fetched_at", F.col("sig.status").alias("status"), "records")
+        pages = landed.join(kept.select(*attempt), attempt).dropDuplicates(PAGE_KEY)
+        return flatten_records(pages, "fetched_at")
+
+
+def run_listing_stream(spark: SparkSession, stream: DataFrame, state_root: str) -> LandedListings:
+    """Take in all pages that the stream has available, from where the last run under ``state_root`` stopped."""
+    table = f"{state_root}/attempts"
+    parsed = page_attempts(stream)
+    writer = parsed.writeStream.format("parquet").option("path", table).option("checkpointLocation", f"{state_root}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return LandedListings(spark.read.schema(parsed.schema).parquet(table))
+
+
+def ingested_repos(landed: LandedListings) -> DataFrame:
     """Typed repository rows of every kept page, with page and position."""
-    return state.records().select(*RECORD_COLUMNS)
+    records = landed.records()
+    return records.select("kind", "page", "position", *normalize_columns(records)).select(*RECORD_COLUMNS)
 
 
-def new_repos_by_month(state: ListingState) -> DataFrame:
+def new_repos_by_month(landed: LandedListings) -> DataFrame:
     """Distinct (handle, id) repositories per UTC creation month, any kind."""
-    dated = state.records().where(F.col("created_at").isNotNull())
+    records = landed.records()
+    dated = records.select("id", "handle", *normalize_columns(records)).where(F.col("created_at").isNotNull())
     return dated.groupBy(month_label(month_start("created_at")).alias("month")).agg(
         F.count_distinct("handle", "id").alias("repos")
     )
 
 
-def org_report(state: ListingState) -> DataFrame:
+def org_report(landed: LandedListings) -> DataFrame:
     """The non-fork account report; each id of a handle counts once, from its latest page."""
-    latest = state.records().groupBy("handle", "id").agg(
+    records = landed.records()
+    latest = records.select("id", "fetched_at", *normalize_columns(records)).groupBy("org", "id").agg(
         F.max(F.struct("fetched_at", "stargazers_count", "name", "fork", "updated_at")).alias("r")
     )
-    rows = latest.select(
-        F.col("handle").alias("org"),
-        F.col("r.name").alias("name"),
-        F.col("r.fork").alias("fork"),
-        F.col("r.stargazers_count").alias("stargazers_count"),
-        F.col("r.updated_at").alias("updated_at"),
-    )
+    rows = latest.select("org", "r.name", "r.fork", "r.stargazers_count", "r.updated_at")
     return summarize_orgs(rows.where(F.col("fork") == F.lit(False)))
 
 
-def failed_listing_alerts(state: ListingState) -> DataFrame:
+def failed_listing_alerts(landed: LandedListings) -> DataFrame:
     """Listings currently cut short by a failure."""
-    return state.failed().select("handle", "kind", "failed_page", "kept_pages", "status")
+    return failed_listings(landed.judged())

@@ -19,7 +19,7 @@ JOBS_WITH_SQL = sorted(
 
 # Jobs that validate the registry first; they must stop on a registry with duplicate handles.
 VALIDATING = {"validate_registry", "build_catalog", "build_catalog_forced", "refresh_snapshot", "refresh_and_report",
-              "check_catalog_release"}
+              "check_catalog_release", "stream_catalog"}
 
 
 @pytest.mark.parametrize("folder", os.environ.get("ORGSCOPE_TEST_FOLDERS", "sf0.01,odd").split(","))
