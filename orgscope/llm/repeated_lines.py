@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgscope.llm.corpus import documents
-from orgscope.llm.linking import connected_components, links_in_groups, matching
+from orgscope.llm.linking import links_in_groups, matching
+from orgscope.operators.components import connected_components
 from orgscope.session import materialize
 
 SIMILARITY = 0.75
@@ -157,7 +158,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     dropped = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(dropped, "doc_id", "left")
     all_lines = F.split("doc.text", "\n")
-    kept = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped"))
+    # the outer function holds the split text, which the inner one would split again for every line
+    kept = F.transform(F.array(all_lines), lambda lines: F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))[0]
     removed = F.coalesce(F.size("dropped"), F.lit(0))
     return rows.select(
         "doc",

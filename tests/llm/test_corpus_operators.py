@@ -112,6 +112,14 @@ def test_lines_with_one_edited_word_are_repeats(spark):
     assert {r["doc"]["doc_id"] for r in out} == set(edited)
 
 
+def test_very_many_lines_in_one_text(spark):
+    text = "\n".join(f"part {n % 50}" for n in range(100_000))
+    rows = [(1, text), (2, f"{text}\nlast"), (3, ""), (4, None)]
+    out = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    first = "\n".join(f"part {n}" for n in range(50))
+    assert {r["doc"]["doc_id"]: (r["n_removed"], r["kept_text"]) for r in out} == {1: (99_950, first), 2: (100_000, "last"), 3: (0, ""), 4: (0, None)}
+
+
 def test_short_and_unspaced_lines_are_repeats(spark):
     rng = random.Random(13)
     chinese = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(30))  # made-up text without meaning
