@@ -7,7 +7,8 @@ cuts. Wherever tokens of both end at the same byte, a group of tokens ends, and
 tokens of one are linked with all tokens of the other.
 
 No token of either vocabulary reaches from a word into the space after it. Texts are therefore cut
-there, and each word is aligned once and remembered for a while.
+there, and each word is aligned once and remembered for a while. The words of a text that are not
+known yet are aligned together, as one text.
 
 How many documents hold a link is counted over the whole corpus. Documents are handled in batches,
 and a batch sends and gets back one row for each different link, however many documents have it.
@@ -15,24 +16,23 @@ and a batch sends and gets back one row for each different link, however many do
 
 from __future__ import annotations
 
-import math
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from orgscope.llm.bpe import byte_letters
 from orgscope.llm.corpus import documents
@@ -42,9 +42,11 @@ from orgscope.session import materialize
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 REMEMBERED_WORDS, REMEMBERED_LETTERS = 1 << 19, 64
 BATCH_LETTERS = 8_000_000
-PART_LETTERS = 1_000_000
+PART_LETTERS, TOGETHER_LETTERS = 1_000_000, 200_000
 #: Between a letter, digit or sign and a space that is not the text's last letter.
 _WORD_END = re.compile(r"(?<=[\w!-~])(?= .)", re.DOTALL)
+#: A word that another one can follow.
+_WHOLE_WORD = re.compile(r" .*[\w!-~]", re.DOTALL)
 
 
 class Alignment(NamedTuple):
@@ -63,12 +65,17 @@ def token_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
     A span's end is exact unless the token spells only part of a character. It then has an empty
     span, or its span reaches into the next one, and it ends as many bytes after the last as it has.
     """
-    ends, at = [], 0
-    following = [start for start, _ in spans[1:]]
-    for (start, end), size, after in zip(spans, sizes, [*following, math.inf]):
-        at = end if start < end <= after else at + size
-        ends.append(at)
-    return ends
+    start, end = np.array(spans, np.int64).reshape(-1, 2).T
+    exact = (start < end) & (end <= np.r_[start[1:], np.iinfo(np.int64).max])
+    spelled = np.cumsum(sizes)
+    last_exact = np.maximum.accumulate(np.where(exact, np.arange(1, len(spans) + 1), 0))
+    return (spelled + np.r_[0, end - spelled][last_exact]).tolist()
+
+
+def character_starts(text: str) -> np.ndarray:
+    """The byte where each character of a text starts, and where the last one ends."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.r_[0, np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))]
 
 
 class Aligner:
@@ -84,6 +91,9 @@ class Aligner:
         special = {i: token.content.encode() for i, token in self.byte_level.get_added_tokens_decoder().items()}
         self.first_bytes = {i: special.get(i) or bytes(letters[x] for x in token) for token, i in self.byte_level.get_vocab().items()}
         self.second_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
+        # each id as text, with the mark that follows it within its group and at the end
+        self.first_texts = np.array([(f"{i},", f"{i}|") for i in range(max(self.first_bytes) + 1)], object)
+        self.second_texts = np.array([(f"{i},", f"{i};") for i in range(len(self.second_bytes))], object)
         self.known: dict[str, Alignment | None] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -91,47 +101,66 @@ class Aligner:
         return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
     def words(self, words: list[str]) -> list[Alignment | None]:
-        """The alignments of words that start with a space; null where either tokenizer's bytes differ from the word."""
+        """The alignments of a text's consecutive words, each with its space; null where either tokenizer's bytes differ from the word."""
         known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        new = [*dict.fromkeys([w for w in words if w not in known])]
         if new:
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known = self.known = {w: known[w] for w in dict.fromkeys(words) if w in known}
-            coded = self.byte_level.encode_batch(new, add_special_tokens=False)
-            pieces = self.pieces.encode([w[1:] for w in new], return_type="proto", num_threads=1)
-            known.update(zip(new, map(self._align, new, coded, pieces)))
+            known.update(zip(new, self._align(new)))
         found = [known[w] for w in words]
         for word in new:
             if len(word) > REMEMBERED_LETTERS:
                 del known[word]
         return found
 
-    def _align(self, word: str, coded: Encoding, pieces: object) -> Alignment | None:
-        spans = pieces.pieces
-        data, first, second = word.encode(), coded.ids, [p.id for p in spans]
-        first_bytes, second_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(first_bytes) != data or b"".join(second_bytes) != data:
-            return None
-        if len(data) == len(word):  # no token spells only part of a character
-            first_ends, second_ends = [end for _, end in coded.offsets], [p.end + 1 for p in spans]
-        else:
-            at = [0, *accumulate([len(c.encode()) for c in word])]  # characters to bytes
-            first_ends = token_ends([(at[a], at[b]) for a, b in coded.offsets], list(map(len, first_bytes)))
-            # the space before the text belongs to the first piece
-            second_ends = token_ends([(p.begin + (i > 0), p.end + 1) for i, p in enumerate(spans)], list(map(len, second_bytes)))
-        text, links, a, b = [], [], 0, 0
-        second_tokens = {end: count for count, end in enumerate(second_ends, 1)}
-        for c, end in enumerate(first_ends, 1):
-            d = second_tokens.get(end)
-            if d and c - a == d - b == 1:
-                text.append(f"{first[a]}|{second[b]}")
-                links.append(first[a] << 32 | second[b])
-                a, b = c, d
-            elif d:
-                text.append(f"{','.join(map(str, first[a:c]))}|{','.join(map(str, second[b:d]))}")
-                links += [x << 32 | y for x in first[a:c] for y in second[b:d]]
-                a, b = c, d
-        return Alignment(len(first), len(second), len(text), ";".join(text), array("q", links).tobytes())
+    def learn(self, words: Iterator[str]) -> None:
+        """Align words of several texts together, if they are short enough to be remembered."""
+        known = self.known
+        self.words([w for w in dict.fromkeys(words) if w not in known and len(w) <= REMEMBERED_LETTERS and _WHOLE_WORD.fullmatch(w)])
+
+    def _align(self, words: list[str]) -> list[Alignment | None]:
+        """Align words as one text, in halves if it is not spelled exactly, until the words at fault stand alone."""
+        text = "".join(words)
+        coded = self.byte_level.encode(text, add_special_tokens=False)
+        # the space before the text belongs to the first piece
+        pieces = self.pieces.encode(text[1:], return_type="offset_mapping", return_bytes=True)
+        first_bytes, second_bytes = [self.first_bytes[i] for i in coded.ids], [self.second_bytes[i] for i in pieces["ids"]]
+        if not b"".join(first_bytes) == b"".join(second_bytes) == text.encode():
+            half = len(words) // 2
+            return self._align(words[:half]) + self._align(words[half:]) if half else [None]
+        at = character_starts(text)
+        pairs = lambda spans: np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
+        first_ends = token_ends(at[pairs(coded.offsets)], list(map(len, first_bytes)))
+        second_spans = pairs(pieces["offsets"]) + 1
+        second_spans[0, 0] = 0
+        second_ends = token_ends(second_spans, list(map(len, second_bytes)))
+        word_ends = at[np.cumsum(list(map(len, words)))]
+        return self._group(np.array(coded.ids), np.array(pieces["ids"]), first_ends, second_ends, word_ends)
+
+    def _group(self, first: np.ndarray, second: np.ndarray, first_ends: list[int], second_ends: list[int], word_ends: np.ndarray) -> list[Alignment]:
+        """Group the tokens of a text wherever tokens of both end, and deal the groups out to its words."""
+        cuts, a, b = np.intersect1d(first_ends, second_ends, assume_unique=True, return_indices=True)
+        a, b = np.r_[0, a + 1], np.r_[0, b + 1]  # where the groups' tokens start
+        in_a, in_b = np.diff(a), np.diff(b)
+        group_a, group_b = np.repeat(np.arange(len(cuts)), in_a), np.repeat(np.arange(len(cuts)), in_b)
+        last_a, last_b = np.zeros(len(first), np.int64), np.zeros(len(second), np.int64)
+        last_a[a[1:] - 1] = last_b[b[1:] - 1] = 1
+        texts = np.empty(len(first) + len(second), object)
+        texts[np.arange(len(first)) + b[group_a]] = self.first_texts[first, last_a]
+        texts[np.arange(len(second)) + a[group_b + 1]] = self.second_texts[second, last_b]
+        text, letters = "".join(texts), np.r_[0, np.cumsum(list(map(len, texts)))]
+        partners = in_b[group_a]
+        nth = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners, partners)
+        links = (np.repeat(first, partners) << 32 | second[np.repeat(b[group_a], partners) + nth]).tobytes()
+        ends = np.r_[0, np.searchsorted(cuts, word_ends, "right")]  # the groups where words end
+        link_ends = 8 * np.r_[0, np.cumsum(in_a * in_b)][ends]
+        counts = [np.diff(x).tolist() for x in (a[ends], b[ends], ends)]
+        spans = [x.tolist() for x in (letters[(a + b)[ends]], link_ends)]
+        return [
+            Alignment(*sizes, text[start : end - 1], links[low:high])
+            for *sizes, start, end, low, high in zip(*counts, spans[0], spans[0][1:], spans[1], spans[1][1:])
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -164,18 +193,45 @@ def text_parts(text: str) -> Iterator[list[str]]:
 
 def align_text(aligner: Aligner, text: str | None) -> Aligned:
     """Align a whole text. One that is null or empty, or that either tokenizer does not spell exactly, has no tokens."""
+    return align_parts(aligner, text_parts(text) if text else ())
+
+
+def align_texts(aligner: Aligner, texts: Iterator[str | None]) -> Iterator[Aligned]:
+    """Align every text, as ``align_text`` does; the new words of several short ones are aligned together."""
+
+    def close() -> Iterator[Aligned]:
+        aligner.learn(chain.from_iterable(chain.from_iterable(waiting)))
+        return map(partial(align_parts, aligner), waiting)
+
+    waiting, letters = [], 0
+    for text in texts:
+        size = len(text or "")
+        if letters + size > TOGETHER_LETTERS:
+            yield from close()
+            waiting, letters = [], 0
+        if size > TOGETHER_LETTERS:
+            yield align_text(aligner, text)
+        else:
+            waiting.append([*text_parts(text)] if text else [])
+            letters += size
+    yield from close()
+
+
+def align_parts(aligner: Aligner, parts: Iterable[list[str]]) -> Aligned:
+    """Align a text that is given as lists of its words."""
     out, digest = Aligned(), sha256()
-    for words in text_parts(text) if text else ():
+    for words in parts:
         found = aligner.words(words)
         if None in found:
             return Aligned()
-        digest.update((";" * (out.groups > 0) + ";".join([a.text for a in found])).encode())
-        out.first += sum([a.first for a in found])
-        out.second += sum([a.second for a in found])
-        out.groups += sum([a.groups for a in found])
-        links, times = np.unique(np.frombuffer(b"".join([a.links for a in found]), np.int64), return_counts=True)
-        out.links, at = np.unique(np.r_[out.links, links], return_inverse=True)
-        out.times = np.bincount(at, np.r_[out.times, times]).astype(np.int64)
+        first, second, groups, texts, links = zip(*found)
+        digest.update((";" * (out.groups > 0) + ";".join(texts)).encode())
+        links, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        if out.groups:
+            links, at = np.unique(np.r_[out.links, links], return_inverse=True)
+            times = np.bincount(at, np.r_[out.times, times]).astype(np.int64)
+        out.first, out.second, out.groups = out.first + sum(first), out.second + sum(second), out.groups + sum(groups)
+        out.links, out.times = links, times
     out.digest = digest.hexdigest() if out.groups else ""
     return out
 
@@ -207,10 +263,11 @@ def _align_batches(folder: str, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
     ids, found, letters = [], [], 0
     for part in parts:
-        for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
+        aligned = align_texts(aligner, (text.as_py() for text in part.column(1)))
+        for doc, size, one in zip(part.column(0).to_pylist(), pc.utf8_length(part.column(1)).to_pylist(), aligned):
             ids.append(doc)
-            found.append(align_text(aligner, text.as_py()))
-            letters += len(text.as_py() or "")
+            found.append(one)
+            letters += size or 0
             if letters >= BATCH_LETTERS:
                 yield close(ids, found)
                 ids, found, letters, number = [], [], 0, number + 1

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -76,6 +77,18 @@ def test_parts_of_long_texts(texts, monkeypatch):
     assert [(a.digest, a.links.tolist(), a.times.tolist()) for a in whole] == [(a.digest, a.links.tolist(), a.times.tolist()) for a in parts]
 
 
+def test_new_words_of_several_texts_are_encoded_together(texts):
+    aligner = alignment.Aligner(os.environ["TOKENIZER_DIR"])
+    one_by_one = [alignment.align_text(aligner, t) for t in texts]
+    aligner, calls = alignment.Aligner(os.environ["TOKENIZER_DIR"]), []
+    pieces = aligner.pieces
+    aligner.pieces = SimpleNamespace(encode=lambda text, **options: calls.append(text) or pieces.encode(text, **options))
+    common = [f"{word} {i}." for i in range(500) for word in ("Made", "up")]
+    assert len(list(alignment.align_texts(aligner, iter(common)))) == 1000 and len(calls) == 1
+    together = list(alignment.align_texts(aligner, iter(texts)))
+    assert [(a.digest, a.links.tolist(), a.times.tolist()) for a in one_by_one] == [(a.digest, a.links.tolist(), a.times.tolist()) for a in together]
+
+
 def test_tokens_within_a_character():
     assert alignment.token_ends([(0, 2), (2, 5), (2, 5), (5, 6)], [2, 1, 2, 1]) == [2, 3, 5, 6]
     assert alignment.token_ends([(0, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1]) == [1, 2, 3, 4]
