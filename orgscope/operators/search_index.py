@@ -25,10 +25,12 @@ def search_index(repos: DataFrame) -> DataFrame:
         text = F.concat_ws("\n", place) if place == "topics" else F.col(place)
         return F.transform(F.coalesce(search_words(text), F.array()), lambda word: F.struct(word.alias("word"), F.lit(place).alias("place")))
 
+    # repositories are brought together by their texts, which are shorter than their words with a name on each
+    texts = repos.where("full_name IS NOT NULL").select("full_name", *PLACES).repartition("full_name")
     found = F.flatten(F.array(*map(found_in, PLACES)))
-    words = repos.where("full_name IS NOT NULL").select("full_name", F.explode(F.array_distinct(found)).alias("found"))
+    words = texts.select("full_name", F.explode(F.array_distinct(found)).alias("found"))
     flags = [F.max(F.col("found.place") == place).alias(flag) for place, flag in PLACES.items()]
-    entries = words.groupBy(F.col("found.word").alias("word"), "full_name").agg(*flags)
+    entries = words.groupBy("full_name", F.col("found.word").alias("word")).agg(*flags)
     having = entries.groupBy("word").agg(F.count("*").alias("having"))
     total = repos.agg(F.count_distinct("full_name").alias("total"))
     rare = having.join(F.broadcast(total)).select("word", F.log(F.col("total") / F.col("having")).alias("rarity"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -36,6 +37,12 @@ def test_words_and_rarity(repos):
     }
 
 
+def test_words_are_not_shuffled_to_find_repeats(repos):
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan_of(si.search_index(repos)))
+    assert any("full_name" in key for key in keys)
+    assert not [key for key in keys if "full_name" in key and key.count("#") > 1]
+
+
 def test_lookup_ranks_and_reads_only_the_words_folders(spark, repos, tmp_path):
     path = str(tmp_path / "index")
     si.write_search_index(si.search_index(repos), path)
