@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgscope.operators.components import connected_components
 from orgscope.session import materialize
 
+#: Names of an account under whose pairs it meets others first.
+FIRST_NAMES = 8
+
+#: Members of the largest group that accounts outside of it are compared with, for each name: forked or not, in turn.
+MEMBERS_COMPARED = (16, 128)
+
 
 def _links_under_pairs(held: DataFrame) -> DataFrame:
     """Links between accounts that meet under a pair of names, enough to connect all that belong together.
@@ -31,26 +37,57 @@ def _links_under_pairs(held: DataFrame) -> DataFrame:
     return linked.where("a <> b").distinct()
 
 
-def _links_by_scan(held: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Links of the given accounts, found by counting the names that each has in common with every other."""
-    ours = held.join(accounts.select("org"), "org", "left_semi").select(F.col("org").alias("a"), "name", F.col("fork").alias("our_fork"))
-    common = ours.join(held, "name").where("a <> org AND (fork OR our_fork)")
+def _links_by_scan(ours: DataFrame, others: DataFrame) -> DataFrame:
+    """Links of the accounts of ``ours`` with those of ``others``, found by counting the names that they have in common."""
+    ours = ours.select(F.col("org").alias("a"), "name", F.col("fork").alias("our_fork"))
+    common = ours.join(others.select("org", "name", "fork"), "name").where("a <> org AND (fork OR our_fork)")
     return common.groupBy("a", F.col("org").alias("b")).count().where("count > 1").select("a", "b")
 
 
+def _links_by_cost(held: DataFrame, costs: DataFrame) -> DataFrame:
+    """Links that connect all accounts, each of which meets others under its pairs of names or is compared, whichever costs less.
+
+    A link is found if either of its accounts is compared, or both meet.
+    """
+    meeting = held.join(costs.where("pairs <= compared").select("org"), "org", "left_semi")
+    compared = held.join(costs.where("pairs > compared").select("org"), "org", "left_semi")
+    return _links_under_pairs(meeting).unionByName(_links_by_scan(compared, held))
+
+
 def shared_name_links(catalog: DataFrame) -> DataFrame:
     """Links (a, b) that connect all accounts with two or more names in common, each with a fork on either side.
 
-    An account meets others under every pair of its names, or is compared with all accounts that have one of its
-    names, whichever makes fewer rows for it. A link is found if either of its accounts is compared, or both meet.
+    Most accounts have very many links, of which one to a large group is enough. So accounts meet under pairs of
+    their most forked names first. Those left outside of the largest group are compared with its members that have
+    the most names, a few for each name and then more, until they are linked with one. Links within the group add
+    nothing any more; only accounts still outside of it are compared with all others.
     """
     named = catalog.where("name IS NOT NULL AND fork IS NOT NULL").groupBy("org", "name").agg(F.max("fork").alias("fork"))
-    shared = named.groupBy("name").agg(F.count("*").alias("holders"), F.max("fork").alias("forked")).where("holders > 1 AND forked")
-    held = materialize(named.join(shared.select("name", "holders"), "name"), "shared-names")
-    costs = held.groupBy("org").agg((F.count("*") * (F.count("*") - 1) / 2).alias("pairs"), F.sum("holders").alias("compared"))
-    costs = materialize(costs, "link-costs")
-    meeting = held.join(costs.where("pairs <= compared").select("org"), "org", "left_semi")
-    return _links_under_pairs(meeting).unionByName(_links_by_scan(held, costs.where("pairs > compared")))
+    shared = named.groupBy("name").agg(F.count("*").alias("holders"), F.count_if("fork").alias("forkers")).where("holders > 1 AND forkers > 0")
+    names = F.count("*").over(Window.partitionBy("org"))
+    held = materialize(named.join(shared, "name").withColumn("names", names).where("names > 1"), "shared-names")
+    cost = [F.expr("count(*) * (count(*) - 1) / 2").alias("pairs"), F.expr("sum(if(fork, holders, forkers))").alias("compared")]
+    costs = materialize(held.groupBy("org").agg(*cost), "link-costs")
+
+    most_forked = F.row_number().over(Window.partitionBy("org").orderBy(F.desc("forkers"), "name"))
+    first = held.withColumn("place", most_forked).where(F.col("place") <= FIRST_NAMES)
+    links = materialize(_links_under_pairs(first), "name-links")
+    groups = materialize(connected_components(links), "name-groups")
+    largest = groups.groupBy("component").count().orderBy(F.desc("count"), "component").first()
+    if largest is None:
+        return _links_by_cost(held, costs)
+    inside = groups.where(F.col("component") == largest["component"]).select(F.col("id").alias("org"))
+    outside = materialize(held.join(inside, "org", "left_anti"), "names-outside")
+    largest_first = F.row_number().over(Window.partitionBy("name", "fork").orderBy(F.desc("names"), "org"))
+    for members in MEMBERS_COMPARED:
+        hubs = held.join(inside, "org", "left_semi").withColumn("place", largest_first).where(F.col("place") <= members)
+        joined = materialize(_links_by_scan(outside, hubs).select("a").distinct(), "joined-accounts")
+        links = links.unionByName(joined.select("a", F.lit(largest["component"]).alias("b")))
+        outside = materialize(outside.join(joined.withColumnRenamed("a", "org"), "org", "left_anti"), "names-outside")
+
+    by_scan = outside.agg(F.expr("coalesce(sum(if(fork, holders, forkers)), 0)")).first()[0]
+    by_cost = costs.agg(F.expr("coalesce(sum(least(pairs, compared)), 0)")).first()[0]
+    return links.unionByName(_links_by_scan(outside, held) if by_scan <= by_cost else _links_by_cost(held, costs))
 
 
 def account_groups(catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from orgscope.operators import shared_names
 from orgscope.operators.shared_names import account_groups
+from orgscope.session import materialize
 
 CATALOG = "org string, name string, fork boolean"
 
@@ -45,6 +47,29 @@ def test_equals_comparing_all_accounts(spark, seed):
     assert len({component for component, _ in found.values()}) > 1
 
 
+def test_accounts_that_the_first_steps_leave_outside(spark, monkeypatch):
+    monkeypatch.setattr(shared_names, "FIRST_NAMES", 2)
+    monkeypatch.setattr(shared_names, "MEMBERS_COMPARED", (1,))
+    draw = random.Random(4)
+    rows = [(f"o{org:02}", f"n{n}", draw.random() < 0.2) for org in range(60) for n in draw.sample(range(40), draw.randint(2, 6))]
+    assert groups(spark, rows) == expected(rows)
+
+
+def test_work_grows_with_names_not_with_their_pairs(spark, monkeypatch):
+    written = {}
+
+    def counted(df, label):
+        table = materialize(df, label)
+        written[label] = written.get(label, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(shared_names, "materialize", counted)
+    draw = random.Random(5)
+    rows = [(f"o{org:03}", f"n{n}", draw.random() < 0.3) for org in range(200) for n in draw.sample(range(100), 60)]
+    assert set(groups(spark, rows).values()) == {("o000", 200)}
+    assert sum(written.values()) < 3 * len(rows)
+
+
 def test_which_side_forked(spark):
     rows = [("a", "x", True), ("a", "y", False), ("b", "x", True), ("b", "y", False)]  # y has no fork on either side
     assert groups(spark, rows) == {"a": ("a", 1), "b": ("b", 1)}
