@@ -69,14 +69,22 @@ def _sets(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> list[np.
     return out
 
 
-def _sketches(sets: list[np.ndarray]) -> pa.Array:
-    """For each set, whether an odd number of its elements falls on each of 1024 bits.
+def _parities(own: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's elements falls on each bit, of which there are at least as many as elements.
 
-    Two sketches differ in no more bits than the sets differ in elements.
+    Two sets differ in no fewer elements than bits. With fewer bits than elements, unlike sets would hardly differ in more bits than like ones.
     """
-    bits = [np.packbits(np.bincount((packing.mix(s) >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1) for s in sets]
-    words = np.concatenate(bits).view(np.int64) if bits else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
+    size = max(SKETCH_BITS, 1 << max(0, len(own) - 1).bit_length())
+    return np.packbits(np.bincount((packing.mix(own) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).view(np.int64)
+
+
+def _sketches(sets: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
+    """The parities of each set folded to 1024 bits, and all of them where there are more."""
+    parities = [_parities(s) for s in sets]
+    folded = [np.bitwise_xor.reduce(p.reshape(-1, SKETCH_BITS // 64)) for p in parities]
+    words = np.concatenate(folded) if folded else np.zeros(0, np.int64)
+    short = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
+    return short, pa.array([p if len(p) > SKETCH_BITS // 64 else None for p in parities], pa.list_(pa.int64()))
 
 
 def _sketch_distance(one: Column, other: Column) -> Column:
@@ -84,6 +92,18 @@ def _sketch_distance(one: Column, other: Column) -> Column:
     return reduce(add, (F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)))
 
 
+def _parity_distance(one: Column, other: Column) -> Column:
+    """In how many bits the parities of two sets differ, the longer ones folded to the length of the others; null if either is."""
+
+    def folded(x: Column, y: Column) -> Column:
+        half = F.floor(F.size(x) / 2).cast("int")
+        halves = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > F.size(y), halves).otherwise(x)
+
+    bits = F.zip_with(folded(one, other), folded(other, one), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def _frequency_levels(packed: DataFrame) -> np.ndarray:
     """How common shingles are, in 64 steps, from counters of fixed number over all documents.
 
@@ -156,13 +176,13 @@ def _enter(packed: DataFrame, levels, light: int) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys)),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(remaining[shared], pa.int32())),
                 *(pa.array([np.array(k[i], np.uint64).view(np.int64) for k in subsets], pa.list_(pa.int64())) for i in range(2)),
-                _sketches(sets),
+                *_sketches(sets),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "remaining", "as_smaller", "as_larger", "sketch"])
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "lists", "remaining", "as_smaller", "as_larger", "sketch", "parities"])
 
     replies = packing.shared_windows(packed.mapInArrow(send, packing.WINDOW_ROWS))
     return packing.with_replies(packed, replies).mapInArrow(
-        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, remaining array<int>, as_smaller array<long>, as_larger array<long>, sketch array<long>"
+        enter, "doc_id long, n_shingles long, set_id long, lists array<long>, remaining array<int>, as_smaller array<long>, as_larger array<long>, sketch array<long>, parities array<long>"
     )
 
 
@@ -183,8 +203,9 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(packed))
     light = subset_boundary()
     sets = materialize(_enter(packed, levels, light), "shingle-sets")
-    nodes = materialize(
-        sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "set-nodes")
+    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities"))
+    nodes = materialize(nodes, "set-nodes")
 
     def read_sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -208,6 +229,10 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
         fit = pairs.join(known.toDF("a", "n", "s"), "a").join(known.toDF("b", "m", "t"), "b")
         apart = _sketch_distance(F.col("s"), F.col("t"))
         fit = fit.where("4 * least(n, m) >= 3 * greatest(n, m)").where(7 * apart <= F.col("n") + F.col("m"))
+        # most pairs of large sets that have nothing but a passage in common only show by all their parities
+        large = nodes.where("parities IS NOT NULL").select("set_id", "parities")
+        fit = fit.select("a", "b", "n", "m").join(large.toDF("a", "p"), "a", "left").join(large.toDF("b", "q"), "b", "left")
+        fit = fit.where(F.coalesce(7 * _parity_distance(F.col("p"), F.col("q")) <= F.col("n") + F.col("m"), F.lit(True)))
         fit = materialize(fit.select("a", "b"), "pairs-to-compare")
         wanted = fit.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         readers = nodes.join(wanted, "set_id", "left_semi").select("doc_id")

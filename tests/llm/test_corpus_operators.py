@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from orgscope.llm import bpe, fingerprints, language, mixing, nearest_codes, repeated_bytes, repeated_lines, repeated_passages, sharding, similar_documents
+from orgscope.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -88,6 +90,22 @@ def test_similar_short_documents(spark):
     check_similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
 
 
+def test_unlike_long_documents_are_not_compared_in_full(spark, monkeypatch):
+    # made-up texts, each two of which have one part in common, and a shortened copy
+    parts = {pair: " ".join(f"w{pair[0]}x{pair[1]}x{i}" for i in range(900)) for pair in combinations(range(6), 2)}
+    texts = [" ".join(part for pair, part in parts.items() if i in pair) for i in range(6)]
+    texts.append(" ".join(texts[5].split()[:-600]))
+    written = {}
+
+    def keep(df, label):
+        written.setdefault(label, []).append(table := materialize(df, label))
+        return table
+
+    monkeypatch.setattr(similar_documents, "materialize", keep)
+    check_similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+    assert sum(pairs.count() for pairs in written["pairs-to-compare"]) == 1
+
+
 def test_lines_keep_one_of_each_group(spark):
     long = " ".join(f"word{i}" for i in range(300))
     rows = [(2, "One two three, four five!\nshort line"), (1, "a\none TWO three four five"), (3, long), (4, long.replace("word7 ", "")), (5, None), (6, "")]
