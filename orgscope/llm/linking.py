@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgscope.operators.components import connected_components
-from orgscope.session import materialize
+from orgscope.session import materialize, working_tables
 
 
 def links_in_groups(
@@ -28,25 +28,26 @@ def links_in_groups(
     with each other.
     """
     order = F.col("id") if order is None else order
-    ends = members.groupBy("key").agg(F.min_by("id", order).alias("low"), F.max_by("id", order).alias("high")).where("low <> high")
-    ends = materialize(ends, "candidate-groups")
-    members = materialize(members.join(ends.select("key"), "key", "left_semi").distinct(), "candidates")
-    spokes = members.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
-    tested = materialize(spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "tested-pairs")
-    links = materialize(verify(tested), "links")
-    labels = connected_components(links)
-    labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = materialize(labelled.join(mixed.select("key"), "key", "left_semi"), "open-groups")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label"))
-    if details is not None:
-        rest = rest.join(details, "id")
-    if possible is not None:
-        apart &= possible("x.", "y.")
-    pairs = rest.alias("x").join(rest.alias("y"), apart)
-    pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    untested = materialize(pairs.join(tested, ["a", "b"], "left_anti"), "open-pairs")
-    return links if untested.isEmpty() else links.unionByName(materialize(verify(untested), "links"))
+    with working_tables(members.sparkSession):  # only the links are needed later
+        ends = members.groupBy("key").agg(F.min_by("id", order).alias("low"), F.max_by("id", order).alias("high")).where("low <> high")
+        ends = materialize(ends, "candidate-groups")
+        members = materialize(members.join(ends.select("key"), "key", "left_semi").distinct(), "candidates")
+        spokes = members.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
+        tested = materialize(spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "tested-pairs")
+        links = materialize(verify(tested), "links", outlives=True)
+        labels = connected_components(links)
+        labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
+        mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        rest = materialize(labelled.join(mixed.select("key"), "key", "left_semi"), "open-groups")
+        apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label"))
+        if details is not None:
+            rest = rest.join(details, "id")
+        if possible is not None:
+            apart &= possible("x.", "y.")
+        pairs = rest.alias("x").join(rest.alias("y"), apart)
+        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        untested = materialize(pairs.join(tested, ["a", "b"], "left_anti"), "open-pairs")
+        return links if untested.isEmpty() else links.unionByName(materialize(verify(untested), "links", outlives=True))
 
 
 def matching(df: DataFrame, ids: DataFrame, column: str, among: bool = True, broadcast_rows: int = 1_000_000) -> DataFrame:

@@ -24,7 +24,7 @@ from orgscope.llm import packing
 from orgscope.llm.corpus import documents
 from orgscope.llm.linking import links_in_groups, matching
 from orgscope.operators.components import connected_components
-from orgscope.session import materialize
+from orgscope.session import materialize, working_tables
 
 SHINGLE_WORDS = 5
 COUNTER_BITS = 20
@@ -199,10 +199,11 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
     n_shingles and component_id, the smallest doc_id of the group. Documents with equal sets are
     one node throughout, so copies add no pairs.
     """
-    packed = packing.pack_documents(docs)
-    levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(packed))
     light = subset_boundary()
-    sets = materialize(_enter(packed, levels, light), "shingle-sets")
+    with working_tables(docs.sparkSession):  # the packed texts are as large as the documents, and not needed later
+        packed = packing.pack_documents(docs)
+        levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(packed))
+        sets = materialize(_enter(packed, levels, light), "shingle-sets", outlives=True)
     nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities"))
     nodes = materialize(nodes, "set-nodes")
@@ -234,10 +235,14 @@ def group_similar_documents(docs: DataFrame) -> DataFrame:
         fit = fit.select("a", "b", "n", "m").join(large.toDF("a", "p"), "a", "left").join(large.toDF("b", "q"), "b", "left")
         fit = fit.where(F.coalesce(7 * _parity_distance(F.col("p"), F.col("q")) <= F.col("n") + F.col("m"), F.lit(True)))
         fit = materialize(fit.select("a", "b"), "pairs-to-compare")
-        wanted = fit.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        readers = nodes.join(wanted, "set_id", "left_semi").select("doc_id")
-        elements = matching(docs.select("doc_id", "text"), readers, "doc_id").select("text").mapInArrow(read_sets, "set_id long, elements binary")
-        both = fit.join(elements.toDF("a", "one"), "a").join(elements.toDF("b", "other"), "b")
+
+        def elements(side: str, name: str) -> DataFrame:
+            wanted = fit.select(F.col(side).alias("set_id")).distinct()
+            readers = nodes.join(wanted, "set_id", "left_semi").select("doc_id")
+            texts = matching(docs.select("doc_id", "text"), readers, "doc_id").select("text")
+            return texts.mapInArrow(read_sets, "set_id long, elements binary").toDF(side, name)
+
+        both = fit.join(elements("a", "one"), "a").join(elements("b", "other"), "b")
         return both.where(similar("one", "other")).select("a", "b")
 
     entries = sets.select("set_id", "n_shingles", F.explode(F.arrays_zip("lists", "remaining")).alias("entry"))

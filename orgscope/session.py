@@ -55,8 +55,8 @@ def run_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-#: The working tables written since the innermost ``working_tables`` began; null outside of one.
-_working: ContextVar[list[str] | None] = ContextVar("working", default=None)
+#: For every ``working_tables`` that has begun and not ended, the innermost last, the tables it is to remove.
+_working: ContextVar[tuple[list[str], ...]] = ContextVar("working", default=())
 
 
 def _file(spark: SparkSession, path: str) -> tuple:
@@ -75,7 +75,7 @@ def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` writes within this context once it ends, however it ends."""
     made: list[str] = []
-    outer = _working.set(made)
+    outer = _working.set((*_working.get(), made))
     try:
         yield
     finally:
@@ -85,16 +85,17 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
             system.delete(table, True)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, outlives: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and return the written table.
 
     Cuts lineage with one job (an eager ``checkpoint()`` computes its plan twice),
-    and the written table survives the loss of any executor.
+    and the written table survives the loss of any executor. One that ``outlives`` the
+    innermost ``working_tables`` is left to the one around it, if any.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    made = _working.get()
-    if made is not None:
-        made.append(path)
+    contexts = _working.get()[:-1] if outlives else _working.get()
+    if contexts:
+        contexts[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgscope.llm import bpe, fingerprints, language, mixing, nearest_codes, repeated_bytes, repeated_lines, repeated_passages, sharding, similar_documents
-from orgscope.session import materialize
+from orgscope.session import finished_tables, materialize, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -97,8 +97,8 @@ def test_unlike_long_documents_are_not_compared_in_full(spark, monkeypatch):
     texts.append(" ".join(texts[5].split()[:-600]))
     written = {}
 
-    def keep(df, label):
-        written.setdefault(label, []).append(table := materialize(df, label))
+    def keep(df, label, **how):
+        written.setdefault(label, []).append(table := materialize(df, label, **how))
         return table
 
     monkeypatch.setattr(similar_documents, "materialize", keep)
@@ -106,6 +106,14 @@ def test_unlike_long_documents_are_not_compared_in_full(spark, monkeypatch):
     assert sum(pairs.count() for pairs in written["pairs-to-compare"]) == 1
 
 
+def test_packed_texts_are_removed_after_use(spark):
+    pattern = f"{shared_dir(spark)}/orgscope/packed-texts-*"
+    before = finished_tables(spark, pattern)
+    grouped = similar_documents.group_similar_documents(spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f")], "doc_id long, text string"))
+    assert finished_tables(spark, pattern) == before
+    assert {r["component_id"] for r in grouped.collect()} == {1}
+
+
 def test_lines_keep_one_of_each_group(spark):
     long = " ".join(f"word{i}" for i in range(300))
     rows = [(2, "One two three, four five!\nshort line"), (1, "a\none TWO three four five"), (3, long), (4, long.replace("word7 ", "")), (5, None), (6, "")]
