@@ -98,12 +98,13 @@ def test_unlike_long_documents_are_not_compared_in_full(spark, monkeypatch):
     written = {}
 
     def keep(df, label, **how):
-        written.setdefault(label, []).append(table := materialize(df, label, **how))
+        table = materialize(df, label, **how)
+        written[label] = written.get(label, 0) + table.count()  # counted now, as working tables are removed after use
         return table
 
     monkeypatch.setattr(similar_documents, "materialize", keep)
     check_similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
-    assert sum(pairs.count() for pairs in written["pairs-to-compare"]) == 1
+    assert written["pairs-to-compare"] == 1
 
 
 def test_packed_texts_are_removed_after_use(spark):
