build_search_index: hold fewer entries in each task, so that none spill

Symptom: Building the index spilled 482 MB to disk on 554,350 catalog rows with four cores sharing a 1.3 GB heap.
Evidence: Partitions were merged by the compressed size of their texts, whose words then took up to 409 MB in one task; the join that adds the rarity also sorted all entries.
Fix: Texts and the sorted output keep the session's number of shuffle partitions, and the join hashes the words, one row each, instead of sorting the entries.
Effect: at 1 GB of input CPU 1174 -> 1129 s, shuffle 3.83 -> 4.60 GB, spill 1.16 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 1544 -> 134 MB; at 6 GB of input CPU 5873 -> 5820 s, shuffle 23.92 -> 28.03 GB, spill 20.70 -> 0.00 GB, read 6.43 -> 6.43 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 1644 -> 604 MB; with hot keys, at 1 GB of input CPU 1070 -> 1130 s, shuffle 3.83 -> 4.60 GB, spill 1.16 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 1544 -> 134 MB.

@@ -15,6 +15,14 @@ def search_words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)")), F.lower)
 
 
+def _tasks(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Given as a number, they are not merged by their compressed size, of which entries take many times as much memory.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def search_index(repos: DataFrame) -> DataFrame:
     """One row per word and repository, where the word stands, and how rare it is.
 
@@ -26,7 +34,7 @@ def search_index(repos: DataFrame) -> DataFrame:
         return F.transform(F.coalesce(search_words(text), F.array()), lambda word: F.struct(word.alias("word"), F.lit(place).alias("place")))
 
     # repositories are brought together by their texts, which are shorter than their words with a name on each
-    texts = repos.where("full_name IS NOT NULL").select("full_name", *PLACES).repartition("full_name")
+    texts = repos.where("full_name IS NOT NULL").select("full_name", *PLACES).repartition(_tasks(repos), "full_name")
     found = F.flatten(F.array(*map(found_in, PLACES)))
     words = texts.select("full_name", F.explode(F.array_distinct(found)).alias("found"))
     flags = [F.max(F.col("found.place") == place).alias(flag) for place, flag in PLACES.items()]
@@ -34,7 +42,8 @@ def search_index(repos: DataFrame) -> DataFrame:
     having = entries.groupBy("word").agg(F.count("*").alias("having"))
     total = repos.agg(F.count_distinct("full_name").alias("total"))
     rare = having.join(F.broadcast(total)).select("word", F.log(F.col("total") / F.col("having")).alias("rarity"))
-    return entries.join(rare, "word").select(*INDEX_COLUMNS)
+    # hashing the words, one row each, spares sorting all entries
+    return entries.join(rare.hint("shuffle_hash"), "word").select(*INDEX_COLUMNS)
 
 
 def _bucket(word: Column) -> Column:
@@ -48,7 +57,7 @@ def write_search_index(index: DataFrame, path: str) -> None:
     written by several of them, and any other word lies in one or two files.
     """
     order = ["bucket", "word", "full_name"]
-    dealt = index.withColumn("bucket", _bucket(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt = index.withColumn("bucket", _bucket(F.col("word"))).repartitionByRange(_tasks(index), *order).sortWithinPartitions(*order)
     dealt.write.partitionBy("bucket").parquet(path)
 
 

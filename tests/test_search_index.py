@@ -43,6 +43,12 @@ def test_words_are_not_shuffled_to_find_repeats(repos):
     assert not [key for key in keys if "full_name" in key and key.count("#") > 1]
 
 
+def test_tasks_hold_few_entries(repos):
+    plan = plan_of(si.search_index(repos))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan  # entries are not sorted to get their rarity
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan  # texts keep their number of partitions
+
+
 def test_lookup_ranks_and_reads_only_the_words_folders(spark, repos, tmp_path):
     path = str(tmp_path / "index")
     si.write_search_index(si.search_index(repos), path)
