@@ -146,12 +146,15 @@ def listing_stops(judged: DataFrame) -> DataFrame:
     )
 
 
-def kept_page_keys(judged: DataFrame) -> DataFrame:
-    """Judged pages numbered below their listing's stop: page key, status and fetched_at."""
-    stops = listing_stops(judged).select(*LISTING, "stop")
+def kept_page_keys(judged: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    """Judged pages numbered below their listing's stop: page key, status and fetched_at.
+
+    ``stops`` names the listings wanted, with their ``stop``, where ``listing_stops`` has been worked out before.
+    """
+    ends, how = (listing_stops(judged), "left") if stops is None else (stops, "inner")
     return (
         judged.select(*PAGE_KEY, "status", "fetched_at")
-        .join(stops, LISTING, "left")
+        .join(ends.select(*LISTING, "stop"), LISTING, how)
         .where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
         .drop("stop")
     )

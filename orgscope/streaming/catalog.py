@@ -18,23 +18,23 @@ from orgscope.streaming.lookups import current_resolutions, run_lookup_resolutio
 
 
 def account_sources(resolved: DataFrame, judged: DataFrame, manifest: DataFrame) -> DataFrame:
-    """``(handle, kind, source)``: 'fresh' with a complete listing, else 'stored' with a snapshot, else left out.
+    """``(handle, kind, source, stop)``: 'fresh' with a complete listing, else 'stored' with a snapshot, else left out.
 
-    ``resolved`` holds (handle, kind) of every wanted account; one found as neither kind is left out too.
+    ``stop`` is the empty page that ends a fresh listing, if it has one. ``resolved`` holds (handle, kind) of every
+    wanted account; one found as neither kind is left out too.
     """
     complete = listing_stops(judged).where(F.col("stop").isNull() | (F.col("stop_reason") == EMPTY))
-    fresh = complete.select(*LISTING, F.lit("fresh").alias("fresh"))
+    fresh = complete.select(*LISTING, "stop", F.lit("fresh").alias("fresh"))
     stored = manifest.select("handle", F.lit("stored").alias("stored")).distinct()
     known = resolved.where("kind <> 'unknown'").join(fresh, LISTING, "left").join(stored, "handle", "left")
-    return known.select(*LISTING, F.coalesce("fresh", "stored").alias("source")).where("source IS NOT NULL")
+    return known.select(*LISTING, F.coalesce("fresh", "stored").alias("source"), "stop").where("source IS NOT NULL")
 
 
 def current_catalog(resolved: DataFrame, landed: LandedListings, manifest: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     """The catalog as of the pages and lookups landed so far: ``source`` and the catalog columns, repeats kept."""
     judged = landed.judged()
     sources = materialize(account_sources(resolved, judged, manifest), "account-sources")
-    fresh = sources.where("source = 'fresh'")
-    records = landed.records(judged.join(fresh, LISTING, "left_semi"))
+    records = landed.records(judged, sources.where("source = 'fresh'"))
     stored = sources.where("source = 'stored'").select(F.col("handle").alias("org"))
     kept = parse_snapshot(snapshot_rows).join(stored, "org", "left_semi")
     return records.select(F.lit("fresh").alias("source"), *normalize_columns(records)).unionByName(

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
 
+from orgscope.operators.pages import listing_stops
 from orgscope.plans import reference_sql as sql
 from orgscope.schemas import ACCOUNT_LOOKUPS, ACCOUNT_REGISTRY, LISTING_PAGES, SNAPSHOT_MANIFEST, SNAPSHOT_ROWS
 from orgscope.streaming.catalog import published_catalog, run_catalog_stream
@@ -24,6 +26,7 @@ from orgscope.streaming.listings import (
 from orgscope.streaming.lookups import current_resolutions, lookup_stream, run_lookup_resolution
 from tests.compare import assert_same_bag, duck
 from tests.conftest import data_dir
+from tests.test_plans import plan_of
 
 SF = "sf0.01"
 T0 = dt.datetime(2026, 11, 2, 8)
@@ -119,6 +122,20 @@ def test_listing_state_follows_retries_withdrawals_and_late_rows(spark):
     assert kept_names(state) == ["a", "b", "c2"]
 
 
+def test_records_are_shuffled_once_and_repeats_count_once(spark):
+    # Made-up pages: the first landed twice, a page after the listing's end, one without a handle, and another listing.
+    first = ("acct", "org", 1, 200, T0, '[{"name": "a"}, {"name": "a"}, {"name": null}]')
+    pages = [first, first, ("acct", "org", 2, 200, T0, "[]"), ("acct", "org", 3, 200, T0, '[{"name": "late"}]'),
+             (None, "org", 1, 200, T0, '[{"name": "b"}]'), ("other", "org", 1, 200, T0, '[{"name": "c"}]')]
+    landed = LandedListings(page_attempts(spark.createDataFrame(pages, LISTING_PAGES)))
+    judged = landed.judged()
+    assert sorted(str(r["name"]) for r in landed.records(judged).collect()) == ["None", "a", "a", "c"]
+    known = landed.records(judged, listing_stops(judged).where("handle = 'acct'").localCheckpoint())
+    assert sorted(str(r["name"]) for r in known.collect()) == ["None", "a", "a"]
+    keys = [key for key in re.findall(r"hashpartitioning\(([^)]*)\)", plan_of(known)) if "page#" in key]
+    assert keys and all("fetched_at#" in key for key in keys)  # none to bring the repeats of a page together
+
+
 def test_streams_survive_empty_input(spark):
     landing = tempfile.mkdtemp(prefix="empty-landing-")
     spark.createDataFrame([], LISTING_PAGES).write.mode("append").parquet(landing)
