@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -239,6 +240,11 @@ def contains(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return keys[np.minimum(at, len(keys) - 1)] == values
 
 
+def found_in(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """As ``contains``, for a whole batch's values in no order: looking each up by its hash is faster than searching."""
+    return pc.is_in(pa.array(values), value_set=pa.array(keys)).to_numpy(zero_copy_only=False)
+
+
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a window of ``length`` from one of the starts."""
     steps = np.bincount(starts, minlength=size) - np.bincount(starts + length, minlength=size + 1)[:size]
@@ -330,7 +336,7 @@ def shared_windows(windows: DataFrame) -> DataFrame:
 
 def starts_earlier(keys: np.ndarray, docs: np.ndarray, later: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Which of a batch's windows start in a document with a smaller id, from the replies to the batch."""
-    found = contains(later, keys)
-    own = np.flatnonzero(contains(mixed, keys))
+    found = found_in(later, keys)
+    own = np.flatnonzero(found_in(mixed, keys))
     found[own] = least_documents(keys[own], docs[own]) < docs[own]
     return found

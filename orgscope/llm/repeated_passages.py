@@ -45,7 +45,7 @@ def _probe(packed: DataFrame, block: int, bits: int) -> DataFrame:
             words = _Words(data, offsets)
             at, keys = words.windows(block)
             keys = keys >> kept << kept
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             keys, at = keys[order], at[order]
             text = words.text[at]
             new = np.ones(len(keys), bool)
@@ -67,7 +67,7 @@ def _probe(packed: DataFrame, block: int, bits: int) -> DataFrame:
         anchor = np.concatenate([m[: len(k)] for m, k in zip(marks, each)])
         several = np.concatenate([m[len(k) :] for m, k in zip(marks, each)])
         keys = np.concatenate(each)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         new = np.ones(len(keys), bool)
         new[1:] = keys[order][1:] != keys[order][:-1]
         starts = np.flatnonzero(new)
@@ -106,11 +106,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             batch, ids, data, offsets = packing.open_batch(table)
             words = _Words(data, offsets)
             at, keys = words.windows(block)
-            found = at[packing.contains(hits, keys >> kept << kept)]
+            found = at[packing.found_in(hits, keys >> kept << kept)]
             near = packing.covered(np.maximum(found - (window - block), 0), window - block + 1, len(words.text))
-            at, keys = words.windows(window)
-            near = near[at]
-            yield packing.window_rows(batch, keys[near], ids[words.text[at[near]]], bits)
+            at = np.flatnonzero(near[: max(0, len(near) - window + 1)])
+            at = at[words.text[at] == words.text[at + window - 1]]
+            yield packing.window_rows(batch, words.hashes.spans(at, at + window), ids[words.text[at]], bits)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in packing.each_batch(parts):

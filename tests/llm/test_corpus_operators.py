@@ -6,10 +6,11 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orgscope.llm import bpe, fingerprints, language, mixing, nearest_codes, repeated_bytes, repeated_lines, repeated_passages, sharding, similar_documents
+from orgscope.llm import bpe, fingerprints, language, mixing, nearest_codes, packing, repeated_bytes, repeated_lines, repeated_passages, sharding, similar_documents
 from orgscope.session import finished_tables, materialize, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -53,6 +54,22 @@ def test_repeated_passages(docs, texts):
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_text"]) == (len(words[i]), len(gone), kept)
 
 
+def test_repeated_passages_of_odd_rows(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(2, f"new {passage}"), (1, passage), (3, None), (None, f"{passage} last"), (4, ""), (5, "few words"), (1, passage)]  # made-up texts
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = [(str(r["doc_id"]), r["n_words"], r["n_removed"]) for r in got]
+    assert sorted(removed) == [("1", 60, 0), ("1", 60, 0), ("2", 61, 60), ("3", 0, 0), ("4", 0, 0), ("5", 2, 0), ("None", 61, 60)]
+
+
+def test_keys_found_in_a_batch():
+    values = np.array([7, 2**64 - 1, 0, 7, 3], np.uint64)
+    for keys in ([], [7], [0, 3, 7, 2**64 - 1]):
+        known = np.array(keys, np.uint64)
+        assert packing.found_in(known, values).tolist() == packing.contains(known, values).tolist() == [v in keys for v in values.tolist()]
+        assert packing.found_in(known, values[:0]).tolist() == []
+
+
 def test_repeated_bytes(docs, texts):
     data = [(t or "").encode() for t in texts]
     got = {r["doc_id"]: r for r in repeated_bytes.remove_repeated_bytes(docs).collect()}
